@@ -1,0 +1,67 @@
+"""The warehouse job: from the CSV export to four checked tables and the delivery KPIs."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.operators.profiling import labelled_union, row_counts
+from tallyhouse.plans.supply import extract, reports
+from tallyhouse.plans.supply.warehouse import ENTITIES, Warehouse
+from tallyhouse.sources.catalog import Database
+from tallyhouse.sources.outputs import Run, publishing
+
+
+def run_stage_load(spark: SparkSession, csv_path: str, output: str | None = None) -> extract.Load:
+    """Replace the staging table and quarantine in ``output`` by those of the given export."""
+    with publishing(spark, output) as run:
+        return extract.load_csv(run, csv_path)
+
+
+def run_warehouse_load(
+    spark: SparkSession, csv_path: str, output: str | None = None, database: str = "supply_chain"
+) -> DataFrame:
+    """Rebuild the database from the export and return its counts and KPIs, one row per metric.
+
+    All tables become visible together after their primary keys have been checked, so a reader
+    never meets a line before its order. Rows whose reference has no parent are kept and listed.
+    Passwords go no further than staging and its quarantine.
+    """
+    with publishing(spark, output) as run:
+        load = extract.load_csv(run, csv_path)
+        tables = run.write_tables({e.table.name: e.derive(load.staged) for e in ENTITIES})
+        warehouse = Warehouse(**tables)
+        warehouse.require_primary_keys()
+        orphans = warehouse.orphans()
+        written = run.write_tables(orphans | _kpi_reports(warehouse))
+        counted = {"raw_rows": load.staged, "refused_rows": load.refused, **tables}
+        counted |= {name: written[name] for name in orphans}
+        counts = run.write_table("row_counts", row_counts(counted))
+    _recreate_database(run, database)
+    return _metrics(counts, written)
+
+
+def _kpi_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
+    return {
+        "avg_days_to_ship": reports.avg_days_to_ship(warehouse.orders),
+        "on_time_split": reports.on_time_split(warehouse.orders),
+        "revenue_by_region": reports.revenue_by_region(warehouse.orders, warehouse.order_items),
+    }
+
+
+def _recreate_database(run: Run, name: str) -> None:
+    database = Database.create(run.spark, name, run.folder)
+    database.recreate_table(extract.STAGING, run.path(extract.STAGING_FOLDER))
+    database.recreate_table(extract.QUARANTINE, run.path(extract.QUARANTINE_FOLDER))
+    for entity in ENTITIES:
+        database.recreate_table(entity.table, run.path(entity.table.name))
+
+
+def _metrics(counts: DataFrame, written: dict[str, DataFrame]) -> DataFrame:
+    def kpi(report: str, value: str) -> DataFrame:
+        return written[report].selectExpr(f"CAST({value} AS decimal(38,2)) AS value")
+
+    kpis = {
+        "avg_days_to_ship": kpi("avg_days_to_ship", "avg_days_to_ship"),
+        "on_time_orders": kpi("on_time_split", "coalesce(sum(if(status = 'On-Time', cnt, 0)), 0)"),
+        "delayed_orders": kpi("on_time_split", "coalesce(sum(if(status = 'Delayed', cnt, 0)), 0)"),
+        "revenue": kpi("revenue_by_region", "sum(revenue)"),
+    }
+    return counts.toDF("metric", "value").union(labelled_union("metric", kpis))
