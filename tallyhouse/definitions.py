@@ -12,10 +12,10 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 def definition(name: str) -> str:
     """The statement in ``sql/<name>.sql``, complete with everything it uses."""
-    return with_used_definitions(_statements()[name])
+    return completed(_statements()[name])
 
 
-def with_used_definitions(statement: str) -> str:
+def completed(statement: str) -> str:
     """Put the definitions that ``statement`` uses in front of it, as common table expressions."""
     used = dict.fromkeys(_used_by(statement))
     if not used:

@@ -1,18 +1,10 @@
 """Quality checks, run on a folder that holds the raw tables."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.keys import key_faults, orphan_rows
-from tallyhouse.operators.profiling import (
-    duplicate_counts,
-    infer_types,
-    labelled_union,
-    text_profile,
-    typed_as_inferred,
-)
+from tallyhouse.operators.profiling import duplicate_counts, labelled_union, text_profile
 from tallyhouse.operators.spelling import spelling_counts, spelling_fixes
 from tallyhouse.operators.staging import type_faults
 from tallyhouse.plans.charts.entries import CHART_ENTRIES
@@ -20,7 +12,6 @@ from tallyhouse.plans.logistics.network import DRIVERS, ROUTES, SHIPMENTS, VEHIC
 from tallyhouse.plans.orders.cleaning import MESSY_ORDERS
 from tallyhouse.plans.sales.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from tallyhouse.plans.supply.extract import DATE_COLUMNS, EXTRACT, FIELDS, export_time, read_staged
-from tallyhouse.sources.csv_files import read_csv
 from tallyhouse.sources.outputs import publishing
 from tallyhouse.sources.scratch import materialize
 
@@ -102,20 +93,3 @@ def label_spelling_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
         for table, column in LABEL_COLUMNS
     }
     return spelling_fixes(materialize(labelled_union("source_column", counts)), "source_column")
-
-
-def import_csv_files(
-    spark: SparkSession, csv_paths: Mapping[str, str], output: str | None = None
-) -> DataFrame:
-    """Publish named CSV inputs of unknown schema as typed tables; return the types inferred."""
-    cells = {name: read_csv(spark, path) for name, path in csv_paths.items()}
-    with publishing(spark, output) as run:
-        profiles = {name: infer_types(rows) for name, rows in cells.items()}
-        types = run.write_table("inferred_types", labelled_union("table_name", profiles))
-        run.write_tables(
-            {
-                f"tables/{name}": typed_as_inferred(rows, types.where(F.col("table_name") == name))
-                for name, rows in cells.items()
-            }
-        )
-    return types

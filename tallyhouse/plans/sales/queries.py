@@ -73,6 +73,12 @@ def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.category_revenue(Shop.read(spark, data_dir))
 
 
+def unbracketed_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category report as the formula without its brackets gives it, for reconciling old copies."""
+    figures = category_revenue(spark, data_dir)
+    return figures.selectExpr("category", "revenue_as_written AS total_revenue")
+
+
 def revenue_cube(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store and return the month, category and country extract with all its subtotals."""
     with publishing(spark, output) as run:

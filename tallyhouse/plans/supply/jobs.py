@@ -1,18 +1,19 @@
-"""The warehouse job: from the CSV export to four checked tables and the delivery KPIs."""
+"""Jobs that take the CSV export: a full warehouse load, and merges of further deliveries."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.profiling import labelled_union, row_counts
 from tallyhouse.plans.supply import extract, reports
+from tallyhouse.plans.supply.deliveries import IncrementalWarehouse, ProductCatalogue
 from tallyhouse.plans.supply.warehouse import ENTITIES, Warehouse
 from tallyhouse.sources.catalog import Database
 from tallyhouse.sources.outputs import Run, publishing
 
 
-def run_stage_load(spark: SparkSession, csv_path: str, output: str | None = None) -> extract.Load:
+def run_stage_load(spark: SparkSession, csv_path: str, output: str | None = None) -> DataFrame:
     """Replace the staging table and quarantine in ``output`` by those of the given export."""
     with publishing(spark, output) as run:
-        return extract.load_csv(run, csv_path)
+        return extract.load_csv(run, csv_path).staged
 
 
 def run_warehouse_load(
@@ -38,6 +39,21 @@ def run_warehouse_load(
     return _metrics(counts, written)
 
 
+def run_merge(spark: SparkSession, csv_path: str, output: str, delivery: str) -> DataFrame:
+    """Merge one named delivery into the four stored tables, check them, and summarize all orders."""
+    warehouse = IncrementalWarehouse(spark, output)
+    if delivery not in warehouse.deliveries():
+        warehouse.merge(delivery, run_stage_load(spark, csv_path, f"{output}/staging/{delivery}"))
+    warehouse.validate()
+    return reports.order_summary(warehouse.read())
+
+
+def run_upsert(spark: SparkSession, csv_path: str, output: str, delivery: str) -> DataFrame:
+    """Upsert one named delivery into the product catalogue, and return what it did to each product."""
+    staged = run_stage_load(spark, csv_path, f"{output}/staging/{delivery}")
+    return ProductCatalogue(spark, output).upsert(delivery, staged)
+
+
 def _kpi_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {
         "avg_days_to_ship": reports.avg_days_to_ship(warehouse.orders),

@@ -23,9 +23,13 @@ class Table:
         """The first column, which by convention identifies a row."""
         return next(iter(self.columns))
 
+    def path(self, data_dir: str) -> str:
+        """The file or folder that holds the table within a folder of tables."""
+        return f"{data_dir}/{self.name}.parquet"
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Read the file or folder ``<data_dir>/<name>.parquet``."""
-        return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
+        """Read the table from a folder of tables."""
+        return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows, with the declared columns."""
