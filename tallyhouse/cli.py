@@ -24,6 +24,7 @@ from tallyhouse.plans.sales.job import run_sales_reports
 from tallyhouse.plans.supply import jobs as supply_jobs
 from tallyhouse.plans.supply import queries as supply
 from tallyhouse.session import build_session
+from tallyhouse.sources.commits import CommitLog
 from tallyhouse.sources.outputs import publishing
 from tallyhouse.streaming.jobs import STREAMS, run_stream
 
@@ -44,6 +45,12 @@ def run_report(spark: SparkSession, name: str, data_dir: str, output: str) -> Da
         return run.write_table("result", result)
 
 
+def list_obsolete(spark: SparkSession, output: str) -> None:
+    """Print the folders of an output or stored table that are no longer part of it."""
+    for path in CommitLog(spark, output).obsolete():
+        print(path)
+
+
 class _NamedPaths(argparse.Action):
     """Collects ``NAME=PATH`` arguments into a dictionary."""
 
@@ -62,7 +69,7 @@ def build_parser() -> argparse.ArgumentParser:
     named_csvs = {"dest": "csv_paths", "nargs": "+", "metavar": "NAME=PATH", "action": _NamedPaths}
 
     def command(name: str, job: Callable, source: dict | None) -> argparse.ArgumentParser:
-        description = inspect.getdoc(job)
+        description = inspect.getdoc(job).replace("``", "")
         options = commands.add_parser(
             name,
             help=description.splitlines()[0],
@@ -107,6 +114,8 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("name", choices=sorted(STREAMS))
     options.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     options.add_argument("--files-per-batch", type=int)
+
+    command("obsolete", list_obsolete, None)
     return parser
 
 
@@ -114,4 +123,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and show the first rows of its result."""
     options = vars(build_parser().parse_args(arguments))
     job = options.pop("job")
-    job(build_session(f"tallyhouse {job.__name__}"), **options).show(truncate=40)
+    result = job(build_session(f"tallyhouse {job.__name__}"), **options)
+    if result is not None:
+        result.show(truncate=40)

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import strip
+from tallyhouse.functions.text import identifier, strip
 
 
 class Layout(NamedTuple):
@@ -39,11 +39,15 @@ def to_date(text: Column | str, layouts: Sequence[Layout] = COMMON_LAYOUTS) -> C
 
 
 def _iso_text(text: Column | str, layouts: Sequence[Layout]) -> Column:
+    text = F.col(identifier(text)) if isinstance(text, str) else text
     cell = strip(text)
     attempts = [
         F.when(cell.rlike(pattern), F.regexp_replace(cell, pattern, rewrite) if rewrite else cell)
         for pattern, rewrite in layouts
     ]
+    if ISO in layouts:
+        # Most cells are ISO text as they stand and need not even be stripped.
+        attempts.insert(0, F.when(text.rlike(ISO.pattern), text))
     return F.coalesce(*attempts)
 
 

@@ -24,26 +24,35 @@ def to_number(column: str, data_type: str) -> Column:
     The stripped cell must be wholly a number (``+75.``, ``.99``, ``1.5e3``) that fits the type,
     and whole if the type is (``3.0`` is). Decimals round half away from zero. Anything else is
     null, including what a bare cast would let through, such as ``12d`` or ``inf``.
+    """
+    return F.expr(number_sql(column, data_type))
+
+
+def number_sql(column: str, data_type: str) -> str:
+    """:func:`to_number` as SQL text, which spares wide tables a call into the JVM per operator.
 
-    Ordinary cells take a plain cast and only the rest pay for a regular expression. The
-    expression is one piece of SQL text because wide tables need dozens of them, and every
-    ``Column`` method is a call into the JVM.
+    Cells that a plain cast is sure to read correctly take one, and only the others pay for a
+    regular expression. ``transform`` merely gives the extracted number the name ``n``.
     """
     cell = identifier(column)
-    ordinary = f"{cell} >= '+' AND {cell} < ':' AND contains('0123456789', substr({cell}, -1))"
+    ordinary = f"{cell} >= '+' AND contains('0123456789', substr({cell}, -1))"
     if data_type in INTEGER_TYPES:
         careful = _whole_number("n", data_type)
     elif data_type == "double":
-        ordinary += f" AND octet_length({cell}) < 300 AND upper({cell}) = lower({cell})"
-        careful = "if(abs(double(n)) < double('Infinity'), double(n), NULL)"
+        ordinary += f" AND NOT contains({cell}, 'x') AND NOT contains({cell}, 'X')"
+        careful = "double(n)"
     else:
         ordinary += f" AND length({cell}) = octet_length({cell}) AND locate('-', {cell}, 2) = 0"
         careful = f"try_cast(if(double(n) = 0, '0', n) AS {data_type})"
     number = f"regexp_extract({cell}, r'{NUMBER_CELL}', 1)"
-    return F.expr(
+    value = (
         f"coalesce(if({ordinary}, try_cast({cell} AS {data_type}), NULL),"
         f" transform(array({number}), n -> if(n != '', {careful}, NULL))[0])"
     )
+    if data_type == "double":
+        # Modulo infinity keeps a finite value and turns an overflow into NaN.
+        return f"nanvl({value} % double('Infinity'), NULL)"
+    return value
 
 
 def _whole_number(number: str, data_type: str) -> str:

@@ -21,7 +21,7 @@ def normalize_headers(
 ) -> DataFrame:
     """Tidy column names by the chosen steps, then apply the ``renames`` that match.
 
-    Raises ``ValueError`` if two names end up equal but for case, as Spark could not tell them apart.
+    Raises ``ValueError`` if two names end up equal but for case, which Spark cannot tell apart.
     """
 
     def tidy(name: str) -> str:

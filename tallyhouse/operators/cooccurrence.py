@@ -3,17 +3,30 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import join_groups, with_group_totals
+from tallyhouse.operators.joins import join_groups, spread, with_group_totals
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.sources.scratch import materialize
 
 BLOCK_SIZE = 256
 
 
-def item_pairs(sets: DataFrame, items: str, with_self: bool = False) -> DataFrame:
-    """Replace a short, sorted array column by its pairs ``a`` < ``b``, or ``a`` <= ``b``."""
-    firsts = sets.select("*", F.posexplode(items).alias("_at", "a"))
-    partners = F.slice(items, F.col("_at") + (1 if with_self else 2), F.size(items) - F.col("_at"))
+def item_pairs(sets: DataFrame, items: str, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Replace a sorted array column by its pairs ``a`` < ``b``. ``sets`` are read twice.
+
+    An array longer than ``block_size`` is shared out, each task taking a block of first items.
+    """
+    short = sets.where(F.size(items) <= block_size)
+    starts = F.explode(F.sequence(F.lit(1), F.size(items), F.lit(block_size)))
+    long = sets.where(F.size(items) > block_size).withColumn("_start", starts)
+    tail = F.slice(items, "_start", F.size(items))
+    tails = spread(long, F.hash(items), "_start").withColumn(items, tail)
+    return _leading_pairs(short.union(tails.drop("_start")), items, block_size)
+
+
+def _leading_pairs(sets: DataFrame, items: str, leaders: int) -> DataFrame:
+    """Pair each of the first ``leaders`` items of an array with those after it."""
+    firsts = sets.select("*", F.posexplode(F.slice(items, 1, leaders)).alias("_at", "a"))
+    partners = F.slice(items, F.col("_at") + 2, F.size(items))
     return firsts.withColumn("b", F.explode(partners)).drop(items, "_at")
 
 
@@ -36,7 +49,7 @@ def frequent_pairs(members: DataFrame, min_groups: int, block_size: int = BLOCK_
 
     small = common.join(large_groups, "group", "left_anti")
     item_sets = small.groupBy("group").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    meetings = item_pairs(item_sets.select("items"), "items")
+    meetings = _leading_pairs(item_sets.select("items"), "items", block_size)
     if large_groups.isEmpty():
         counts = meetings.groupBy("a", "b").count()
     else:
@@ -76,7 +89,9 @@ def _pairs_by_blocks(members: DataFrame, block_size: int) -> DataFrame:
     low = blocks.selectExpr(
         "group", "block AS i", "explode(sequence(block, blocks - 1)) AS j", "items AS xs"
     )
-    high = blocks.selectExpr("group", "explode(sequence(0, block)) AS i", "block AS j", "items AS ys")
+    high = blocks.selectExpr(
+        "group", "explode(sequence(0, block)) AS i", "block AS j", "items AS ys"
+    )
     tiles = low.join(high.hint("merge"), ["group", "i", "j"])
     pairs = tiles.withColumn("x", F.explode("xs")).withColumn("y", F.explode("ys"))
     return pairs.where("i < j OR x < y").selectExpr("least(x, y) AS a", "greatest(x, y) AS b")

@@ -7,7 +7,7 @@ from tallyhouse.operators.joins import join_groups, with_group_totals
 from tallyhouse.sources.scratch import materialize
 
 LINKS_PER_TASK = 1_000_000
-_STEPS_BETWEEN_CUTS = 5
+_STEPS_BETWEEN_CUTS = 10
 
 
 def connected_components(nodes: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:

@@ -40,3 +40,11 @@ def with_group_totals(
         return rows.withColumns({name: rows.agg(total).scalar() for name, total in totals.items()})
     groups = rows.groupBy(*keys).agg(*[total.alias(name) for name, total in totals.items()])
     return join_groups(rows, groups, keys)
+
+
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Deal rows out over the session's full shuffle width, ahead of a step that multiplies them.
+
+    Adaptive execution sizes tasks by their input, and would give such a step too few.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

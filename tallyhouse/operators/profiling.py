@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import NUMBER_CELL, to_number
@@ -11,6 +11,11 @@ from tallyhouse.functions.text import identifier, literal, null_if_missing, stri
 
 # HyperLogLog with 2^14 registers: 16 KB per sketch and a standard error of 0.8%.
 SKETCH_PRECISION = 14
+_MERGE_LANES = 512
+
+# Kinds of cell, as bits, so that one number says which kinds a column holds.
+_MISSING, _WHOLE, _REAL, _FLAG, _TEXT = 0, 1, 2, 4, 8
+_BOOLEAN_CELL = r"^(?U:\s*+)(?i:true|false)(?U:\s*+)\z"
 
 
 def labelled_union(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
@@ -31,6 +36,11 @@ def per_column(rows: DataFrame, measures: Mapping[str, Mapping[str, str]]) -> Da
     return totals.selectExpr("inline(records)")
 
 
+def merge_lane() -> Column:
+    """A grouping key for merging sketches in two steps, so that no task receives every task's."""
+    return (F.spark_partition_id() % _MERGE_LANES).alias("_lane")
+
+
 def null_profile(rows: DataFrame) -> DataFrame:
     """The number of nulls in every column."""
     return per_column(
@@ -40,17 +50,24 @@ def null_profile(rows: DataFrame) -> DataFrame:
 
 def text_profile(rows: DataFrame) -> DataFrame:
     """Filled cells, greatest length and estimated distinct values of every text column."""
-    filled = rows.withColumns({name: null_if_missing(name, [""]) for name in rows.columns})
+    cells = [f"if({name} = '', NULL, {name})" for name in map(identifier, rows.columns)]
+    summaries = [
+        f"struct(count({cell}) AS filled, max(length({cell})) AS longest,"
+        f" hll_sketch_agg({cell}, {SKETCH_PRECISION}) AS sketch) AS c{position}"
+        for position, cell in enumerate(cells)
+    ]
 
-    def measures(cell: str) -> dict[str, str]:
-        estimate = f"hll_sketch_estimate(hll_sketch_agg({cell}, {SKETCH_PRECISION}))"
+    def measures(summary: str) -> dict[str, str]:
+        filled = f"coalesce(sum({summary}.filled), 0)"
+        estimate = f"hll_sketch_estimate(hll_union_agg({summary}.sketch))"
         return {
-            "filled_count": f"count({cell})",
-            "max_length": f"max(length({cell}))",
-            "distinct_values": f"least({estimate}, count({cell}))",
+            "filled_count": filled,
+            "max_length": f"max({summary}.longest)",
+            "distinct_values": f"least({estimate}, {filled})",
         }
 
-    return per_column(filled, {name: measures(identifier(name)) for name in rows.columns})
+    lanes = rows.groupBy(merge_lane()).agg(*map(F.expr, summaries))
+    return per_column(lanes, {name: measures(f"c{n}") for n, name in enumerate(rows.columns)})
 
 
 def value_counts(rows: DataFrame, column: str) -> DataFrame:
@@ -82,37 +99,30 @@ def infer_types(cells: DataFrame) -> DataFrame:
     double. Also counts the missing markers and the numbers.
     """
     cell = F.col("cell")
-    integer = cell.rlike(r"(?U)^\s*+[+-]?[0-9]++\s*+\z") & strip(cell).try_cast("long").isNotNull()
+    digits_only = ~(cell.contains(".") | cell.contains("e") | cell.contains("E"))
+    in_range = (F.octet_length(cell) < 19) | strip(cell).try_cast("bigint").isNotNull()
     kind = (
-        F.when(null_if_missing("cell").isNull(), "missing")
-        .when(cell.rlike(NUMBER_CELL), F.when(integer, "bigint").otherwise("double"))
-        .when(to_boolean(cell).isNotNull(), "boolean")
-        .otherwise("string")
+        F.when(cell.rlike(NUMBER_CELL), F.when(digits_only & in_range, _WHOLE).otherwise(_REAL))
+        .when(null_if_missing("cell").isNull(), _MISSING)
+        .when(cell.rlike(_BOOLEAN_CELL), _FLAG)
+        .otherwise(_TEXT)
     )
-    names = F.lit(cells.columns)
-    kinds = cells.selectExpr("posexplode(array(*)) AS (position, cell)").select(
-        "position", kind.alias("kind")
+    kinds = cells.selectExpr("posexplode(array(*)) AS (position, cell)").withColumn("kind", kind)
+    # One row without a kind per column, so that a file without rows still lists its columns.
+    positions = cells.sparkSession.range(len(cells.columns), numPartitions=1).toDF("position")
+    profile = kinds.unionByName(positions, allowMissingColumns=True).groupBy("position").agg(
+        F.coalesce(F.bit_or("kind"), F.lit(_MISSING)).alias("kinds"),
+        F.count_if(F.col("kind") == _MISSING).alias("missing_count"),
+        F.count_if(F.col("kind").isin(_WHOLE, _REAL)).alias("number_count"),
     )
-    every_column = cells.sparkSession.range(len(cells.columns), numPartitions=1).toDF("position")
-    seen = F.col("kind")
-
-    def only(*allowed: str):
-        return F.count_if(~seen.isin("missing", *allowed)) == 0
-
     inferred = (
-        F.when(only(), "double")
-        .when(only("bigint"), "bigint")
-        .when(only("bigint", "double"), "double")
-        .when(only("boolean"), "boolean")
+        F.when(F.col("kinds") == _WHOLE, "bigint")
+        .when(F.col("kinds").isin(_MISSING, _REAL, _WHOLE | _REAL), "double")
+        .when(F.col("kinds") == _FLAG, "boolean")
         .otherwise("string")
     )
-    profile = kinds.unionByName(every_column, allowMissingColumns=True).groupBy("position").agg(
-        inferred.alias("inferred_type"),
-        F.count_if(seen == "missing").alias("missing_count"),
-        F.count_if(seen.isin("bigint", "double")).alias("number_count"),
-    )
-    column_name = F.get(names, F.col("position").cast("int")).alias("column_name")
-    return profile.select(column_name, "inferred_type", "missing_count", "number_count")
+    name = F.get(F.lit(cells.columns), F.col("position").cast("int")).alias("column_name")
+    return profile.select(name, inferred.alias("inferred_type"), "missing_count", "number_count")
 
 
 def typed_as_inferred(cells: DataFrame, profile: DataFrame) -> DataFrame:

@@ -18,7 +18,10 @@ def spelling_counts(rows: DataFrame, column: str) -> DataFrame:
 def spelling_fixes(
     counts: DataFrame, scope: str, max_edits: int = 2, min_ratio: int = 2
 ) -> DataFrame:
-    """For each spelling, the commonest close one in its ``scope`` with ``min_ratio`` times its rows."""
+    """For each spelling, the commonest close one in its ``scope``.
+
+    A suggestion needs at least ``min_ratio`` times the spelling's rows.
+    """
     candidates = counts.where(F.col("row_count") >= min_ratio).selectExpr(
         f"{scope} AS _scope", "spelling AS suggestion", "row_count AS _support"
     )

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.numbers import to_number
+from tallyhouse.functions.numbers import number_sql
 from tallyhouse.operators.cleaning import Rule, computed_once
 from tallyhouse.operators.profiling import per_column
 from tallyhouse.sources.csv_files import MALFORMED_LINE
@@ -37,9 +37,13 @@ def judge_rows(raw: DataFrame, fields: Sequence[Field]) -> DataFrame:
     if MALFORMED_LINE in raw.columns:
         faults.insert(0, f"WHEN {MALFORMED_LINE} IS NOT NULL THEN 'wrong number of fields'")
         delivered = f"coalesce({MALFORMED_LINE}, {delivered})"
-    judged = _with_numbers(raw, fields).selectExpr("*", f"CASE {' '.join(faults)} END AS reason")
-    return judged.selectExpr(
-        *[f"{_value(field)} AS {field.name}" for field in fields],
+    typed = raw.selectExpr(
+        "*",
+        *[f"{_value(field)} AS _{field.name}" for field in fields],
+        f"CASE {' '.join(faults)} END AS reason",
+    )
+    return typed.selectExpr(
+        *[f"_{field.name} AS {field.name}" for field in fields],
         "reason",
         f"if(reason IS NULL, NULL, {delivered}) AS raw_row",
     )
@@ -66,8 +70,7 @@ def type_faults(
     bad = {field.name: _misfit(field) for field in fields}
     for name in readers:
         bad[name] += f" OR ({name} != '' AND _{name} IS NULL)"
-    cells = _with_numbers(raw, fields)
-    cells = cells.withColumns({f"_{name}": read(name) for name, read in readers.items()})
+    cells = raw.withColumns({f"_{name}": read(name) for name, read in readers.items()})
     return per_column(
         cells,
         {
@@ -80,21 +83,17 @@ def type_faults(
     )
 
 
-def _with_numbers(raw: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Put each numeric cell's value beside it, under the same name with an underscore in front."""
-    numeric = [field for field in fields if not field.is_text]
-    return raw.withColumns({f"_{f.name}": to_number(f.name, f.data_type) for f in numeric})
-
-
 def _value(field: Field) -> str:
-    return f"if({field.name} = '', NULL, {field.name})" if field.is_text else f"_{field.name}"
+    if field.is_text:
+        return f"if({field.name} = '', NULL, {field.name})"
+    return number_sql(field.name, field.data_type)
 
 
 def _misfit(field: Field) -> str:
     name, limit = field.name, field.max_length
     if field.is_text:
         return f"octet_length({name}) > {limit} AND length({name}) > {limit}"
-    return f"{name} != '' AND _{name} IS NULL"
+    return f"{_value(field)} IS NULL AND {name} != ''"
 
 
 def _complaint(field: Field) -> str:

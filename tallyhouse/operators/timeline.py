@@ -20,7 +20,8 @@ def fill_calendar(totals: DataFrame, keys: Sequence[str], step: str, steps: Colu
     series = totals.groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias("_series"))
     calendar = series.withColumn("_steps", steps).withColumn(step, F.explode("_steps"))
     found = F.try_element_at("_series", F.col(step))
-    return calendar.select(*keys, step, *[F.coalesce(found[m], F.lit(0)).alias(m) for m in measures])
+    filled = [F.coalesce(found[name], F.lit(0)).alias(name) for name in measures]
+    return calendar.select(*keys, step, *filled)
 
 
 def with_run_number(days: DataFrame, keys: Sequence[str], day: str, name: str) -> DataFrame:

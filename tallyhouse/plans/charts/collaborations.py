@@ -25,9 +25,10 @@ def song_teams(entries: DataFrame) -> DataFrame:
 def artist_circles(entries: DataFrame) -> DataFrame:
     """Every artist with their circle, its size, and their number of direct collaborators."""
     teams = materialize(song_teams(entries).select("team").distinct())
-    partners = item_pairs(teams, "team", with_self=True).distinct()
-    ends = partners.selectExpr("explode(array(a, b)) AS artist", "a != b AS shared")
-    artists = ends.groupBy("artist").agg(F.count_if("shared").alias("collaborators"))
+    ends = item_pairs(teams, "team").distinct().selectExpr("explode(array(a, b))", "1")
+    everyone = teams.selectExpr("explode(team) AS artist", "0 AS links")
+    artists = everyone.union(ends).groupBy("artist").agg(F.sum("links").alias("collaborators"))
+    # Tying everyone to the first of their team connects the same circles as all pairs would.
     spokes = teams.selectExpr("get(team, 0) AS a", "explode(team) AS b")
     placed = materialize(connected_components(artists, "artist", spokes, "circle"))
     sized = with_group_totals(placed, ["circle"], {"circle_size": F.count("*")})

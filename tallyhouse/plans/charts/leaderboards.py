@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import WHITE_SPACE
 from tallyhouse.operators.joins import with_group_totals
-from tallyhouse.operators.profiling import labelled_union, value_counts
+from tallyhouse.operators.profiling import labelled_union, merge_lane, value_counts
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.plans.charts.entries import NOT_AVAILABLE, explode_artists
 
@@ -25,6 +25,7 @@ POPULARITY = "song_popularity"
 def country_summary(entries: DataFrame) -> DataFrame:
     """Entries per country, with the number of countries on every row."""
     countries = entries.groupBy("country").agg(F.count("*").alias("row_count"))
+    # Counting through row_count keeps both plans alike, so that they share one scan and shuffle.
     return with_group_totals(countries, [], {"country_count": F.count_if(F.col("row_count") > 0)})
 
 
@@ -99,16 +100,20 @@ def all_boards(
 
 
 def frequent_artists(entries: DataFrame, min_share: float = 0.005) -> DataFrame:
-    """The artists with about ``min_share`` or more of a country's credits, and their estimated counts.
+    """The artists with about ``min_share`` or more of a country's credits, with estimated counts.
 
     Each country keeps one frequent-items sketch whose error is below a tenth of ``min_share``, so
     what is shuffled does not grow with the number of artists.
     """
     credits = explode_artists(entries).where("artist != ''")
     listed, tracked = round(2 / min_share), round(40 / min_share)
-    countries = credits.groupBy("country").agg(
-        F.expr(f"approx_top_k(artist, {listed}, {tracked})").alias("leaders"),
-        F.count("*").alias("country_credits"),
+    lanes = credits.groupBy("country", merge_lane()).agg(
+        F.expr(f"approx_top_k_accumulate(artist, {tracked})").alias("sketch"),
+        F.count("*").alias("credits"),
+    )
+    countries = lanes.groupBy("country").agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {listed})").alias("leaders"),
+        F.sum("credits").alias("country_credits"),
     )
     leaders = countries.selectExpr(
         "country", "inline(leaders) AS (artist, credits)", "country_credits"

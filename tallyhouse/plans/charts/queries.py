@@ -78,6 +78,11 @@ def song_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.song_runs(_entries(spark, data_dir))
 
 
+def snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a country's snapshot is missing."""
+    return trends.snapshot_gaps(_entries(spark, data_dir))
+
+
 def artist_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily presence and seven-day popularity of every artist."""
     return trends.artist_trend(_entries(spark, data_dir))

@@ -16,7 +16,7 @@ STYLES = 6
 _GROUPS_PER_STYLE = 5
 _SEED = 7
 # A spread this small beside the mean, or a correlation eigenvalue this small, is rounding noise.
-_RELATIVE_NOISE = 1e-12
+_RELATIVE_NOISE = 1e-11
 
 
 def track_profiles(entries: DataFrame) -> DataFrame:
@@ -78,36 +78,41 @@ def style_centres(styled: DataFrame) -> DataFrame:
 def popularity_regression(entries: DataFrame) -> DataFrame:
     """Ordinary least squares of popularity on the audio measures; null if the fit is not unique.
 
-    One aggregate gives the means and covariances, which leaves nine equations to solve.
+    One aggregate gives the sums of all products of two columns, which leaves ten equations to
+    solve. Columns are first shifted by the values of one row, so that no digits cancel later.
     """
     columns = [*AUDIO_MEASURES, "song_popularity"]
-    upper = np.triu_indices(len(columns))
-    covariances = ", ".join(f"covar_pop({columns[i]}, {columns[j]})" for i, j in zip(*upper))
-    moments = _fully_measured(entries, "song_popularity").selectExpr(
-        "count(*) AS row_count",
-        f"array({', '.join(f'avg({name})' for name in columns)}) AS means",
-        f"array({covariances}) AS covariances",
-    ).first()
+    rows = _fully_measured(entries, "song_popularity").select(columns)
+    origin = np.array(rows.first() or [0] * len(columns), dtype=float)
+    shifted = [F.col(name) - value for name, value in zip(columns, origin.tolist())]
+    names = ["one", *columns]
+    upper = np.triu_indices(len(names))
+    products = [f"coalesce(sum({names[i]} * {names[j]}), 0)" for i, j in zip(*upper)]
+    sums = np.zeros((len(names), len(names)))
+    design = rows.select(F.lit(1.0), *shifted).toDF(*names)
+    sums[upper] = sums.T[upper] = design.selectExpr(products).first()
 
     terms = ["intercept", *AUDIO_MEASURES]
+    count = int(sums[0, 0])
     coefficients = None
-    if moments.row_count >= len(terms):
-        covariance = np.zeros((len(columns), len(columns)))
-        covariance[upper] = covariance.T[upper] = moments.covariances
-        coefficients = _least_squares(np.array(moments.means), covariance)
+    if count >= len(terms):
+        means = sums[0, 1:] / count
+        covariance = sums[1:, 1:] / count - np.outer(means, means)
+        coefficients = _least_squares(origin + means, covariance)
     fitted = F.arrays_zip(
         F.lit(terms).alias("term"),
         F.lit(coefficients or [None] * len(terms)).cast("array<double>").alias("coefficient"),
     )
-    row_count = F.lit(moments.row_count).cast("bigint").alias("row_count")
+    row_count = F.lit(count).cast("bigint").alias("row_count")
     return entries.sparkSession.range(1, numPartitions=1).select(F.inline(fitted), row_count)
 
 
 def _least_squares(means: np.ndarray, covariance: np.ndarray) -> list[float] | None:
     """Intercept and slopes for the last variable, solved on the scale of correlations."""
-    spread = np.sqrt(np.diag(covariance)[:-1])
-    if not np.isfinite(covariance).all() or (spread <= _RELATIVE_NOISE * abs(means[:-1])).any():
+    variance = np.diag(covariance)[:-1]
+    if not np.isfinite(covariance).all() or (variance <= 0).any():
         return None
+    spread = np.sqrt(variance)
     correlation = covariance[:-1, :-1] / np.outer(spread, spread)
     if np.linalg.eigvalsh(correlation)[0] < _RELATIVE_NOISE:
         return None

@@ -8,6 +8,7 @@ from tallyhouse.operators.cleaning import computed_once
 from tallyhouse.operators.cooccurrence import item_pairs
 from tallyhouse.operators.timeline import with_run_number
 from tallyhouse.plans.charts.entries import SNAPSHOT_DATE, explode_artists
+from tallyhouse.sources.scratch import materialize
 
 
 def dated_entries(entries: DataFrame) -> DataFrame:
@@ -30,8 +31,18 @@ def song_runs(entries: DataFrame) -> DataFrame:
     return runs.drop("run")
 
 
+def snapshot_gaps(entries: DataFrame) -> DataFrame:
+    """The stretches of days missing between two snapshots of a country; each one ends every run."""
+    days = dated_entries(entries).select("country", "day").distinct()
+    calendar = Window.partitionBy("country").orderBy("day")
+    resumed = days.withColumn("next", F.lead("day").over(calendar))
+    return resumed.where("next > day + 1").selectExpr(
+        "country", "day + 1 AS first_day", "next - 1 AS last_day", "datediff(next, day) - 1 AS days"
+    )
+
+
 def artist_trend(entries: DataFrame) -> DataFrame:
-    """Every artist's entries and countries per day, and mean popularity over the last seven days."""
+    """Every artist's entries and countries per day, with the seven-day mean popularity."""
     credits = explode_artists(dated_entries(entries)).where("artist != ''")
     days = credits.groupBy("artist", "day").agg(
         F.count("*").alias("entries"),
@@ -47,22 +58,21 @@ def artist_trend(entries: DataFrame) -> DataFrame:
 def country_overlap(entries: DataFrame) -> DataFrame:
     """For each month and two countries, the tracks both charted and their Jaccard similarity.
 
-    Tracks that charted in the same set of countries are counted first, so each distinct set is
-    unfolded once. A country paired with itself gives the size of its chart.
+    Tracks that charted in the same set of countries are counted first, so pairs are formed
+    once per distinct set, whose size the number of countries bounds, and not once per track.
     """
     known = dated_entries(entries).where("track_id IS NOT NULL")
     reach = known.groupBy(month_label("day").alias("chart_month"), "track_id").agg(
         F.sort_array(F.collect_set("country")).alias("countries")
     )
-    sets = reach.groupBy("chart_month", "countries").count()
-    pairs = item_pairs(sets, "countries", with_self=True).groupBy("chart_month", "a", "b")
+    sets = materialize(reach.groupBy("chart_month", "countries").count())
+    sizes = sets.withColumn("country", F.explode("countries")).groupBy("chart_month", "country")
+    sizes = sizes.sum("count")
+    pairs = item_pairs(sets, "countries").groupBy("chart_month", "a", "b")
     shared = pairs.agg(F.sum("count").alias("shared_tracks"))
-
-    own_size = F.max(F.when(F.col("a") == F.col("b"), F.col("shared_tracks")))
-    sized = shared.withColumns(
-        {f"size_{side}": own_size.over(Window.partitionBy("chart_month", side)) for side in "ab"}
-    )
-    return sized.where("a < b").selectExpr(
+    for side in ("a", "b"):
+        shared = shared.join(sizes.toDF("chart_month", side, f"size_{side}"), ["chart_month", side])
+    return shared.selectExpr(
         "chart_month",
         "a AS country_a",
         "b AS country_b",

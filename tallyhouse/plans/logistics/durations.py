@@ -44,7 +44,7 @@ def train(history: DataFrame) -> PipelineModel:
     """Fit the regression on the finished trips among :func:`examples`.
 
     Trips with equal features are averaged into one weighted row, so the solver's passes do not
-    grow with the shipments. One trip that went to plan is added, so that a fit exists for any history.
+    grow with the shipments. One trip that went to plan is added, so that any history has a fit.
     """
     overrun = _log_hours("actual_duration") - _log_hours("expected_duration")
     finished = history.where("actual_duration IS NOT NULL").groupBy(FEATURES)
@@ -80,7 +80,7 @@ def errors(predicted: DataFrame) -> DataFrame:
 def train_and_predict(
     network: Network, output: str | None = None, cutoff: datetime.date = CUTOFF
 ) -> DataFrame:
-    """Train on trips before ``cutoff`` and predict the rest; publishes model, results and errors."""
+    """Train on trips before ``cutoff``, predict the rest, and publish model, results and errors."""
     trips = materialize(examples(network))
     earlier = F.col("ship_date") < cutoff
     with publishing(trips.sparkSession, output) as run:

@@ -1,4 +1,4 @@
-"""Reports per leg: a shipment counts once for every route, vehicle, warehouse and driver it matches.
+"""Reports in which a shipment counts once per route, vehicle, warehouse and driver it matches.
 
 A shipment with two routes is thus counted and charged twice; see ``shipments`` for reports that
 count it once.

@@ -47,6 +47,11 @@ def daily_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return shipments.daily_backlog(network.typed_shipments(SHIPMENTS.read(spark, data_dir)))
 
 
+def doubtful_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipment rows with implausible or guessed values, counted per warehouse."""
+    return shipments.doubtful_shipments(SHIPMENTS.read(spark, data_dir))
+
+
 def shipping_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and tail of shipping cost per warehouse."""
     return shipments.cost_quantiles(clean_shipments(spark, data_dir))

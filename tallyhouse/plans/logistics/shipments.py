@@ -6,14 +6,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import days_from, month_label
+from tallyhouse.functions.numbers import to_number
 from tallyhouse.operators.keys import winning_rows
 from tallyhouse.operators.timeline import fill_calendar
-from tallyhouse.plans.logistics.network import DATE_COLUMNS, DELIVERED, UNKNOWN
+from tallyhouse.plans.logistics.network import DATE_COLUMNS, DELIVERED, UNKNOWN, typed_shipments
 
 BACKLOG_YEAR = 2025
 STATUS_PROGRESS = [UNKNOWN, "Pending", "In Transit", DELIVERED]
 COST_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 2000
+
+DOUBTS = {
+    "unknown status": f"status = '{UNKNOWN}'",
+    "no ship date": "ship_date IS NULL",
+    "delivered before dispatch": "actual_delivery < ship_date",
+    "delivered without a date": f"status = '{DELIVERED}' AND actual_delivery IS NULL",
+    "weight not positive": "weight <= 0",
+    "negative cost": "shipping_cost < 0",
+    "cost not a plain number": "cost_text IS NOT NULL AND stated_cost IS NULL",
+}
 
 
 def current_shipments(shipments: DataFrame) -> DataFrame:
@@ -74,9 +85,23 @@ def daily_backlog(shipments: DataFrame, year: int = BACKLOG_YEAR) -> DataFrame:
     )
 
 
+def doubtful_shipments(raw: DataFrame) -> DataFrame:
+    """Per warehouse, the raw shipment rows whose cleaned values should not be trusted, and why.
+
+    Cleaning never fails: it reads a cost of ``1,240.00`` as 1 and ``$41.20`` as 0, and takes dates
+    as they come. This shows how much of each warehouse's figures rests on such values.
+    """
+    stated = raw.withColumn("stated_cost", to_number("shipping_cost", "decimal(10,2)"))
+    rows = typed_shipments(stated.withColumn("cost_text", F.col("shipping_cost")))
+    found = F.array(*[F.when(F.expr(test), doubt) for doubt, test in DOUBTS.items()])
+    doubts = rows.select("warehouse_id", F.explode(found).alias("doubt")).where("doubt IS NOT NULL")
+    return doubts.groupBy("warehouse_id", "doubt").agg(F.count("*").alias("row_count"))
+
+
 def cost_quantiles(shipments: DataFrame) -> DataFrame:
-    """Median and tail of the cost per warehouse, from mergeable summaries accurate to 0.01% in rank."""
-    quantiles = F.percentile_approx("shipping_cost", list(COST_QUANTILES.values()), _QUANTILE_ACCURACY)
+    """Median and tail of the cost per warehouse, from summaries accurate to 0.05% in rank."""
+    wanted = list(COST_QUANTILES.values())
+    quantiles = F.percentile_approx("shipping_cost", wanted, _QUANTILE_ACCURACY)
     summaries = shipments.groupBy("warehouse_id").agg(
         F.count("shipping_cost").alias("row_count"), quantiles.alias("costs")
     )

@@ -12,32 +12,26 @@ KEPT = "kept"
 
 
 def outcomes(raw: DataFrame) -> DataFrame:
-    """Two rows per input row, one per ``policy``: its ``outcome``, its ``amount`` and the ``raw`` row."""
-    cells = raw.withColumn("raw", F.struct("*"))
-    strict = cleaning.strict_values(cells).select(
-        "raw.*", F.struct("raw", cleaning.first_fault(cleaning.STRICT_FAULTS).alias("strict")).alias("_seen")
-    )
-    # Row numbers only tell copies apart, and are stable once the rows have been written.
-    judged = materialize(
-        cleaning.lenient_values(strict).select(
-            *raw.columns,
-            "_seen.*",
-            cleaning.first_fault(cleaning.LENIENT_FAULTS).alias("lenient"),
-            F.monotonically_increasing_id().alias("row_number"),
-        )
+    """Each input row once per ``policy``, with its ``outcome``, ``amount`` and ``raw`` cells."""
+    text = [name for name, data_type in cleaning.CLEANED.columns.items() if data_type == "string"]
+    strictly = F.struct(*[cleaning.strict_text(name).alias(name) for name in text])
+    strict_faults = {
+        f"strictly.{name}" if name in text else name: fault
+        for name, fault in cleaning.STRICT_FAULTS.items()
+    }
+    judged = cleaning.judge_leniently(raw.withColumn("strictly", strictly)).withColumns(
+        {"strict": cleaning.first_fault(strict_faults), "line": F.monotonically_increasing_id()}
     )
+    # Line numbers only tell copies apart, and are stable once the rows have been written.
+    judged = materialize(judged.drop("strictly"))
 
-    copies = judged.where("lenient IS NULL").groupBy(raw.columns)
-    repeated = copies.agg(F.min("row_number").alias("original"), F.count("*").alias("copies"))
+    copies = judged.where("fault IS NULL").groupBy(raw.columns)
+    repeated = copies.agg(F.min("line").alias("original"), F.count("*").alias("copies"))
     marked = join_groups(judged, repeated.where("copies > 1"), raw.columns, "left")
-    duplicate = F.when(F.col("row_number") != F.col("original"), "duplicate")
-    decided = marked.withColumns(
-        {
-            "strict": F.coalesce("strict", F.lit(KEPT)),
-            "lenient": F.coalesce("lenient", duplicate, F.lit(KEPT)),
-        }
-    )
-    return decided.unpivot(["amount", "raw"], ["strict", "lenient"], "policy", "outcome")
+    duplicate = F.when(F.col("line") != F.col("original"), "duplicate")
+    decided = marked.withColumn("lenient", F.coalesce("fault", duplicate))
+    stacked = decided.unpivot(["amount", "raw"], ["strict", "lenient"], "policy", "outcome")
+    return stacked.fillna({"outcome": KEPT})
 
 
 def dropped_rows(decided: DataFrame) -> DataFrame:

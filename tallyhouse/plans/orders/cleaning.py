@@ -45,21 +45,8 @@ STRICT_FAULTS = LENIENT_FAULTS | {
 _TITLED_NAN = "Nan"
 
 
-def strict_values(raw: DataFrame) -> DataFrame:
-    """Typed dates and amounts, and null in every cell that strict cleaning finds wanting."""
-
-    def label(name: str) -> Column:
-        return F.when(F.lower(strip(name)) != _TITLED_NAN.lower(), null_if_missing(name))
-
-    def free_text(name: str) -> Column:
-        return null_if_missing(name, (*MISSING_MARKERS, _TITLED_NAN))
-
-    labels = dict.fromkeys(("order_id", "customer_name", "product_category"), label)
-    return _read_values(raw, {name.lower(): free_text for name in raw.columns} | labels)
-
-
 def clean_strict(raw: DataFrame) -> DataFrame:
-    """Complete rows only, with `` ann lee `` turned into ``Ann_Lee``. Also works on a stream."""
+    """Complete rows only, with `` ixa lum `` turned into ``Ixa_Lum``. Also works on a stream."""
 
     def tidy(name: str) -> Column:
         return title_case(strip(name))
@@ -68,22 +55,30 @@ def clean_strict(raw: DataFrame) -> DataFrame:
         return underscored(tidy(name))
 
     rules = {"order_id": joined, "customer_name": joined, "product_category": tidy}
-    return apply_rules(strict_values(raw).na.drop(), rules)
+    return apply_rules(_read_values(raw, strict_text).na.drop(), rules)
 
 
-def lenient_values(raw: DataFrame) -> DataFrame:
-    """Every row as lenient cleaning would keep it. Padding stays: `` ann`` becomes ``_Ann``."""
-    values = _read_values(raw, {name.lower(): null_if_missing for name in raw.columns})
-    rules = {
-        "customer_name": lambda name: underscored(title_case(F.col(name))),
-        "product_category": lambda name: title_case(F.col(name)),
-    }
-    return apply_rules(values, rules)
+def strict_text(name: str) -> Column:
+    """The named text column, null where it is missing or would be cleaned to ``Nan``."""
+    if name.lower() in ("order_id", "customer_name", "product_category"):
+        return F.when(F.lower(strip(name)) != _TITLED_NAN.lower(), null_if_missing(name))
+    return null_if_missing(name, (*MISSING_MARKERS, _TITLED_NAN))
 
 
 def clean_dedup(raw: DataFrame) -> DataFrame:
-    """The distinct cleaned rows that have a customer, a date and an amount."""
-    return lenient_values(raw).distinct().na.drop(subset=list(LENIENT_FAULTS))
+    """The distinct cleaned rows that have a customer, a date and an amount.
+
+    Padding stays, so `` ixa lum`` becomes ``_Ixa_Lum``.
+    """
+    usable = _read_values(raw, null_if_missing).na.drop(subset=list(LENIENT_FAULTS))
+    return _titled(usable).distinct()
+
+
+def judge_leniently(raw: DataFrame) -> DataFrame:
+    """Every row as :func:`clean_dedup` cleans it, with its ``raw`` cells and any ``fault``."""
+    cells = raw.withColumn("raw", F.struct(*CLEANED.columns))
+    cleaned = _titled(_read_values(cells, null_if_missing))
+    return cleaned.withColumn("fault", first_fault(LENIENT_FAULTS))
 
 
 def first_fault(faults: dict[str, str]) -> Column:
@@ -91,12 +86,20 @@ def first_fault(faults: dict[str, str]) -> Column:
     return F.coalesce(*[F.when(F.isnull(name), reason) for name, reason in faults.items()])
 
 
-def _read_values(raw: DataFrame, text_rules: dict[str, Rule]) -> DataFrame:
-    typed_rules = {
+def _read_values(raw: DataFrame, read_text: Rule) -> DataFrame:
+    """Type the date and the amount, and pass all other text columns through ``read_text``."""
+    typed = {
         "order_date": to_timestamp,
         "amount": lambda name: to_number(name, CLEANED.columns["amount"]),
     }
-    text = {name.lower() for name, data_type in raw.dtypes if data_type == "string"}
-    rules = {name: rule for name, rule in (text_rules | typed_rules).items() if name in text}
-    typed = [name for name in raw.columns if name.lower() in typed_rules]
-    return computed_once(apply_rules(raw, rules), typed)
+    text = {name.lower(): read_text for name, data_type in raw.dtypes if data_type == "string"}
+    values = apply_rules(raw, text | typed)
+    return computed_once(values, [name for name in raw.columns if name.lower() in typed])
+
+
+def _titled(values: DataFrame) -> DataFrame:
+    rules = {
+        "customer_name": lambda name: underscored(title_case(F.col(name))),
+        "product_category": lambda name: title_case(F.col(name)),
+    }
+    return apply_rules(values, rules)

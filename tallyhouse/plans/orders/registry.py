@@ -23,7 +23,8 @@ class CustomerRegistry:
         """Append, as the next load, the names of cleaned orders that are not stored yet."""
         batch = Batch("load", self._table.applied().get("load", 0) + 1)
         stored = self.read()
-        new = materialize(unseen_rows(orders.select("customer_name"), stored.select("customer_name")))
+        offered, known = orders.select("customer_name"), stored.select("customer_name")
+        new = materialize(unseen_rows(offered, known))
         highest = stored.agg(F.max("customer_id")).first()[0] or 0
         numbered = with_consecutive_ids(new, "customer_id", "customer_name", start=highest + 1)
         self._table.append(batch, numbered.withColumn("load_number", F.lit(batch.number)))

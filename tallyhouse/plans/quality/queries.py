@@ -39,7 +39,11 @@ FOREIGN_KEYS = (
 )
 
 # Columns that should hold one of a few labels but are typed by hand.
-LABEL_COLUMNS = ((SHIPMENTS, "status"), (VEHICLES, "vehicle_type"), (MESSY_ORDERS, "product_category"))
+LABEL_COLUMNS = (
+    (SHIPMENTS, "status"),
+    (VEHICLES, "vehicle_type"),
+    (MESSY_ORDERS, "product_category"),
+)
 
 
 def duplicate_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

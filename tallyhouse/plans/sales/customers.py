@@ -1,6 +1,6 @@
 """Who the customers are, whether they come back, and how much the best of them bring."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_number, month_number_label
@@ -48,6 +48,32 @@ def concentration(shop: Shop, status: str = COMPLETED) -> DataFrame:
     return ranked.withColumn("cumulative_percent", share)
 
 
+def rfm_scores(shop: Shop, status: str = COMPLETED) -> DataFrame:
+    """Buyers scored from 1 to 5 on recency, frequency and money, for targeting campaigns.
+
+    A score is the fifth of all buyers that a customer falls in, 5 being the best; equal values
+    get equal scores. The three measures are ranked together, as three groups of one table.
+    """
+    orders = shop.with_status(status).order_revenue().where("order_date IS NOT NULL")
+    buyers = orders.groupBy("customer_id").agg(
+        F.max("order_date").alias("last_order"),
+        F.count("*").alias("orders"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue"),
+    )
+    buyers = materialize(buyers.join(shop.customers, "customer_id", "left_semi"))
+    measures = {
+        "recency": F.unix_date("last_order"),
+        "frequency": F.col("orders"),
+        "money": F.col("revenue"),
+    }
+    values = buyers.withColumns(measures).unpivot("customer_id", list(measures), "measure", "value")
+    ranked = with_rank(values, ["measure"], "value", "place", descending=False)
+    fifth = F.floor(5 * (F.col("place") - 1) / buyers.agg(F.count("*")).scalar()) + 1
+    scored = ranked.withColumn("score", fifth.cast("int")).groupBy("customer_id")
+    scores = [F.max(F.when(F.col("measure") == m, F.col("score"))).alias(m) for m in measures]
+    return buyers.join(scored.agg(*scores), "customer_id")
+
+
 def identities(shop: Shop) -> DataFrame:
     """Every account with the person it belongs to, and that person's accounts and orders.
 
@@ -64,14 +90,11 @@ def identities(shop: Shop) -> DataFrame:
 
 def _account_links(customers: DataFrame) -> DataFrame:
     """Tie each account to the first one with the same trait, which connects them without pairs."""
-
-    def comparable(name: str) -> Column:
-        return F.lower(strip(name))
-
-    country = F.col("country")
-    email = F.struct(comparable("email").alias("trait"), F.lit(None).cast("string").alias("country"))
-    name = F.struct(F.when(country.isNotNull(), comparable("customer_name")).alias("trait"), country)
-    traits = customers.select(F.col("customer_id").alias("a"), F.inline(F.array(email, name)))
-    traits = traits.where("trait != ''")
+    tidy = customers.withColumns({c: F.lower(strip(c)) for c in ("email", "customer_name")})
+    # An email has no country and a name must have one, so the two kinds of trait never match.
+    traits = tidy.selectExpr(
+        "customer_id AS a",
+        "stack(2, email, NULL, nvl2(country, customer_name, NULL), country) AS (trait, country)",
+    ).where("trait != ''")
     holders = traits.groupBy("trait", "country").agg(F.min("a").alias("b"), F.count("*").alias("n"))
     return join_groups(traits, holders.where("n > 1"), ["trait", "country"]).select("a", "b")

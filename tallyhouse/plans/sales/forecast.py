@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import days_from
 from tallyhouse.plans.sales.shop import Shop
+from tallyhouse.sources.outputs import publishing
+from tallyhouse.sources.scratch import materialize
 
 FIRST_DAY = datetime.date(2025, 10, 1)
 LAST_DAY = datetime.date(2025, 10, 31)
@@ -92,3 +94,17 @@ def forecast_error(
         "sum(abs(forecast_revenue - actual_revenue)) AS model_error",
         "double(sum(abs(coalesce(revenue, 0) - actual_revenue))) AS last_week_error",
     )
+
+
+def forecast_and_evaluate(
+    shop: Shop,
+    output: str | None = None,
+    first: datetime.date = FIRST_DAY,
+    last: datetime.date = LAST_DAY,
+) -> DataFrame:
+    """Publish the :func:`forecast` and its :func:`forecast_error`, and return the former."""
+    daily = materialize(daily_revenue(shop))
+    with publishing(daily.sparkSession, output) as run:
+        forecasts = run.write_table("forecast", forecast(daily, first, last))
+        run.write_table("held_out_error", forecast_error(forecasts, daily, first))
+    return forecasts

@@ -4,13 +4,10 @@ Those that store something publish it in ``output``, or in scratch space if none
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.operators.profiling import labelled_union
 from tallyhouse.plans.sales import baskets, customers, dashboard, forecast, recommendations, reports
 from tallyhouse.plans.sales.shop import Shop
 from tallyhouse.sources.outputs import publishing
-from tallyhouse.sources.scratch import materialize
 
 
 def order_product_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +55,11 @@ def product_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.product_rank(Shop.read(spark, data_dir))
 
 
+def product_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products classed from A to D by their part in the revenue."""
+    return reports.product_classes(Shop.read(spark, data_dir))
+
+
 def repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers who ordered more than once."""
     return reports.repeat_customers(Shop.read(spark, data_dir))
@@ -74,7 +76,7 @@ def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unbracketed_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The category report as the formula without its brackets gives it, for reconciling old copies."""
+    """Category revenue by the formula without its brackets, for reconciling old reports."""
     figures = category_revenue(spark, data_dir)
     return figures.selectExpr("category", "revenue_as_written AS total_revenue")
 
@@ -107,6 +109,11 @@ def customer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.concentration(Shop.read(spark, data_dir))
 
 
+def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers scored by how lately, how often and for how much they bought."""
+    return customers.rfm_scores(Shop.read(spark, data_dir))
+
+
 def customer_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts resolved to the people who hold them."""
     return customers.identities(Shop.read(spark, data_dir))
@@ -119,26 +126,11 @@ def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store and return a month's forecast; its error on that month is stored beside it."""
-    daily = materialize(forecast.daily_revenue(Shop.read(spark, data_dir)))
-    with publishing(spark, output) as run:
-        forecasts = run.write_table("forecast", forecast.forecast(daily))
-        run.write_table("held_out_error", forecast.forecast_error(forecasts, daily))
-    return forecasts
+    return forecast.forecast_and_evaluate(Shop.read(spark, data_dir), output)
 
 
 def product_recommendations(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store and return offers as of the cutoff, with their hit rate on later purchases."""
-    purchases = materialize(recommendations.first_purchases(Shop.read(spark, data_dir)))
-    before = F.col("day") < recommendations.CUTOFF
-    history, later = purchases.where(before), purchases.where(~before)
-    best_sellers = materialize(recommendations.best_seller_offers(history))
-    with publishing(spark, output) as run:
-        offers = run.write_table("offers", recommendations.recommend(history, best_sellers))
-        rates = {
-            "related_products": recommendations.hit_rate(offers, later),
-            "best_sellers": recommendations.hit_rate(best_sellers, later),
-        }
-        run.write_table("held_out_hit_rate", labelled_union("method", rates))
-    return offers
+    return recommendations.recommend_and_evaluate(Shop.read(spark, data_dir), output)

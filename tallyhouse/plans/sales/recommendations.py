@@ -11,19 +11,24 @@ import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import join_groups
+from tallyhouse.operators.joins import join_groups, spread, with_group_totals
+from tallyhouse.operators.profiling import labelled_union
 from tallyhouse.operators.ranking import top_per_group, with_rank
 from tallyhouse.plans.sales.shop import Shop
+from tallyhouse.sources.outputs import publishing
 from tallyhouse.sources.scratch import materialize
 
 CUTOFF = datetime.date(2025, 7, 1)
 OFFERS = 5
 
 CONTEXT = 3  # How many following purchases each one is linked to.
-MIN_RELATEDNESS = 0.005  # A smaller share of a product's links is taken for chance.
+MIN_RELATEDNESS = 0.02  # A smaller share of a product's links is taken for chance.
 SMOOTHING = 10  # Links added to every product's total, which discounts rarely bought ones.
 
 _PAIR = ["customer_id", "product_id"]
+_BEST_SELLER_SCORE = MIN_RELATEDNESS / 2
+_SCORE_UNITS = 10**9
+_PURCHASES_PER_SHARD = 10_000
 _RANKS_PER_ROW = 10_000
 
 
@@ -34,6 +39,14 @@ def first_purchases(shop: Shop) -> DataFrame:
     return firsts.join(shop.customers, "customer_id", "left_semi")
 
 
+def sharded(purchases: DataFrame) -> DataFrame:
+    """Cluster purchases by customer, splitting the history of a huge account into shards."""
+    shards = F.ceil(F.count("*") / _PURCHASES_PER_SHARD)
+    counted = with_group_totals(purchases, ["customer_id"], {"shards": shards})
+    split = counted.withColumn("shard", F.pmod(F.xxhash64("product_id"), F.col("shards")))
+    return spread(split.drop("shards"), "customer_id", "shard")
+
+
 def best_seller_offers(history: DataFrame, k: int = OFFERS) -> DataFrame:
     """For every customer in ``history``, the ``k`` most widely bought products they lack.
 
@@ -46,7 +59,7 @@ def best_seller_offers(history: DataFrame, k: int = OFFERS) -> DataFrame:
 
     depths = history.groupBy("customer_id").agg((F.count("*") + k).alias("depth"))
     stretches = depths.selectExpr("*", f"explode(sequence(1L, depth, {_RANKS_PER_ROW})) AS start")
-    wanted = stretches.selectExpr(
+    wanted = spread(stretches, "customer_id", "start").selectExpr(
         "customer_id",
         f"explode(sequence(start, least(depth, start + {_RANKS_PER_ROW - 1}))) AS seller_rank",
     )
@@ -56,14 +69,13 @@ def best_seller_offers(history: DataFrame, k: int = OFFERS) -> DataFrame:
 
 def related_products(history: DataFrame) -> DataFrame:
     """For each product, the share of its links that lead to each ``related`` product."""
-    # Splitting by quarter keeps the history of a very active account out of a single task.
-    in_sequence = Window.partitionBy("customer_id", F.trunc("day", "quarter"))
-    in_sequence = in_sequence.orderBy("day", F.xxhash64(*_PAIR))
+    in_sequence = Window.partitionBy("customer_id", "shard").orderBy("day", F.xxhash64(*_PAIR))
     following = F.array(*[F.lead("product_id", n + 1).over(in_sequence) for n in range(CONTEXT)])
     steps = history.withColumn("following", following).select(
         "product_id", F.explode(F.array_compact("following")).alias("next")
     )
-    links = steps.selectExpr("stack(2, product_id, next, next, product_id) AS (product_id, related)")
+    both_ways = "stack(2, product_id, next, next, product_id) AS (product_id, related)"
+    links = steps.selectExpr(both_ways)
     counts = links.groupBy("product_id", "related").count()
     totals = counts.groupBy("product_id").agg((F.sum("count") + SMOOTHING).alias("total"))
     shares = join_groups(counts, totals, ["product_id"]).selectExpr(
@@ -73,19 +85,17 @@ def related_products(history: DataFrame) -> DataFrame:
 
 
 def recommend(history: DataFrame, best_sellers: DataFrame, k: int = OFFERS) -> DataFrame:
-    """The ``k`` best products that each customer has not bought, with ``position`` and ``score``."""
-    # Decimal scores add up to the same value in any order, so reruns break ties the same way.
-    exact = "decimal(18,15)"
+    """The ``k`` best products that each customer lacks, with ``position`` and ``score``."""
     suggested = history.join(materialize(related_products(history)), "product_id").selectExpr(
-        "customer_id", "related AS product_id", f"CAST(relatedness AS {exact}) AS score"
-    )
-    fallback = best_sellers.selectExpr(
-        *_PAIR, f"CAST({MIN_RELATEDNESS}D / seller_rank AS {exact}) AS score"
+        "customer_id", "related AS product_id", "relatedness AS score"
     )
-    scores = suggested.union(fallback).groupBy(_PAIR).agg(F.sum("score").alias("score"))
+    fallback = best_sellers.select(*_PAIR, _BEST_SELLER_SCORE / F.col("seller_rank"))
+    # Whole numbers add up to the same value in any order, so reruns break ties the same way.
+    total = F.sum(F.ceil(F.col("score") * _SCORE_UNITS)) / _SCORE_UNITS
+    scores = suggested.union(fallback).groupBy(_PAIR).agg(total.alias("score"))
     unowned = scores.join(history, _PAIR, "left_anti")
     best = top_per_group(unowned, ["customer_id"], [F.desc("score"), "product_id"], k)
-    return best.select("customer_id", "position", "product_id", F.col("score").cast("double"))
+    return best.select("customer_id", "position", "product_id", "score")
 
 
 def hit_rate(offers: DataFrame, later: DataFrame) -> DataFrame:
@@ -96,3 +106,19 @@ def hit_rate(offers: DataFrame, later: DataFrame) -> DataFrame:
     return customers.selectExpr(
         "count(*) AS customers", "count_if(hit) AS hits", "avg(int(hit)) AS hit_rate"
     )
+
+
+def recommend_and_evaluate(
+    shop: Shop, output: str | None = None, cutoff: datetime.date = CUTOFF
+) -> DataFrame:
+    """Publish offers learnt before ``cutoff``, and their hit rate beside the best sellers'."""
+    purchases = materialize(first_purchases(shop))
+    history = materialize(sharded(purchases.where(F.col("day") < cutoff)))
+    later = purchases.where(F.col("day") >= cutoff)
+    best_sellers = materialize(best_seller_offers(history))
+    with publishing(purchases.sparkSession, output) as run:
+        offers = run.write_table("offers", recommend(history, best_sellers))
+        methods = {"related_products": offers, "best_sellers": best_sellers}
+        rates = {name: hit_rate(offered, later) for name, offered in methods.items()}
+        run.write_table("held_out_hit_rate", labelled_union("method", rates))
+    return offers

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import in_year
 from tallyhouse.functions.numbers import percent, rounded_ratio
 from tallyhouse.functions.text import is_blank
-from tallyhouse.operators.joins import with_group_totals
+from tallyhouse.operators.joins import join_groups, with_group_totals
 from tallyhouse.operators.ranking import with_rank
 from tallyhouse.operators.timeline import fill_calendar
 from tallyhouse.plans.sales.shop import (
@@ -42,7 +42,8 @@ def category_share(shop: Shop, year: int = REPORT_YEAR) -> DataFrame:
     categories = lines.groupBy("category").agg(F.sum("revenue").alias("revenue"))
     totalled = with_group_totals(categories, [], {"total": F.sum("revenue")})
     share = percent(F.col("revenue"), F.col("total")).alias("category_share_of_revenue")
-    return totalled.select("category", share).orderBy(F.desc("category_share_of_revenue"), "category")
+    shares = totalled.select("category", share)
+    return shares.orderBy(F.desc("category_share_of_revenue"), "category")
 
 
 def customer_order_count(shop: Shop) -> DataFrame:
@@ -94,6 +95,24 @@ def product_rank(shop: Shop) -> DataFrame:
     return ranked.withColumn("total_revenue", _to_cents(F.col("total_revenue")))
 
 
+def product_classes(shop: Shop, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
+    """Every product's class for stock planning, by the revenue of the products that outsell it.
+
+    Class A brings the first ``a_percent`` of revenue, B the rest up to ``b_percent``, and C the
+    remainder. D earns nothing.
+    """
+    sold = shop.product_revenue().select("product_id", "revenue")
+    earning = materialize(sold.where("revenue > 0"))
+    levels = earning.groupBy("revenue").agg(F.sum("revenue").alias("tied"))
+    ranked = with_rank(earning, [], "revenue", "place", running_total="so_far")
+    ahead = (F.col("so_far") - F.col("tied")) * 100
+    total = earning.agg(F.sum("revenue")).scalar()
+    grade = F.when(ahead < total * a_percent, "A").when(ahead < total * b_percent, "B")
+    graded = join_groups(ranked, levels, ["revenue"]).withColumn("class", grade.otherwise("C"))
+    products = shop.products.join(graded, "product_id", "left").fillna({"class": "D"})
+    return products.select("product_id", "product_name", "category", "class")
+
+
 def top_products(shop: Shop, k: int = 3) -> DataFrame:
     """The ``k`` product names with the highest revenue, compared in whole currency units."""
     whole_units = F.sum("revenue").cast("decimal(38,0)").alias("total_revenue")

@@ -39,7 +39,12 @@ ORDER_ITEMS = Table(
         "discount": "decimal(5,2)",
     },
 )
-TABLES = {"products": PRODUCTS, "customers": CUSTOMERS, "orders": ORDERS, "order_items": ORDER_ITEMS}
+TABLES = {
+    "products": PRODUCTS,
+    "customers": CUSTOMERS,
+    "orders": ORDERS,
+    "order_items": ORDER_ITEMS,
+}
 
 REPORT_YEAR = 2025
 COMPLETED = "Completed"
@@ -102,7 +107,7 @@ class Shop:
     def product_revenue(self) -> DataFrame:
         """Products that were ordered, with their ``revenue``.
 
-        The price is factored out of the sum, so lines shrink to one row per product before any join.
+        The price is factored out of the sum, so lines shrink to one row per product unjoined.
         """
         sold = self.order_items.groupBy("product_id").agg(F.sum(paid_units()).alias("units"))
         priced = sold.join(self.products, "product_id")

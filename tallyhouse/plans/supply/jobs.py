@@ -40,7 +40,7 @@ def run_warehouse_load(
 
 
 def run_merge(spark: SparkSession, csv_path: str, output: str, delivery: str) -> DataFrame:
-    """Merge one named delivery into the four stored tables, check them, and summarize all orders."""
+    """Merge a named delivery into the four stored tables, check them, and summarize all orders."""
     warehouse = IncrementalWarehouse(spark, output)
     if delivery not in warehouse.deliveries():
         warehouse.merge(delivery, run_stage_load(spark, csv_path, f"{output}/staging/{delivery}"))
@@ -49,7 +49,7 @@ def run_merge(spark: SparkSession, csv_path: str, output: str, delivery: str) ->
 
 
 def run_upsert(spark: SparkSession, csv_path: str, output: str, delivery: str) -> DataFrame:
-    """Upsert one named delivery into the product catalogue, and return what it did to each product."""
+    """Upsert a named delivery into the product catalogue, and say what it did to each product."""
     staged = run_stage_load(spark, csv_path, f"{output}/staging/{delivery}")
     return ProductCatalogue(spark, output).upsert(delivery, staged)
 

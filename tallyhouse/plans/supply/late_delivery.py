@@ -15,7 +15,7 @@ from tallyhouse.sources.scratch import materialize
 
 CUTOFF = datetime.date(2025, 1, 1)
 
-# All known at ordering time. They are hashed, so the model has a fixed size and tolerates new values.
+# All known at ordering time. Hashed, so the model has a fixed size and tolerates new values.
 FEATURES = ["shipping_mode", "scheduled_days", "market", "weekday"]
 _HASH_SLOTS = 1 << 12
 

@@ -58,7 +58,8 @@ class OrderLookup:
 
     def in_state(self, country: str, state: str) -> DataFrame:
         """The orders that go to one state of one country."""
-        return self.all().where((F.col("order_country") == country) & (F.col("order_state") == state))
+        in_country = self.all().where(F.col("order_country") == country)
+        return in_country.where(F.col("order_state") == state)
 
     def places(self) -> DataFrame:
         """Orders, customers and the span of order times for each region, country and state."""

@@ -101,6 +101,12 @@ def segment_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.segment_category_revenue(Warehouse(*_derive(spark, data_dir, *needed)))
 
 
+def discount_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, profit and margin by category and depth of discount."""
+    needed = ORDER_ITEMS.up_to("order_item_profit_ratio"), PRODUCTS.up_to("category_name")
+    return reports.discount_margins(*_derive(spark, data_dir, *needed))
+
+
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """List prices as periods of validity."""
     return reports.price_history(read_staged(spark, data_dir))
@@ -111,7 +117,9 @@ def orders_by_place(spark: SparkSession, data_dir: str, output: str | None = Non
     return OrderLookup.write(ORDERS.derive(read_staged(spark, data_dir)), output).places()
 
 
-def late_delivery_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def late_delivery_scores(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The probability of a delay for each order since the cutoff, learnt from those before it."""
     headers = ORDERS.up_to("shipping_mode").derive(read_staged(spark, data_dir))
     return late_delivery.train_and_score(headers, output)

@@ -110,6 +110,7 @@ def segment_category_revenue(warehouse: Warehouse) -> DataFrame:
         F.count("*").alias("customers"),
         F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue"),
     )
+    # The window sees one row per category.
     segment = Window.partitionBy("segment")
     compared = cells.withColumns(
         {
@@ -120,6 +121,28 @@ def segment_category_revenue(warehouse: Warehouse) -> DataFrame:
     return compared.withColumn("segment_share", percent(F.col("revenue"), F.col("segment_share")))
 
 
+def discount_margins(items: DataFrame, products: DataFrame, band_width: int = 5) -> DataFrame:
+    """What discounts cost and what margin they leave, per category and band of discount percent.
+
+    A line's profit is its total times its profit ratio; the margin is over the lines that have one.
+    """
+    band = F.floor(F.col("order_item_discount_rate") * 100 / band_width) * band_width
+    lines = items.join(products, "product_card_id").withColumns(
+        {
+            "discount_from": band.cast("bigint"),
+            "profit": F.col("order_item_total") * F.col("order_item_profit_ratio"),
+        }
+    )
+    cells = lines.groupBy("category_name", "discount_from").agg(
+        F.count("*").alias("lines"),
+        F.sum("order_item_discount").cast("decimal(38,4)").alias("discounts"),
+        F.sum("order_item_total").cast("decimal(38,4)").alias("revenue"),
+        F.sum("profit").cast("decimal(38,4)").alias("profit"),
+        F.expr("sum(order_item_total) FILTER (WHERE profit IS NOT NULL)").alias("base"),
+    )
+    return cells.withColumn("margin_percent", percent(F.col("profit"), F.col("base"))).drop("base")
+
+
 def price_history(staged: DataFrame) -> DataFrame:
     """Each product's list prices as periods of validity, which the product table overwrites."""
     seen = staged.select(
@@ -135,7 +158,7 @@ def order_summary(warehouse: Warehouse) -> DataFrame:
     totals = listed.groupBy("order_id").agg(
         F.count("*").alias("line_count"),
         F.sum("order_item_total").cast("decimal(38,4)").alias("order_total"),
-        F.expr("sum(order_item_quantity * product_price)").cast("decimal(38,4)").alias("list_value"),
+        F.expr("CAST(sum(order_item_quantity * product_price) AS decimal(38,4)) AS list_value"),
     )
     orders = warehouse.orders.join(warehouse.customers, "customer_id", "left")
     return orders.join(totals, "order_id", "left").select(

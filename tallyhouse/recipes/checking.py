@@ -7,7 +7,7 @@ from tallyhouse.operators.profiling import duplicate_counts, null_profile, row_c
 from tallyhouse.operators.staging import Field, type_faults
 from tallyhouse.plans.logistics.network import SHIPMENTS, VEHICLES
 from tallyhouse.plans.orders.cleaning import MESSY_ORDERS
-from tallyhouse.plans.sales.shop import CUSTOMERS, ORDERS, TABLES
+from tallyhouse.plans.sales.shop import CUSTOMERS, TABLES
 
 CUSTOMER_GAPS_SQL = """
 SELECT *

@@ -11,7 +11,7 @@ from tallyhouse.functions.text import ignoring_case_and_accents, is_blank, null_
 from tallyhouse.operators.cleaning import apply_rules, normalize_headers
 from tallyhouse.plans.charts.entries import CHART_ENTRIES, NOT_AVAILABLE, RENAMES
 from tallyhouse.plans.charts.leaderboards import FEATURED_ARTIST
-from tallyhouse.plans.logistics.network import ROUTES, SHIPMENTS
+from tallyhouse.plans.logistics.network import ROUTES
 from tallyhouse.plans.orders.cleaning import MESSY_ORDERS
 from tallyhouse.plans.sales.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, REPORT_YEAR
 from tallyhouse.plans.supply.extract import EXTRACT

@@ -29,11 +29,7 @@ def orders_by_payment_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.groupBy("is_paid").agg(F.count("*").alias("orders"))
 
 
-EXPORTED_PRICE_LIST_SQL = """
-SELECT product_id, nullif(product_name, '') AS product_name, nullif(category, '') AS category,
-    unit_price
-FROM shop_products
-"""
+EXPORTED_PRICE_LIST_SQL = "SELECT * FROM shop_products"
 
 
 def exported_price_list(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -109,7 +109,8 @@ def orders_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LEAD_ARTISTS_SQL = """
-SELECT track_id, string_split(artists, ',')[1] AS lead, len(string_split(artists, ','))::INT AS credits
+SELECT track_id, string_split(artists, ',')[1] AS lead,
+    len(string_split(artists, ','))::INT AS credits
 FROM chart_entries
 """
 

@@ -20,6 +20,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
+# Spark tells null from empty text only if the null marker is some other text.
+_NEVER_WRITTEN = "\0null\0"
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -28,7 +30,7 @@ def write_csv(
 ) -> None:
     """Write a new folder of CSV files with headers. Taken by name, they keep the rows' order."""
     writer = rows.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file)
-    writer.csv(path, header=True, quoteAll=True, encoding=encoding)
+    writer.csv(path, header=True, encoding=encoding)
 
 
 def read_csv(
@@ -73,10 +75,10 @@ def read_csv_by_position(
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read back what :func:`write_csv` wrote, failing on a value that does not fit its type.
 
-    CSV has one way to write nothing, so empty text comes back as null.
+    A cell with nothing in it is null, and a pair of quotes is empty text.
     """
     reader = spark.read.options(**_DIALECT).schema(schema)
-    return reader.csv(path, header=True, multiLine=True, mode="FAILFAST")
+    return reader.csv(path, header=True, multiLine=True, mode="FAILFAST", nullValue=_NEVER_WRITTEN)
 
 
 def _text_schema(columns: Sequence[str]) -> StructType:

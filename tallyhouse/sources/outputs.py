@@ -60,7 +60,7 @@ def publishing(spark: SparkSession, output: str | None) -> Iterator[Run]:
     number = log.latest()[0] + 1
     name = new_folder_name(number)
     yield Run(spark, f"{output}/{name}")
-    log.commit(number, {"folder": name})
+    log.commit(number, {"live": [name]})
 
 
 def published(spark: SparkSession, output: str) -> Run:
@@ -68,4 +68,4 @@ def published(spark: SparkSession, output: str) -> Run:
     _, record = CommitLog(spark, output).latest()
     if not record:
         raise FileNotFoundError(f"No run has been published in {output}")
-    return Run(spark, f"{output}/{record['folder']}")
+    return Run(spark, f"{output}/{record['live'][0]}")

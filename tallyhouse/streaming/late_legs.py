@@ -57,6 +57,8 @@ class LateLegAlerts(StreamingJob):
 
 
 def _pair(deliveries: DataFrame, legs: DataFrame) -> DataFrame:
-    deliveries = deliveries.where("side = 'delivery'").select("shipment_id", "warehouse_id", "ship_date")
+    deliveries = deliveries.where("side = 'delivery'").select(
+        "shipment_id", "warehouse_id", "ship_date"
+    )
     legs = legs.where("side = 'leg'").select("shipment_id", "route_id", "distance_km", "hours_late")
     return deliveries.join(legs, "shipment_id")

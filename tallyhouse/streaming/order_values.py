@@ -35,7 +35,11 @@ class HighValueOrders(StreamingJob):
         self._listed = self._table(LISTED, by_id_range("order_id"))
 
     def apply(self, batch: Batch, rows: DataFrame) -> None:
-        with cached(TOTALS.conform(replace(self._shop, order_items=rows).order_revenue())) as added:
+        # The batch's id range lets the scan skip most of the static orders.
+        lowest, highest = rows.agg(F.min("order_id"), F.max("order_id")).first()
+        in_range = F.col("order_id").between(lowest, highest)
+        shop = replace(self._shop, order_items=rows).with_orders(in_range)
+        with cached(TOTALS.conform(shop.order_revenue())) as added:
             touched = self._totals.buckets_of(added)
             orders = added.union(self._totals.read(touched)).groupBy(*_ORDER)
             sums = [F.sum(name).alias(name) for name in ("line_count", "revenue")]

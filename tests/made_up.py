@@ -1,8 +1,10 @@
 """Tables for tests. Every name, address and corrupted cell here is made up."""
 
+import csv
 import datetime
 import random
 import re
+from collections.abc import Iterable
 from decimal import Decimal
 from pathlib import Path
 
@@ -32,8 +34,11 @@ NAMES = [
     *["ixa lum", "IXA LUM", " Ixa Lum\t", "Ixa  Lum", "Ixa Lun", "xa Lum", "Íxa Lum", "Ixa Lmu"],
     *["o'lum-vex 3rd", "\xa0Bru Ne", "nan", " NAN ", "NONE", "n/A", "N/A", "", "  ", "夜窓", None],
 ]
+CATEGORIES = ["home décor", "HOME DÉCOR", " Home Décor", "e-readers"]
+ARTIST = "Zorvane Quillith"
 DATES = [
-    *["2025-01-05", "2025-1-6", "2025/1/7", "1/8/2025", "2024-12-31T23:59", " 2025-02-01 7:05:09\t"],
+    *["2025-01-05", "2025-1-6", "2025/1/7", "1/8/2025"],
+    *["2024-12-31T23:59", " 2025-02-01 7:05:09\t"],
     *["2025-01-09", "2025-01-20", "2024-02-29", "2025-03-30 2:30", "2026-01-02", "1500-03-01"],
 ]
 BAD_DATES = ["0000-00-00", "0000-01-01", "2025-02-30", "2025-01-05 24:00", "17.05.2024", "", None]
@@ -76,11 +81,11 @@ def awkward_tables(seed: int = 11) -> dict[str, list[tuple]]:
         return mostly([mostly(spellings, ["", None])], [*BAD_NUMBERS, "9" * 20, "2.5"], 0.995)
 
     def chart_cell(header, data_type):
-        teams = ["A", "A, B", "B,A", "B, C, B", "D,,E", "a", "E,\tF", "G", "H, Zorvane Quillith"]
+        teams = ["A", "A, B", "B,A", "B, C, B", "D,,E", "a", "E,\tF", "G", f"H, {ARTIST}"]
         usual = {
             "track_id": [f"t{n}" for n in range(9)],
             "name": [*[f"Song {n}" for n in range(13)], "Song - A", " None", "夜"],
-            "artists": [*teams, " Zorvane Quillith", "zorvane quillith", "Zorvane Quillith Jr", ","],
+            "artists": [*teams, f" {ARTIST}", ARTIST.lower(), f"{ARTIST} Jr", ","],
             "country": ["US", "US", "us", "JP", "DE", None],
             "string": ["Album"],
             "date": DATES,
@@ -92,7 +97,8 @@ def awkward_tables(seed: int = 11) -> dict[str, list[tuple]]:
         return mostly(values, rare.get(data_type, [*BAD_NUMBERS, "3000000000", "n/a", None]), 0.96)
 
     money = [Decimal(text) for text in ("0", "0.05", "19.99", "250", "500", "1000")]
-    statuses = ["Delivered", " delvered ", "DELIVERED", "Delivered\t", "in transit", "Pending", None]
+    delivered = ["Delivered", " delvered ", "DELIVERED", "Delivered\t"]
+    statuses = [*delivered, "in transit", "Pending", None]
     costs = ["41.20 USD", "41.2", " 7.005", "$41.20", "1,240.00", "-3", "1e2x", "9" * 12, "", None]
     distances = ["12.345 Miles", "100 mi", "310 km", "1,150 km", "approx 9 miles", "1e9", "", None]
     emails = [*[f"u{n}@mail.example" for n in range(9)], " U1@mail.example", "", " ", "\t", None]
@@ -107,7 +113,10 @@ def awkward_tables(seed: int = 11) -> dict[str, list[tuple]]:
                 mostly(money, [None]),
             ),
         ),
-        "shop_customers": (40, lambda n: (n, pick(*NAMES), pick(*emails), pick("X", "x", "", None))),
+        "shop_customers": (
+            40,
+            lambda n: (n, pick(*NAMES), pick(*emails), pick("X", "x", "", None)),
+        ),
         "shop_orders": (
             70,
             lambda n: (n, some_id(45), day(), pick("Completed", "COMPLETED", "Completed ", None)),
@@ -136,11 +145,22 @@ def awkward_tables(seed: int = 11) -> dict[str, list[tuple]]:
         ),
         "routes": (
             140,
-            lambda n: (some_id(120), some_id(95), pick(*distances), pick(5, 0, None), pick(5, 6, None)),
+            lambda n: (
+                some_id(120),
+                some_id(95),
+                pick(*distances),
+                pick(5, 0, None),
+                pick(5, 6, None),
+            ),
         ),
         "vehicles": (
             7,
-            lambda n: (some_id(4), pick(" trcuk", "VANN", "Van", " van ", None), "ZZ", pick(*money)),
+            lambda n: (
+                some_id(4),
+                pick(" trcuk", "VANN", "Van", " van ", None),
+                "ZZ",
+                pick(*money),
+            ),
         ),
         "warehouses": (7, lambda n: (some_id(4), pick("Hub", "Dock", None), pick("X", "Y", None))),
         "drivers": (7, lambda n: (some_id(4), pick("Ixa", "", None), pick("Lum", None))),
@@ -150,7 +170,7 @@ def awkward_tables(seed: int = 11) -> dict[str, list[tuple]]:
                 mostly(["ORD 1", "ord 2a", " ORD 3"], ["nan", "NAN", None]),
                 pick(*NAMES),
                 mostly(DATES, BAD_DATES),
-                mostly(["home décor", "HOME DÉCOR", " Home Décor", "e-readers"], ["NULL", "nAn", " "]),
+                mostly(CATEGORIES, ["NULL", "nAn", " "]),
                 mostly(amounts, [*BAD_NUMBERS, "9" * 17, None]),
                 pick(*NOTES),
             ),
@@ -180,6 +200,20 @@ def write_tables(folder: Path, rows: dict[str, list[tuple]]) -> str:
     return str(folder)
 
 
+def write_csv_file(
+    file: Path,
+    headers: list[str],
+    rows: Iterable[tuple],
+    encoding: str = "utf-8",
+    line_end: str = "\n",
+) -> str:
+    """Write a CSV file as another program would, and return its path."""
+    file.parent.mkdir(parents=True, exist_ok=True)
+    with file.open("w", encoding=encoding, errors="replace", newline="") as stream:
+        csv.writer(stream, lineterminator=line_end).writerows([headers, *rows])
+    return str(file)
+
+
 def export_line(**cells: object) -> tuple:
     """One line of the supply export, empty but for the given cells."""
     return tuple(str(cells[name]) if name in cells else None for name in EXTRACT.columns)

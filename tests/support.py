@@ -2,16 +2,22 @@
 
 import math
 import os
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import build_session
+from tallyhouse.sources.commits import CommitLog
+from tallyhouse.sources.outputs import published
 
+_QUICK_STARTING_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
@@ -27,7 +33,7 @@ def local_session(folder: Path) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": _QUICK_STARTING_JVM,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
@@ -56,13 +62,15 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     connection = duckdb_over(data_dir)
     expected = connection.sql(statement)
     types = [str(data_type).lower() for data_type in expected.types]
-    assert result.dtypes == list(zip(expected.columns, [_SPARK_TYPE_NAMES.get(t, t) for t in types]))
+    types = [_SPARK_TYPE_NAMES.get(data_type, data_type) for data_type in types]
+    assert result.dtypes == list(zip(expected.columns, types)), (result.dtypes, types)
     assert_same_rows(result, expected.fetchall())
 
 
 def assert_same_rows(result: DataFrame, expected: DataFrame | Iterable[tuple]) -> None:
     """Require the same rows in any order. Floats may differ in their last digits."""
-    wanted = Counter(map(tuple, expected.collect() if isinstance(expected, DataFrame) else expected))
+    expected = expected.collect() if isinstance(expected, DataFrame) else expected
+    wanted = Counter(map(tuple, expected))
     found = Counter(map(tuple, result.collect()))
     extra, missing = (sorted(c.elements(), key=_sortable) for c in (found - wanted, wanted - found))
     same = len(extra) == len(missing) and all(map(_nearly_equal, extra, missing))
@@ -83,10 +91,32 @@ def _nearly_equal(first: tuple, second: tuple) -> bool:
     )
 
 
+def stored(spark: SparkSession, output: Path | str, name: str) -> DataFrame:
+    """One Parquet output of the latest run published in ``output``."""
+    return spark.read.parquet(published(spark, str(output)).path(name))
+
+
 def final_plan(result: DataFrame) -> str:
-    """The physical plan as adaptive execution left it after running."""
+    """The physical plan as adaptive execution left it, without its first drafts."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString()
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    plan = plan.partition("\n+- == Initial Plan ==")[0]
+    return re.sub(r"(?m)^(.*)\+- == Initial Plan ==\n(\1   .*\n)*", "", plan)
+
+
+@contextmanager
+def stop_before_commit(folder_name: str) -> Iterator[None]:
+    """Make the block fail just before it commits to the named table or output, data written."""
+    commit = CommitLog.commit
+
+    def failing(log: CommitLog, number: int, record: dict) -> None:
+        if Path(log.path).name == folder_name:
+            raise InterruptedError("stopped by the test")
+        commit(log, number, record)
+
+    with mock.patch.object(CommitLog, "commit", failing):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
 
 
 @contextmanager

@@ -32,6 +32,7 @@ NAMED_LIKE_THEIR_SQL = [
     sales.monthly_revenue,
     sales.trading_month_revenue,
     sales.product_rank,
+    sales.product_classes,
     sales.repeat_customers,
     sales.top_products,
     sales.category_revenue,
@@ -41,6 +42,7 @@ NAMED_LIKE_THEIR_SQL = [
     sales.cohort_retention,
     sales.customer_concentration,
     sales.customer_identity,
+    sales.rfm_scores,
     sales.basket_pairs,
     supply.avg_days_to_ship,
     supply.on_time_split,
@@ -49,12 +51,14 @@ NAMED_LIKE_THEIR_SQL = [
     supply.delivery_scorecard,
     supply.segment_category_revenue,
     supply.price_history,
+    supply.discount_margins,
     supply.orders_by_place,
     logistics.shipment_detail,
     logistics.warehouse_kpis,
     logistics.driver_scorecard,
     logistics.promise_kpis,
     logistics.daily_backlog,
+    logistics.doubtful_shipments,
     orders.category_spend,
     orders.monthly_sales,
     orders.top_customers,
@@ -74,6 +78,7 @@ NAMED_LIKE_THEIR_SQL = [
     charts.top_songs_by_country,
     charts.artist_top_songs,
     charts.song_runs,
+    charts.snapshot_gaps,
     charts.artist_trend,
     charts.country_overlap,
     charts.artist_circles,
