@@ -114,6 +114,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("name", choices=sorted(STREAMS))
     options.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     options.add_argument("--files-per-batch", type=int)
+    options.add_argument("--csv-encoding", help="read CSV files, in UTF-8 or ISO-8859-1")
 
     command("obsolete", list_obsolete, None)
     return parser

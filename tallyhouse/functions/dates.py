@@ -7,29 +7,29 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import identifier, strip
+from tallyhouse.functions.text import identifier
 
 
 class Layout(NamedTuple):
-    """A pattern for the whole stripped cell, and how to rewrite a match as ISO text."""
+    """A pattern for a date, and how to rewrite a match as ISO text."""
 
     pattern: str
-    rewrite: str | None = None
+    rewrite: str
 
 
 _YEAR = "(?!0000)([0-9]{4})"
 _PART = "([0-9]{1,2})"
 _TIME = "(?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?"
 
-ISO = Layout(rf"^{_YEAR}-{_PART}-{_PART}([ T]{_TIME})?\z")
-YEAR_FIRST = Layout(rf"^{_YEAR}/{_PART}/{_PART}([ T]{_TIME})?\z", "$1-$2-$3$4")
-MONTH_FIRST = Layout(rf"^{_PART}/{_PART}/{_YEAR}([ T]{_TIME})?\z", "$3-$1-$2$4")
-MONTH_FIRST_WITH_TIME = Layout(rf"^{_PART}/{_PART}/{_YEAR}( {_TIME})\z", "$3-$1-$2$4")
+ISO = Layout(f"{_YEAR}-{_PART}-{_PART}([ T]{_TIME})?", "$1-$2-$3$4")
+YEAR_FIRST = Layout(f"{_YEAR}/{_PART}/{_PART}([ T]{_TIME})?", "$1-$2-$3$4")
+MONTH_FIRST = Layout(f"{_PART}/{_PART}/{_YEAR}([ T]{_TIME})?", "$3-$1-$2$4")
+MONTH_FIRST_WITH_TIME = Layout(f"{_PART}/{_PART}/{_YEAR}( {_TIME})", "$3-$1-$2$4")
 COMMON_LAYOUTS = (ISO, YEAR_FIRST, MONTH_FIRST)
 
 
 def to_timestamp(text: Column | str, layouts: Sequence[Layout] = COMMON_LAYOUTS) -> Column:
-    """A timestamp without zone; null for other layouts, zero dates and impossible dates."""
+    """Stripped text as a timestamp without zone; null for other layouts and impossible dates."""
     return _iso_text(text, layouts).try_cast("timestamp_ntz")
 
 
@@ -39,15 +39,12 @@ def to_date(text: Column | str, layouts: Sequence[Layout] = COMMON_LAYOUTS) -> C
 
 
 def _iso_text(text: Column | str, layouts: Sequence[Layout]) -> Column:
-    text = F.col(identifier(text)) if isinstance(text, str) else text
-    cell = strip(text)
-    attempts = [
-        F.when(cell.rlike(pattern), F.regexp_replace(cell, pattern, rewrite) if rewrite else cell)
-        for pattern, rewrite in layouts
-    ]
-    if ISO in layouts:
-        # Most cells are ISO text as they stand and need not even be stripped.
-        attempts.insert(0, F.when(text.rlike(ISO.pattern), text))
+    cell = F.col(identifier(text)) if isinstance(text, str) else text
+    # Most cells are ISO text as they stand and need no rewriting.
+    attempts = [F.when(cell.rlike(rf"^{ISO.pattern}\z"), cell)] if ISO in layouts else []
+    for pattern, rewrite in layouts:
+        padded = rf"(?U)^\s*+{pattern}\s*+\z"
+        attempts.append(F.when(cell.rlike(padded), F.regexp_replace(cell, padded, rewrite)))
     return F.coalesce(*attempts)
 
 

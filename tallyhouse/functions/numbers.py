@@ -1,5 +1,6 @@
 """Reading numbers from text, and ratios that are rounded exactly once."""
 
+import re
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -15,7 +16,8 @@ NUMBER_CELL = rf"(?U)^\s*+([+-]?{_UNSIGNED})\s*+\z"
 # decimal, but a cast would refuse the first and spend minutes on the second.
 _VANISHING = rf"(?:0*+\.?0*+[eE]|{_MANTISSA}[eE]-0*+[0-9]{{5}})"
 
-INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
+# How many digits always fit each integer type.
+_INTEGER_DIGITS = {"tinyint": 2, "smallint": 4, "int": 9, "bigint": 18}
 
 
 def to_number(column: str, data_type: str) -> Column:
@@ -36,7 +38,7 @@ def number_sql(column: str, data_type: str) -> str:
     """
     cell = identifier(column)
     ordinary = f"{cell} >= '+' AND contains('0123456789', substr({cell}, -1))"
-    if data_type in INTEGER_TYPES:
+    if data_type in _INTEGER_DIGITS:
         careful = _whole_number("n", data_type)
     elif data_type == "double":
         ordinary += f" AND NOT contains({cell}, 'x') AND NOT contains({cell}, 'X')"
@@ -63,6 +65,17 @@ def _whole_number(number: str, data_type: str) -> str:
     return f"if({unchanged}, try_cast({rounded} AS {data_type}), NULL)"
 
 
+def plain_number_pattern(data_type: str) -> str:
+    """A regular expression for the everyday spellings that are certain to fit a numeric type."""
+    if data_type in _INTEGER_DIGITS:
+        return f"-?[0-9]{{1,{_INTEGER_DIGITS[data_type]}}}+"
+    precision, scale = map(int, re.findall("[0-9]+", data_type) or (38, 0))
+    # One digit is held back for rounding up.
+    digits = precision - scale - 1
+    whole = f"[0-9]{{1,{digits}}}+" if digits > 0 else "(?!)"
+    return rf"-?{whole}(?:\.[0-9]++)?+"
+
+
 def leading_number(text: Column | str, data_type: str = "decimal(10,2)") -> Column:
     """The number that starts the trimmed text: ``41.20 USD`` is 41.20 and ``1,240`` is 1.
 

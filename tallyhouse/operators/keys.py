@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import identifier
 from tallyhouse.operators.joins import join_groups, join_summary
 from tallyhouse.operators.ranking import with_rank
+from tallyhouse.sources.scratch import materialize
 
 
 class KeyViolation(ValueError):
@@ -68,6 +69,13 @@ def key_faults(rows: DataFrame, key: str) -> DataFrame:
     return counts.where("row_count > 1 OR key_value IS NULL")
 
 
+def rows_with_doubtful_key(rows: DataFrame, key: Column) -> DataFrame:
+    """The rows whose ``key`` is null or shared, found by a first pass over the key alone."""
+    counts = rows.groupBy(key.alias("_key")).count()
+    doubtful = materialize(counts.where("count > 1 OR _key IS NULL").select("_key"))
+    return join_groups(rows.withColumn("_key", key), doubtful, ["_key"]).drop("_key")
+
+
 def conflicting_keys(rows: DataFrame, key: str) -> DataFrame:
     """The :func:`key_faults` whose rows disagree, as opposed to being mere copies."""
     return key_faults(rows, key).where("version_count > 1").withColumnRenamed("key_value", key)

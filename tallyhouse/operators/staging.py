@@ -1,12 +1,15 @@
 """Strict typing: a row is accepted only if every cell fits its declared column."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import number_sql
-from tallyhouse.operators.cleaning import Rule, computed_once
+from tallyhouse.functions.numbers import number_sql, plain_number_pattern
+from tallyhouse.functions.text import literal
+from tallyhouse.operators.cleaning import Rule
 from tallyhouse.operators.profiling import per_column
 from tallyhouse.sources.csv_files import MALFORMED_LINE
 
@@ -15,7 +18,7 @@ REFUSAL_COLUMNS = ("reason", "raw_row")
 
 @dataclass(frozen=True)
 class Field:
-    """A column: numeric, or text of at most ``max_length`` characters."""
+    """A plainly named column: numeric, or text of at most ``max_length`` characters."""
 
     name: str
     data_type: str = "string"
@@ -23,27 +26,30 @@ class Field:
 
     @property
     def is_text(self) -> bool:
+        """Whether the cells are kept as text."""
         return self.data_type == "string"
 
 
+def fitting_rows(raw: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """The rows whose text cells all fit ``fields``, typed, with empty cells read as null."""
+    fitting = raw.where(f"array_min({_misfit_positions(fields)}) IS NULL")
+    return fitting.selectExpr(*[f"{_value(field)} AS {field.name}" for field in fields])
+
+
 def judge_rows(raw: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Type text cells as ``fields`` declare, reading empty cells as null.
+    """Like :func:`fitting_rows`, but keeping the other rows too, for a quarantine.
 
     Two columns are added, both null for a sound row: ``reason`` names the first fault, and
     ``raw_row`` keeps what was delivered so that it can be repaired.
     """
-    faults = [f"WHEN {_misfit(field)} THEN '{_complaint(field)}'" for field in fields]
+    complaints = ", ".join(literal(_complaint(field)) for field in fields)
+    reason = f"get(array({complaints}), array_min({_misfit_positions(fields)}))"
     delivered = f"to_json(struct({', '.join(field.name for field in fields)}))"
     if MALFORMED_LINE in raw.columns:
-        faults.insert(0, f"WHEN {MALFORMED_LINE} IS NOT NULL THEN 'wrong number of fields'")
+        reason = f"if({MALFORMED_LINE} IS NULL, {reason}, 'wrong number of fields')"
         delivered = f"coalesce({MALFORMED_LINE}, {delivered})"
-    typed = raw.selectExpr(
-        "*",
-        *[f"{_value(field)} AS _{field.name}" for field in fields],
-        f"CASE {' '.join(faults)} END AS reason",
-    )
-    return typed.selectExpr(
-        *[f"_{field.name} AS {field.name}" for field in fields],
+    return raw.selectExpr("*", f"{reason} AS reason").selectExpr(
+        *[f"{_value(field)} AS {field.name}" for field in fields],
         "reason",
         f"if(reason IS NULL, NULL, {delivered}) AS raw_row",
     )
@@ -51,7 +57,7 @@ def judge_rows(raw: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 def accepted_rows(judged: DataFrame) -> DataFrame:
     """The typed rows of :func:`judge_rows` that have no fault."""
-    return computed_once(judged, ["reason"]).where("reason IS NULL").drop(*REFUSAL_COLUMNS)
+    return judged.where("reason IS NULL").drop(*REFUSAL_COLUMNS)
 
 
 def refused_rows(judged: DataFrame) -> DataFrame:
@@ -67,10 +73,11 @@ def type_faults(
     A text column in ``readers`` is also at fault where its reader gives null.
     """
     readers = readers or {}
-    bad = {field.name: _misfit(field) for field in fields}
+    bad = {field.name: f"array_contains(_misfits, {at})" for at, field in enumerate(fields)}
     for name in readers:
         bad[name] += f" OR ({name} != '' AND _{name} IS NULL)"
-    cells = raw.withColumns({f"_{name}": read(name) for name, read in readers.items()})
+    cells = raw.withColumn("_misfits", F.expr(_misfit_positions(fields)))
+    cells = cells.withColumns({f"_{name}": read(name) for name, read in readers.items()})
     return per_column(
         cells,
         {
@@ -89,11 +96,35 @@ def _value(field: Field) -> str:
     return number_sql(field.name, field.data_type)
 
 
+def _misfit_positions(fields: Sequence[Field]) -> str:
+    """SQL for an array that holds the positions of a row's misfits; it may be null if none is.
+
+    Nearly every row is plain, which one pattern over all its numbers shows. Only the others are
+    examined cell by cell.
+    """
+    alike = defaultdict(dict)
+    for position, field in enumerate(fields):
+        alike[replace(field, name="cell")][field.name] = str(position)
+    examined = [
+        f"zip_with(array({', '.join(positions)}), array({', '.join(positions.values())}),"
+        f" (cell, position) -> if({_misfit(kind)}, position, NULL))"
+        for kind, positions in alike.items()
+    ]
+    return f"if({_is_plain(fields)}, NULL, concat({', '.join(examined)}))"
+
+
+def _is_plain(fields: Sequence[Field]) -> str:
+    numeric = [field for field in fields if not field.is_text]
+    line = "".join(f", coalesce({field.name}, '')" for field in numeric)
+    pattern = ";".join(f"(?:{plain_number_pattern(field.data_type)})?+" for field in numeric)
+    short = [f"coalesce(octet_length({f.name}), 0) <= {f.max_length}" for f in fields if f.is_text]
+    return " AND ".join([rf"concat_ws(';'{line}) RLIKE r'^{pattern}\z'", *short])
+
+
 def _misfit(field: Field) -> str:
-    name, limit = field.name, field.max_length
     if field.is_text:
-        return f"octet_length({name}) > {limit} AND length({name}) > {limit}"
-    return f"{_value(field)} IS NULL AND {name} != ''"
+        return f"length({field.name}) > {field.max_length}"
+    return f"{field.name} != '' AND {_value(field)} IS NULL"
 
 
 def _complaint(field: Field) -> str:

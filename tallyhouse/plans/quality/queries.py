@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.keys import key_faults, orphan_rows
+from tallyhouse.functions.numbers import to_number
+from tallyhouse.operators.keys import key_faults, orphan_rows, rows_with_doubtful_key
 from tallyhouse.operators.profiling import duplicate_counts, labelled_union, text_profile
 from tallyhouse.operators.spelling import spelling_counts, spelling_fixes
 from tallyhouse.operators.staging import type_faults
@@ -11,7 +12,7 @@ from tallyhouse.plans.charts.entries import CHART_ENTRIES
 from tallyhouse.plans.logistics.network import DRIVERS, ROUTES, SHIPMENTS, VEHICLES, WAREHOUSES
 from tallyhouse.plans.orders.cleaning import MESSY_ORDERS
 from tallyhouse.plans.sales.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
-from tallyhouse.plans.supply.extract import DATE_COLUMNS, EXTRACT, FIELDS, export_time, read_staged
+from tallyhouse.plans.supply.extract import DATE_COLUMNS, EXTRACT, FIELDS, export_time, stage
 from tallyhouse.sources.outputs import publishing
 from tallyhouse.sources.scratch import materialize
 
@@ -58,7 +59,10 @@ def primary_key_faults(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{table.name}.{column}": key_faults(table.read(spark, data_dir), column)
         for table, column in UNIQUE_COLUMNS
     }
-    faults["staging.order_item_id"] = key_faults(read_staged(spark, data_dir), "order_item_id")
+    # Staging is costly and can only remove lines, so lines with an id of their own skip it.
+    line_id = to_number("order_item_id", "bigint")
+    doubtful = stage(rows_with_doubtful_key(EXTRACT.read(spark, data_dir), line_id))
+    faults["staging.order_item_id"] = key_faults(doubtful, "order_item_id")
     return labelled_union("key_name", faults)
 
 

@@ -63,12 +63,14 @@ def best_seller_offers(history: DataFrame, k: int = OFFERS) -> DataFrame:
         "customer_id",
         f"explode(sequence(start, least(depth, start + {_RANKS_PER_ROW - 1}))) AS seller_rank",
     )
-    unowned = wanted.join(ranked, "seller_rank").join(history, _PAIR, "left_anti")
+    # Spark sizes the wanted ranks before their explosion, so it must not choose to broadcast them.
+    listed = wanted.join(ranked.hint("merge"), "seller_rank")
+    unowned = listed.join(history, _PAIR, "left_anti")
     return top_per_group(unowned, ["customer_id"], ["seller_rank"], k)
 
 
 def related_products(history: DataFrame) -> DataFrame:
-    """For each product, the share of its links that lead to each ``related`` product."""
+    """From :func:`sharded` purchases, the share of a product's links to each ``related`` one."""
     in_sequence = Window.partitionBy("customer_id", "shard").orderBy("day", F.xxhash64(*_PAIR))
     following = F.array(*[F.lead("product_id", n + 1).over(in_sequence) for n in range(CONTEXT)])
     steps = history.withColumn("following", following).select(

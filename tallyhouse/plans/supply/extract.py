@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import MONTH_FIRST_WITH_TIME, to_timestamp
-from tallyhouse.operators.staging import REFUSAL_COLUMNS, Field, accepted_rows, judge_rows
-from tallyhouse.sources.csv_files import LATIN_1, read_csv_by_position
+from tallyhouse.operators.staging import REFUSAL_COLUMNS, Field, fitting_rows, judge_rows
+from tallyhouse.sources.csv_files import LATIN_1, by_position
 from tallyhouse.sources.outputs import Run
 from tallyhouse.sources.tables import Table, write_table
 
@@ -94,7 +94,7 @@ def export_time(text: Column | str) -> Column:
 
 def stage(cells: DataFrame) -> DataFrame:
     """The typed rows of an export that is already a table of text cells."""
-    return accepted_rows(judge_rows(cells, FIELDS))
+    return fitting_rows(cells, FIELDS)
 
 
 def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_csv(run: Run, csv_path: str) -> Load:
     """Load Latin-1 CSV by position into the run's staging table and quarantine, in one pass."""
-    cells = read_csv_by_position(run.spark, csv_path, list(EXTRACT.columns), LATIN_1)
+    cells = by_position(run.spark.read, EXTRACT.columns, LATIN_1).csv(csv_path)
     outcome = F.expr("if(reason IS NULL, 'staged', 'refused')")
     judged = judge_rows(cells, FIELDS).withColumn("outcome", outcome)
     stored = write_table(judged, run.path("load"), partition_by="outcome")

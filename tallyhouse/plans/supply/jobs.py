@@ -21,8 +21,8 @@ def run_warehouse_load(
 ) -> DataFrame:
     """Rebuild the database from the export and return its counts and KPIs, one row per metric.
 
-    All tables become visible together after their primary keys have been checked, so a reader
-    never meets a line before its order. Rows whose reference has no parent are kept and listed.
+    Nothing is published until all tables are written and their primary keys checked. The database
+    is then switched over, parents first. Rows whose reference has no parent are kept and listed.
     Passwords go no further than staging and its quarantine.
     """
     with publishing(spark, output) as run:

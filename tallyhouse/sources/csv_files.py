@@ -4,11 +4,15 @@ A file with quoted line breaks cannot be split, so reading runs one task per fil
 export as many files, or pass ``multiline=False`` if no cell holds a line break.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
+from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
+Reader = TypeVar("Reader", DataFrameReader, DataStreamReader)
+
 UTF_8 = "UTF-8"
 LATIN_1 = "ISO-8859-1"
 MALFORMED_LINE = "malformed_line"
@@ -51,20 +55,15 @@ def read_csv(
     return reader.csv(path, header=True, enforceSchema=False)
 
 
-def read_csv_by_position(
-    spark: SparkSession,
-    path: str,
-    columns: Sequence[str],
-    encoding: str = UTF_8,
-    multiline: bool = True,
-) -> DataFrame:
-    """Read cells as text into ``columns``, skipping each file's first line whatever it says.
+def by_position(
+    reader: Reader, columns: Iterable[str], encoding: str = UTF_8, multiline: bool = True
+) -> Reader:
+    """Set a batch or stream reader to take cells as text by position, skipping each first line.
 
     A line with too few or too many fields is also kept whole in the column ``malformed_line``.
     """
-    reader = spark.read.options(**_DIALECT).schema(_text_schema([*columns, MALFORMED_LINE]))
-    return reader.csv(
-        path,
+    return reader.schema(_text_schema([*columns, MALFORMED_LINE])).options(
+        **_DIALECT,
         header=True,
         encoding=encoding,
         multiLine=multiline,
@@ -81,5 +80,5 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType | str) ->
     return reader.csv(path, header=True, multiLine=True, mode="FAILFAST", nullValue=_NEVER_WRITTEN)
 
 
-def _text_schema(columns: Sequence[str]) -> StructType:
+def _text_schema(columns: Iterable[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in columns])

@@ -1,7 +1,7 @@
 """Tables that stay current while files keep arriving.
 
 None of these jobs may discard a row for being late, so no watermark could ever shrink their
-state. Where state would grow with the data, it is kept in the stored tables, of which a batch
-reads only the buckets that it touches. Each table records the batch in the same commit as its
-rows, so a batch that is replayed after a stop is applied exactly once.
+state. It is therefore kept in the stored tables rather than on the executors, and a batch reads
+only the buckets that it touches. Each table records the batch in the same commit as its rows, so
+a batch that is replayed after a stop is applied exactly once.
 """

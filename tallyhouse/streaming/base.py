@@ -1,7 +1,7 @@
 """What all the streaming jobs share."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.sources.bucketed import Batch, BucketedTable
+from tallyhouse.sources.csv_files import by_position
 from tallyhouse.sources.tables import Table
 
 FILES_PER_BATCH = 1000
@@ -17,11 +18,25 @@ QUARANTINE = Table("quarantine", {"batch": "bigint", "reason": "string", "raw_ro
 
 
 def read_arrivals(
-    spark: SparkSession, table: Table, folder: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    table: Table,
+    folder: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    csv_encoding: str | None = None,
 ) -> DataFrame:
-    """The Parquet files that arrive in ``folder``, as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("recursiveFileLookup", True).parquet(folder)
+    """The files that arrive in ``folder``, as a stream with the table's declared schema.
+
+    They are Parquet, unless ``csv_encoding`` is given for a table of text cells.
+    """
+    # By default Spark would skip a file whose timestamp is a week behind the newest.
+    reader = spark.readStream.options(
+        maxFilesPerTrigger=files_per_batch, maxFileAge="36500d", recursiveFileLookup=True
+    )
+    if csv_encoding is None:
+        return reader.schema(table.schema).parquet(folder)
+    if set(table.columns.values()) != {"string"}:
+        raise ValueError(f"{table.name} has typed columns and must arrive as Parquet")
+    return by_position(reader, table.columns, csv_encoding).csv(folder)
 
 
 @contextmanager
@@ -34,6 +49,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def add_to_totals(
+    totals: BucketedTable, batch: Batch, rows: DataFrame, keys: Sequence[str]
+) -> list[int]:
+    """Add a batch to stored sums of all columns but ``keys``, and return the buckets it touched."""
+    sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
+    with cached(rows):
+        touched = totals.buckets_of(rows)
+        merged = rows.unionByName(totals.read(touched)).groupBy(*keys).agg(*sums)
+        totals.replace(batch, touched, merged)
+    return touched
+
+
 class StreamingJob(ABC):
     """Tables in ``folder`` that a stream keeps current. The stream's progress lies beside them."""
 
@@ -49,15 +76,15 @@ class StreamingJob(ABC):
     def read(self) -> DataFrame:
         """The result as it stands."""
 
-    def prepare(self, *arrivals: DataFrame) -> DataFrame:
-        """Turn the input streams into the one stream whose batches :meth:`apply` takes."""
-        (only,) = arrivals
-        return only
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        """Turn the streams given to :meth:`start` into the one whose batches are applied."""
+        return arrivals
 
     def start(self, *arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the last batch; run ``every`` interval, or until what has arrived is done."""
-        writer = self.prepare(*arrivals).writeStream.outputMode("update")
-        writer = writer.foreachBatch(lambda rows, number: self.apply(Batch("stream", number), rows))
+        writer = self.prepare(*arrivals).writeStream.foreachBatch(
+            lambda rows, number: self.apply(Batch("stream", number), rows)
+        )
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return writer.trigger(**trigger).start(checkpointLocation=f"{self._folder}/_progress")
 

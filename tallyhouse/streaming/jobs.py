@@ -1,4 +1,4 @@
-"""Running a streaming job by name on folders that keep receiving Parquet files."""
+"""Running a streaming job by name on folders that keep receiving files."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,15 +32,20 @@ def run_stream(
     output: str,
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    csv_encoding: str | None = None,
 ) -> DataFrame:
     """Bring a streamed table up to date with the files that have arrived since its last run.
 
-    Files arrive in the folders ``<data_dir>/<table>.parquet``. Given an interval ``every``, the
-    job keeps running until it is stopped.
+    Files arrive in the folders ``<data_dir>/<table>.parquet`` or, given a ``csv_encoding``, in
+    ``<data_dir>/<table>.csv``. Given an interval ``every``, the job runs until it is stopped.
     """
     kind, tables = STREAMS[name]
     static = [Shop.read(spark, data_dir)] if kind is HighValueOrders else []
     job = kind(spark, output, *static)
-    arrivals = [read_arrivals(spark, t, t.path(data_dir), files_per_batch) for t in tables]
+    suffix = "csv" if csv_encoding else "parquet"
+    arrivals = [
+        read_arrivals(spark, t, f"{data_dir}/{t.name}.{suffix}", files_per_batch, csv_encoding)
+        for t in tables
+    ]
     job.start(*arrivals, every=every).awaitTermination()
     return job.read()

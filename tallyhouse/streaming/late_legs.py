@@ -36,8 +36,7 @@ class LateLegAlerts(StreamingJob):
         self._alerts = self._table(ALERTS, by_id_range("shipment_id"))
         self._halves = self._table(HALVES, by_id_range("shipment_id"))
 
-    def prepare(self, *arrivals: DataFrame) -> DataFrame:
-        shipments, routes = arrivals
+    def prepare(self, shipments: DataFrame, routes: DataFrame) -> DataFrame:
         delivered = typed_shipments(shipments).where(F.col("status") == DELIVERED)
         hours_late = F.col("actual_duration").cast("bigint") - F.col("expected_duration")
         late = clean_routes(routes).where(is_late()).withColumn("hours_late", hours_late)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.plans.sales.shop import HIGH_VALUE, Shop
 from tallyhouse.sources.bucketed import Batch, by_id_range
 from tallyhouse.sources.tables import Table
-from tallyhouse.streaming.base import StreamingJob, cached
+from tallyhouse.streaming.base import StreamingJob, add_to_totals
 
 _ORDER = {"order_id": "bigint", "customer_id": "bigint"}
 
@@ -39,11 +39,8 @@ class HighValueOrders(StreamingJob):
         lowest, highest = rows.agg(F.min("order_id"), F.max("order_id")).first()
         in_range = F.col("order_id").between(lowest, highest)
         shop = replace(self._shop, order_items=rows).with_orders(in_range)
-        with cached(TOTALS.conform(shop.order_revenue())) as added:
-            touched = self._totals.buckets_of(added)
-            orders = added.union(self._totals.read(touched)).groupBy(*_ORDER)
-            sums = [F.sum(name).alias(name) for name in ("line_count", "revenue")]
-            self._totals.replace(batch, touched, orders.agg(*sums))
+        added = TOTALS.conform(shop.order_revenue())
+        touched = add_to_totals(self._totals, batch, added, list(_ORDER))
         high = self._totals.read(touched).where(F.col("revenue") > self._threshold)
         self._listed.replace(batch, touched, high.withColumnRenamed("revenue", "order_total"))
 

@@ -17,8 +17,8 @@ class CurrentProducts(StreamingJob):
         super().__init__(spark, folder)
         self._products = StoredEntity(spark, folder, PRODUCTS)
 
-    def prepare(self, *arrivals: DataFrame) -> DataFrame:
-        judged = judge_rows(arrivals[0], FIELDS)
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        judged = judge_rows(arrivals, FIELDS)
         return judged.select(*sorted(PRODUCTS.staged_columns), *REFUSAL_COLUMNS)
 
     def apply(self, batch: Batch, rows: DataFrame) -> None:

@@ -9,7 +9,7 @@ from tallyhouse.plans.charts.leaderboards import POPULARITY, best_first
 from tallyhouse.plans.charts.trends import dated_entries
 from tallyhouse.sources.bucketed import Batch
 from tallyhouse.sources.tables import Table
-from tallyhouse.streaming.base import StreamingJob, cached
+from tallyhouse.streaming.base import StreamingJob, add_to_totals
 
 _BOARD = {"country": "string", "week_start": "date"}
 _SUMS = ("points", "rated", "entries")
@@ -34,8 +34,8 @@ class WeeklyLeaderboards(StreamingJob):
         self._totals = self._table(TOTALS, four_weeks)
         self._boards = self._table(BOARDS, four_weeks)
 
-    def prepare(self, *arrivals: DataFrame) -> DataFrame:
-        return dated_entries(clean(arrivals[0])).selectExpr(
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        return dated_entries(clean(arrivals)).selectExpr(
             "country",
             "trunc(day, 'week') AS week_start",
             "song_name",
@@ -45,10 +45,7 @@ class WeeklyLeaderboards(StreamingJob):
         )
 
     def apply(self, batch: Batch, rows: DataFrame) -> None:
-        with cached(rows):
-            touched = self._totals.buckets_of(rows)
-            songs = rows.unionByName(self._totals.read(touched)).groupBy(*_BOARD, "song_name")
-            self._totals.replace(batch, touched, songs.agg(*[F.sum(s).alias(s) for s in _SUMS]))
+        touched = add_to_totals(self._totals, batch, rows, [*_BOARD, "song_name"])
         means = self._totals.read(touched).withColumn(POPULARITY, F.try_divide("points", "rated"))
         boards = top_per_group(means, list(_BOARD), best_first("song_name"), self._k)
         self._boards.replace(batch, touched, boards)

@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import dates, numbers, text
-from tests.support import settings
+from tallyhouse.operators.staging import Field, judge_rows, refused_rows
+from tests.support import assert_same_rows, settings
 
 NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
@@ -72,6 +73,15 @@ def test_a_cell_is_a_number_only_as_a_whole(spark, data_type, convert):
         assert value == (convert(number) if re.fullmatch(NUMBER, number) else None), cell
 
 
+@pytest.mark.parametrize("data_type", ["int", "bigint", "decimal(10,2)", "decimal(2,2)", "double"])
+def test_staging_refuses_exactly_the_unreadable_numbers(spark, data_type):
+    cells = spark.createDataFrame(zip([*NUMBER_CELLS, "1;2", "0.999"]), "cell string")
+    judged = judge_rows(cells, [Field("cell", data_type)])
+    unreadable = cells.where((cells.cell != "") & numbers.to_number("cell", data_type).isNull())
+    refused = refused_rows(judged).select(F.get_json_object("raw_row", "$.cell"))
+    assert_same_rows(refused, unreadable)
+
+
 def test_leading_number_ignores_what_follows(spark):
     cells = [*NUMBER_CELLS, "41.20 USD", "12 miles\nmore", "approx 9"]
     for cell, value in evaluate(spark, cells, numbers.leading_number("cell")).items():

@@ -1,5 +1,6 @@
 """Streams give the batch result, however rows arrive and wherever a run is stopped."""
 
+import os
 import random
 from pathlib import Path
 
@@ -7,8 +8,9 @@ import pytest
 
 from tallyhouse.definitions import completed, definition
 from tallyhouse.streaming.jobs import STREAMS, run_stream
+from tallyhouse.streaming.products import CurrentProducts
 from tests import made_up
-from tests.support import assert_matches_sql, sql_rows, stop_before_commit
+from tests.support import assert_matches_sql, assert_same_rows, sql_rows, stop_before_commit
 
 REFUSED_COUNTS = {
     "distinct-orders": """
@@ -59,3 +61,19 @@ def test_a_stream_resumes_in_the_middle_of_a_batch(
     if name in REFUSED_COUNTS:
         [(refused,)] = sql_rows(awkward_data, completed(REFUSED_COUNTS[name]))
         assert kind(spark, output).quarantined().na.drop().count() == refused > 0
+
+
+def test_csv_files_are_taken_however_old_their_timestamp(spark, tmp_path):
+    def deliver(name, line, product, age_in_days):
+        cells = made_up.export_line(product_card_id=1, order_item_id=line, product_name=product)
+        file = tmp_path / "supply_extract.csv" / name
+        made_up.write_csv_file(file, ["header"], [cells, cells[:9]], "latin-1")
+        os.utime(file, (0, file.stat().st_mtime - age_in_days * 86_400))
+        products = run_stream(spark, "products", str(tmp_path), output, csv_encoding="ISO-8859-1")
+        return products.select("product_name")
+
+    output = str(tmp_path / "out")
+    assert_same_rows(deliver("a.csv", 1, "Kettle", 0), [("Kettle",)])
+    assert_same_rows(deliver("b.csv", 2, "Théière,\nlarge", 30), [("Théière,\nlarge",)])
+    reasons = CurrentProducts(spark, output).quarantined().select("reason")
+    assert_same_rows(reasons, [("wrong number of fields",)] * 2)
