@@ -1,4 +1,4 @@
-"""Connected components and PageRank as iterated joins."""
+"""Connected components as iterated joins."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,9 +6,6 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import join_groups, with_group_totals
 from tallyhouse.sources.scratch import materialize
 
-LINKS_PER_TASK = 1_000_000
-_STEPS_BETWEEN_CUTS = 10
-
 
 def connected_components(nodes: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:
     """Add to ``nodes`` the smallest node that each one reaches over ``links`` (columns a, b).
@@ -43,43 +40,3 @@ def _only_stars(edges: DataFrame) -> bool:
     ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
     unsettled = F.bool_or("is_high") & (F.count("*") > 1)
     return ends.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
-
-
-def page_rank(
-    nodes: DataFrame, node: str, links: DataFrame, name: str, steps: int, damping: float = 0.85
-) -> DataFrame:
-    """Add to ``nodes`` their weighted PageRank after ``steps`` steps from equal scores.
-
-    ``links`` (columns a, b, weight) holds each pair once and runs both ways. A node without links
-    spreads its score over all nodes. All such nodes have the same score, so their contribution is
-    a number known in advance and needs no pass over the data.
-    """
-    edges = materialize(links.selectExpr("stack(2, a, b, b, a) AS (source, target)", "weight"))
-    outgoing = materialize(
-        edges.groupBy("source").agg(F.sum("weight").alias("total"), F.count("*").alias("degree"))
-    )
-    shares = materialize(
-        join_groups(edges, outgoing, ["source"]).selectExpr(
-            "source", "target", "weight / total AS share"
-        )
-    )
-    count = max(nodes.count(), 1)
-    linked, top_degree = outgoing.agg(F.count("*"), F.max("degree")).first()
-    has_hub = linked > 0 and top_degree > LINKS_PER_TASK
-
-    base = 1 / count
-    scores = outgoing.select("source", F.lit(base).alias("score"))
-    for step in range(1, steps + 1):
-        base = (1 - damping + damping * (count - linked) * base) / count
-        # Without a hub to split, the scores are already partitioned as the join needs them.
-        offers = (
-            join_groups(shares, scores, ["source"])
-            if has_hub
-            else shares.join(scores.hint("merge"), "source")
-        )
-        received = F.sum(F.col("score") * F.col("share"))
-        scores = offers.groupBy("target").agg(received * damping + base).toDF("source", "score")
-        if step % _STEPS_BETWEEN_CUTS == 0:
-            scores = materialize(scores)
-    scored = nodes.join(scores.toDF(node, name), node, "left")
-    return scored.withColumn(name, F.coalesce(name, F.lit(base)))

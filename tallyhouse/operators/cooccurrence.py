@@ -20,12 +20,12 @@ def item_pairs(sets: DataFrame, items: str, block_size: int = BLOCK_SIZE) -> Dat
     long = sets.where(F.size(items) > block_size).withColumn("_start", starts)
     tail = F.slice(items, "_start", F.size(items))
     tails = spread(long, F.hash(items), "_start").withColumn(items, tail)
-    return _leading_pairs(short.union(tails.drop("_start")), items, block_size)
+    return block_pairs(short.union(tails.drop("_start")), items, block_size)
 
 
-def _leading_pairs(sets: DataFrame, items: str, leaders: int) -> DataFrame:
-    """Pair each of the first ``leaders`` items of an array with those after it."""
-    firsts = sets.select("*", F.posexplode(F.slice(items, 1, leaders)).alias("_at", "a"))
+def block_pairs(sets: DataFrame, items: str, block_size: int) -> DataFrame:
+    """Pair each of the first ``block_size`` items of an array with those after it."""
+    firsts = sets.select("*", F.posexplode(F.slice(items, 1, block_size)).alias("_at", "a"))
     partners = F.slice(items, F.col("_at") + 2, F.size(items))
     return firsts.withColumn("b", F.explode(partners)).drop(items, "_at")
 
@@ -49,7 +49,7 @@ def frequent_pairs(members: DataFrame, min_groups: int, block_size: int = BLOCK_
 
     small = common.join(large_groups, "group", "left_anti")
     item_sets = small.groupBy("group").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    meetings = _leading_pairs(item_sets.select("items"), "items", block_size)
+    meetings = block_pairs(item_sets.select("items"), "items", block_size)
     if large_groups.isEmpty():
         counts = meetings.groupBy("a", "b").count()
     else:

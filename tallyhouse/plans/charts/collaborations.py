@@ -4,32 +4,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import split_list, strip
-from tallyhouse.operators.cooccurrence import item_pairs
-from tallyhouse.operators.graph import connected_components, page_rank
+from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import with_group_totals
+from tallyhouse.operators.teams import TeamNetwork
 from tallyhouse.sources.scratch import materialize
 
 INFLUENCE_STEPS = 20
 
 
-def song_teams(entries: DataFrame) -> DataFrame:
-    """Each distinct song and credit text, with its sorted, distinct artists as ``team``.
+def credited_teams(entries: DataFrame, *scope: str) -> DataFrame:
+    """The sorted, distinct artists of each distinct credit text, as ``team``, per ``scope``.
 
     A song recurs on every day and in every country, so this is far smaller than the charts.
     """
-    names = F.transform(split_list("artists"), lambda piece: strip(piece))
+    names = F.transform(split_list("artists"), strip)
     team = F.sort_array(F.array_remove(F.array_distinct(names), ""))
-    return entries.select("song_name", "artists").distinct().select("song_name", team.alias("team"))
+    return entries.select(*scope, "artists").distinct().select(*scope, team.alias("team"))
 
 
 def artist_circles(entries: DataFrame) -> DataFrame:
     """Every artist with their circle, its size, and their number of direct collaborators."""
-    teams = materialize(song_teams(entries).select("team").distinct())
-    ends = item_pairs(teams, "team").distinct().selectExpr("explode(array(a, b))", "1")
-    everyone = teams.selectExpr("explode(team) AS artist", "0 AS links")
-    artists = everyone.union(ends).groupBy("artist").agg(F.sum("links").alias("collaborators"))
+    teams = materialize(credited_teams(entries))
+    partners = TeamNetwork(teams).strengths().toDF("artist", "collaborators")
+    artists = _members(teams, "artist").join(partners, "artist", "left").fillna(0)
     # Tying everyone to the first of their team connects the same circles as all pairs would.
-    spokes = teams.selectExpr("get(team, 0) AS a", "explode(team) AS b")
+    spokes = teams.withColumn("a", F.get("team", 0)).select("a", F.explode("team").alias("b"))
     placed = materialize(connected_components(artists, "artist", spokes, "circle"))
     sized = with_group_totals(placed, ["circle"], {"circle_size": F.count("*")})
     return sized.select("artist", "circle", "circle_size", "collaborators")
@@ -37,8 +36,10 @@ def artist_circles(entries: DataFrame) -> DataFrame:
 
 def artist_influence(entries: DataFrame, steps: int = INFLUENCE_STEPS) -> DataFrame:
     """Every artist's PageRank, with links weighted by the number of song titles shared."""
-    teams = materialize(song_teams(entries))
-    artists = materialize(teams.select(F.explode("team").alias("artist")).distinct())
-    links = item_pairs(teams, "team").groupBy("a", "b")
-    links = links.agg(F.count_distinct("song_name").alias("weight"))
-    return page_rank(artists, "artist", links, "influence", steps)
+    teams = materialize(credited_teams(entries, "song_name"))
+    scores = TeamNetwork(teams, ["song_name"]).page_rank(_members(teams, "node"), steps)
+    return scores.toDF("artist", "influence")
+
+
+def _members(teams: DataFrame, name: str) -> DataFrame:
+    return teams.select(F.explode("team").alias(name)).distinct()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_number, month_number_label
 from tallyhouse.functions.numbers import percent
 from tallyhouse.functions.text import strip
-from tallyhouse.operators.graph import connected_components
+from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import join_groups, with_group_totals
 from tallyhouse.operators.ranking import with_rank
 from tallyhouse.plans.sales.shop import COMPLETED, Shop

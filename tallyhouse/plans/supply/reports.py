@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_label
 from tallyhouse.functions.numbers import percent, rounded_ratio
 from tallyhouse.functions.text import ignoring_case_and_accents
+from tallyhouse.operators.joins import join_groups
 from tallyhouse.operators.keys import winning_rows
+from tallyhouse.operators.ranking import with_rank
 from tallyhouse.operators.timeline import value_periods
 from tallyhouse.plans.supply.extract import export_time
 from tallyhouse.plans.supply.warehouse import Warehouse
+from tallyhouse.sources.scratch import materialize
 
 
 def days_to_ship() -> Column:
@@ -110,15 +113,11 @@ def segment_category_revenue(warehouse: Warehouse) -> DataFrame:
         F.count("*").alias("customers"),
         F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue"),
     )
-    # The window sees one row per category.
-    segment = Window.partitionBy("segment")
-    compared = cells.withColumns(
-        {
-            "segment_share": F.sum("revenue").over(segment),
-            "category_rank": F.rank().over(segment.orderBy(F.desc("revenue"))).cast("bigint"),
-        }
-    )
-    return compared.withColumn("segment_share", percent(F.col("revenue"), F.col("segment_share")))
+    cells = materialize(cells)
+    segments = cells.groupBy("segment").agg(F.sum("revenue").alias("total"))
+    ranked = with_rank(cells, ["segment"], "revenue", "category_rank")
+    share = percent(F.col("revenue"), F.col("total")).alias("segment_share")
+    return join_groups(ranked, segments, ["segment"]).select(*cells.columns, share, "category_rank")
 
 
 def discount_margins(items: DataFrame, products: DataFrame, band_width: int = 5) -> DataFrame:

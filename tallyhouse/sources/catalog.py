@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.text import identifier, literal
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.tables import Table
 
 
@@ -16,9 +17,9 @@ class Database:
     name: str
 
     @classmethod
-    def create(cls, spark: SparkSession, name: str, location: str) -> "Database":
+    def create(cls, spark: SparkSession, name: str, path: str) -> "Database":
         """Create the database unless it exists."""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(name)} LOCATION {literal(location)}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(name)} {_location(spark, path)}")
         return cls(spark, name)
 
     def recreate_table(self, table: Table, path: str) -> None:
@@ -30,7 +31,7 @@ class Database:
                 raise ValueError(f"{name} is not an external table; dropping it would lose data")
             self.spark.sql(f"DROP TABLE {name}")
         self.spark.sql(
-            f"CREATE TABLE {name} ({table.schema}) USING parquet LOCATION {literal(path)}"
+            f"CREATE TABLE {name} ({table.schema}) USING parquet {_location(self.spark, path)}"
         )
 
     def insert(self, table: Table, rows: DataFrame) -> None:
@@ -43,3 +44,8 @@ class Database:
 
     def _qualified(self, table: str) -> str:
         return f"{identifier(self.name)}.{identifier(table)}"
+
+
+def _location(spark: SparkSession, path: str) -> str:
+    """The catalog, unlike a writer, would look for a relative path inside its warehouse folder."""
+    return f"LOCATION {literal(Folder(spark, path).absolute())}"

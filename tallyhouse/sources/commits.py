@@ -1,8 +1,7 @@
 """Numbered records that say which data folders under a path are current.
 
-Data is always written to a new folder and becomes visible only when a record lists it as
-``live``. A job that stops half-way therefore changes nothing for readers. A path takes one writer
-at a time.
+Data is always written to a new folder and becomes visible only when a record lists it as ``live``.
+A job that stops half-way therefore changes nothing for readers. A path takes one writer at a time.
 """
 
 import json
@@ -11,47 +10,35 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from tallyhouse.sources.files import Folder
+
 _DATA_FOLDER = re.compile(r"v([0-9]{6,})-[0-9a-f]{8}")
 
 
+def new_folder_name(number: int) -> str:
+    """A name for the data of commit ``number`` that an abandoned attempt cannot have used."""
+    return f"v{number:06d}-{uuid.uuid4().hex[:8]}"
+
+
 class CommitLog:
-    """The records of one path, on any file system that Hadoop can reach."""
+    """The records of one path."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self._folder = f"{path}/_commits"
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._hadoop_path(self._folder).getFileSystem(settings)
+        self.folder = Folder(spark, path)
 
     def latest(self) -> tuple[int, dict]:
         """The newest record and its number; ``(0, {})`` before the first commit."""
-        found = self._files.globStatus(self._hadoop_path(f"{self._folder}/*.json"))
-        if not found:
+        name = self.folder.last_match("_commits/*.json")
+        if name is None:
             return 0, {}
-        newest = found[len(found) - 1].getPath()
-        stream = self._files.open(newest)
-        try:
-            return int(newest.getName().removesuffix(".json")), json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
+        record = json.loads(self.folder.read_text(f"_commits/{name}"))
+        return int(name.removesuffix(".json")), record
 
     def commit(self, number: int, record: dict) -> None:
-        """Add a record in one rename, or fail if another writer took its number meanwhile."""
-        draft = self._hadoop_path(f"{self._folder}/{uuid.uuid4().hex}.draft")
-        final = self._hadoop_path(f"{self._folder}/{number:012d}.json")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(json.dumps(record, indent=1).encode())
-        finally:
-            stream.close()
-        if self._files.exists(final) or not self._files.rename(draft, final):
-            raise RuntimeError(f"Another writer made commit {number} in {self._folder}")
-
-    def subfolders(self, name: str = "") -> list[str]:
-        """The names of the folders inside the data folder ``name``, or inside the path itself."""
-        children = self._files.listStatus(self._hadoop_path(f"{self.path}/{name}"))
-        return [child.getPath().getName() for child in children if child.isDirectory()]
+        """Add a record, or fail if another writer took its number meanwhile."""
+        if not self.folder.create_text(f"_commits/{number:012d}.json", json.dumps(record)):
+            raise RuntimeError(f"Another writer made commit {number} in {self.path}")
 
     def obsolete(self) -> list[str]:
         """The superseded and abandoned data folders, which housekeeping may remove.
@@ -59,11 +46,6 @@ class CommitLog:
         A folder that a writer is still filling has a higher number than any record, and is spared.
         """
         number, record = self.latest()
-        attempts = [_DATA_FOLDER.fullmatch(name) for name in self.subfolders()]
+        attempts = [_DATA_FOLDER.fullmatch(name) for name in self.folder.subfolders()]
         finished = {attempt[0] for attempt in attempts if attempt and int(attempt[1]) <= number}
         return [f"{self.path}/{name}" for name in sorted(finished - set(record.get("live", [])))]
-
-
-def new_folder_name(number: int) -> str:
-    """A name for the data of commit ``number`` that an abandoned attempt cannot have used."""
-    return f"v{number:06d}-{uuid.uuid4().hex[:8]}"

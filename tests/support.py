@@ -57,17 +57,18 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def sql_rows(data_dir: str, statement: str) -> list[tuple]:
     """The result of a DuckDB statement over the tables in a folder."""
-    return duckdb_over(data_dir).execute(statement).fetchall()
+    with duckdb_over(data_dir) as connection:
+        return connection.execute(statement).fetchall()
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     """Require the same column names, types and rows as the statement gives."""
-    connection = duckdb_over(data_dir)
-    expected = connection.sql(statement)
-    types = [str(data_type).lower() for data_type in expected.types]
-    types = [_SPARK_TYPE_NAMES.get(data_type, data_type) for data_type in types]
-    assert result.dtypes == list(zip(expected.columns, types)), (result.dtypes, types)
-    assert_same_rows(result, expected.fetchall())
+    with duckdb_over(data_dir) as connection:
+        rows = connection.execute(statement).fetchall()
+        columns = [(name, str(data_type).lower()) for name, data_type, *_ in connection.description]
+    columns = [(name, _SPARK_TYPE_NAMES.get(data_type, data_type)) for name, data_type in columns]
+    assert result.dtypes == columns, (result.dtypes, columns)
+    assert_same_rows(result, rows)
 
 
 def assert_same_rows(result: DataFrame, expected: DataFrame | Iterable[tuple]) -> None:

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import cleaning, cooccurrence, graph, keys, profiling, ranking, timeline
+from tallyhouse.operators import cleaning, cooccurrence, keys, profiling, ranking, teams, timeline
+from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.similarity import close_texts
 from tests import brute_force
 from tests.support import assert_same_rows
@@ -90,22 +91,36 @@ def test_components_follow_long_chains_and_hubs(spark, generator):
     shuffled = generator.sample(range(200, 300), 100)
     links = [*itertools.pairwise(range(150)), *itertools.pairwise(shuffled), (7, 7), (1, 0)]
     links += [(399, spoke) for spoke in range(310, 399)]
-    found = graph.connected_components(
+    found = connected_components(
         spark.range(400), "id", spark.createDataFrame(links, "a long, b long"), "root"
     )
     assert_same_rows(found, brute_force.components(range(400), links).items())
 
 
-@pytest.mark.parametrize("links_per_task", [1000, 2])
-def test_page_rank_equals_the_textbook_iteration(spark, generator, monkeypatch, links_per_task):
-    monkeypatch.setattr(graph, "LINKS_PER_TASK", links_per_task)
-    pairs = generator.sample(list(itertools.combinations(range(20), 2)), 40)
-    links = [(a, b, generator.randint(1, 5)) for a, b in pairs]
-    table = spark.createDataFrame(links, "a long, b long, weight long")
-    scores = graph.page_rank(spark.range(25), "id", table, "score", steps=11)
+@pytest.mark.parametrize("links_per_task, largest_small_team", [(1000, 64), (2, 64), (1000, 3)])
+def test_team_network_equals_one_made_of_all_pairs(
+    spark, generator, monkeypatch, links_per_task, largest_small_team
+):
+    monkeypatch.setattr(teams, "LINKS_PER_TASK", links_per_task)
+    monkeypatch.setattr(teams, "LARGEST_SMALL_TEAM", largest_small_team)
+    sizes = [0, 1, *[2, 3] * 8, 4, 6, 6, 9, 12]
+    rows = [(n % 3, sorted(generator.sample(range(20), size))) for n, size in enumerate(sizes)]
+    rows += [rows[-1], (None, rows[-1][1]), rows[2]]
+    met = {(song, pair) for song, team in rows for pair in itertools.combinations(team, 2)}
+    links = [(*pair, weight) for pair, weight in Counter(pair for _, pair in met).items()]
+
+    network = teams.TeamNetwork(spark.createDataFrame(rows, "song int, team array<long>"), ["song"])
+    assert_same_rows(network.strengths(), Counter(n for _, pair in met for n in pair).items())
+    scores = network.page_rank(spark.range(25).toDF("node"), steps=11)
     assert_same_rows(scores, brute_force.page_rank(range(25), links, steps=11).items())
 
 
+def test_huge_overlapping_teams_are_not_paired(spark):
+    huge = spark.range(2).selectExpr("sequence(id * 20000 + 1, id * 20000 + 50000) AS team")
+    strengths = teams.TeamNetwork(huge).strengths()
+    assert_same_rows(strengths.groupBy("value").count(), [(49_999, 40_000), (69_999, 30_000)])
+
+
 @pytest.mark.parametrize("min_groups, block_size", [(3, 256), (3, 4), (1, 4)])
 def test_frequent_pairs_count_groups_of_every_size(spark, generator, min_groups, block_size):
     groups = [generator.sample(range(40), generator.choice([1, 2, 3, 4, 9, 25])) for _ in range(30)]

@@ -1,6 +1,7 @@
 """Files survive the round trip, and stored results survive stops and reruns."""
 
 import datetime
+import os
 import random
 from decimal import Decimal
 from types import SimpleNamespace
@@ -124,6 +125,14 @@ def test_clustered_folders_take_any_text(spark, tmp_path):
         assert_same_rows(stored.where(in_folder_of(region)).select("region"), [(region,)] * 3)
 
 
+def test_the_catalog_finds_a_table_at_a_relative_path(spark, tmp_path):
+    with publishing(spark, os.path.relpath(tmp_path / "with space")) as run:
+        run.write_table("counts", spark.sql("SELECT 1 AS id, 2 AS n"))
+    database = Database.create(spark, "nearby", run.folder)
+    database.recreate_table(COUNTS, run.path("counts"))
+    assert_same_rows(database.read(COUNTS), [(1, 2)])
+
+
 def test_a_managed_table_is_never_dropped(spark, tmp_path):
     database = Database.create(spark, "guarded", str(tmp_path))
     spark.range(3).write.saveAsTable("guarded.counts")
