@@ -47,7 +47,7 @@ def frequent_pairs(members: DataFrame, min_groups: int, block_size: int = BLOCK_
     large_groups = materialize(sizes.where(F.col("size") > block_size))
     common = members.join(support, "item", "left_semi")
 
-    small = common.join(large_groups, "group", "left_anti")
+    small = join_groups(common, large_groups, ["group"], "left_anti")
     item_sets = small.groupBy("group").agg(F.sort_array(F.collect_list("item")).alias("items"))
     meetings = block_pairs(item_sets.select("items"), "items", block_size)
     if large_groups.isEmpty():

@@ -13,19 +13,18 @@ def join_groups(
 ) -> DataFrame:
     """Join on ``keys`` with null equal to null, as in grouping. The keys appear once.
 
-    Adaptive execution splits a hot partition only if both sides come straight from a shuffle,
-    which a side that was just aggregated by the key does not. Null-safe keys give each side a
-    shuffle of its own, so here a hot key is always split, unless ``groups`` proves small enough
-    to be broadcast.
+    Adaptive execution leaves a hot partition whole if the join shares its partitioning with an
+    aggregate before or after it. Null-safe keys give the join shuffles of its own, so here a hot
+    key of ``rows`` is always split, unless ``groups`` proves small enough to be broadcast.
     """
     twins = {key: f"_group_{position}" for position, key in enumerate(keys)}
     same = " AND ".join(f"{identifier(key)} <=> {twin}" for key, twin in twins.items())
     return rows.join(groups.withColumnsRenamed(twins), F.expr(same), how).drop(*twins.values())
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Like :func:`join_groups` for an id, where null matches nothing."""
-    return join_groups(rows, summary.where(F.col(key).isNotNull()), [key], how)
+def join_on_id(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Like :func:`join_groups` for an id. Rows in which it is null are left out."""
+    return join_groups(rows.where(f"{identifier(key)} IS NOT NULL"), lookup, [key], how)
 
 
 def with_group_totals(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import identifier
-from tallyhouse.operators.joins import join_groups, join_summary
+from tallyhouse.operators.joins import join_groups, join_on_id
 from tallyhouse.operators.ranking import with_rank
 from tallyhouse.sources.scratch import materialize
 
@@ -91,5 +91,4 @@ def require_primary_key(rows: DataFrame, key: str, table: str) -> None:
 
 def orphan_rows(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """The child rows whose non-null ``key`` no parent row has."""
-    referring = child.where(F.col(key).isNotNull())
-    return join_summary(referring, parent.select(key).distinct(), key, "left_anti")
+    return join_on_id(child, parent.select(key).distinct(), key, "left_anti")

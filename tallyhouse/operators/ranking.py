@@ -77,7 +77,7 @@ def _cut_values(rows: DataFrame, measure: str) -> Column:
     """
     count = rows.count()
     parallelism = rows.sparkSession.sparkContext.defaultParallelism
-    ranges = min(max(count // ROWS_PER_RANGE, 2 * parallelism), MAX_RANGES)
+    ranges = min(max(count // ROWS_PER_RANGE, 8 * parallelism), MAX_RANGES)
     sample = rows.select(measure).sample(min(1.0, ranges * _SAMPLES_PER_RANGE / max(count, 1)), 0)
     ordered = F.sort_array(F.collect_list(measure))
     cuts = F.array_distinct(F.filter(ordered, lambda _, at: at % _SAMPLES_PER_RANGE == 0))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import percent, rounded_ratio
 from tallyhouse.functions.text import full_name
-from tallyhouse.operators.joins import join_summary
+from tallyhouse.operators.joins import join_on_id
 from tallyhouse.operators.ranking import with_rank
 from tallyhouse.plans.logistics.network import DELIVERED, Network, is_late
 from tallyhouse.sources.scratch import materialize
@@ -71,7 +71,7 @@ def leg_totals(network: Network) -> DataFrame:
     )
     joined = network.shipments
     for summary in (vehicles, warehouses, drivers, routes):
-        joined = join_summary(joined, summary, summary.columns[0])
+        joined = join_on_id(joined, summary, summary.columns[0])
 
     copies = F.expr("vehicles * warehouses * drivers")
     delivered_copies = F.when(F.col("status") == DELIVERED, copies).otherwise(0)

@@ -39,7 +39,7 @@ def average_order_value(shop: Shop, status: str = COMPLETED) -> DataFrame:
 def category_share(shop: Shop, year: int = REPORT_YEAR) -> DataFrame:
     """Each category's percentage of one year's revenue, largest first."""
     lines = shop.with_orders(in_year(F.col("order_date"), year)).lines()
-    categories = lines.groupBy("category").agg(F.sum("revenue").alias("revenue"))
+    categories = materialize(lines.groupBy("category").agg(F.sum("revenue").alias("revenue")))
     totalled = with_group_totals(categories, [], {"total": F.sum("revenue")})
     share = percent(F.col("revenue"), F.col("total")).alias("category_share_of_revenue")
     shares = totalled.select("category", share)

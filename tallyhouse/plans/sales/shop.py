@@ -10,6 +10,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import join_on_id
 from tallyhouse.sources.tables import Table
 
 PRODUCTS = Table(
@@ -90,13 +91,11 @@ class Shop:
 
     def lines(self) -> DataFrame:
         """Every line with its order, its product and its ``revenue``."""
-        joined = self.order_items.join(self.orders, "order_id").join(self.products, "product_id")
-        return joined.withColumn("revenue", line_revenue())
+        return self._priced(join_on_id(self.order_items, self.orders, "order_id"))
 
     def priced_items(self) -> DataFrame:
         """Every line with its product and its ``revenue``, whether or not its order exists."""
-        joined = self.order_items.join(self.products, "product_id")
-        return joined.withColumn("revenue", line_revenue())
+        return self._priced(self.order_items)
 
     def order_revenue(self) -> DataFrame:
         """Orders that have lines, with ``revenue`` and ``line_count`` summed before the join."""
@@ -107,8 +106,11 @@ class Shop:
     def product_revenue(self) -> DataFrame:
         """Products that were ordered, with their ``revenue``.
 
-        The price is factored out of the sum, so lines shrink to one row per product unjoined.
+        The price is factored out of the sum, so only one row per product has to be joined.
         """
         sold = self.order_items.groupBy("product_id").agg(F.sum(paid_units()).alias("units"))
         priced = sold.join(self.products, "product_id")
         return priced.withColumn("revenue", F.col("units") * F.col("unit_price"))
+
+    def _priced(self, items: DataFrame) -> DataFrame:
+        return join_on_id(items, self.products, "product_id").withColumn("revenue", line_revenue())

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_label
 from tallyhouse.functions.numbers import percent, rounded_ratio
 from tallyhouse.functions.text import ignoring_case_and_accents
-from tallyhouse.operators.joins import join_groups
+from tallyhouse.operators.joins import join_groups, join_on_id
 from tallyhouse.operators.keys import winning_rows
 from tallyhouse.operators.ranking import with_rank
 from tallyhouse.operators.timeline import value_periods
@@ -98,7 +98,7 @@ def delivery_scorecard(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def segment_category_revenue(warehouse: Warehouse) -> DataFrame:
     """Revenue, share and rank of the product categories within each customer segment."""
-    categorized = warehouse.order_items.join(warehouse.products, "product_card_id")
+    categorized = join_on_id(warehouse.order_items, warehouse.products, "product_card_id")
     by_order = categorized.groupBy("order_id", "category_name").agg(
         F.sum("order_item_total").alias("revenue")
     )
@@ -126,7 +126,7 @@ def discount_margins(items: DataFrame, products: DataFrame, band_width: int = 5)
     A line's profit is its total times its profit ratio; the margin is over the lines that have one.
     """
     band = F.floor(F.col("order_item_discount_rate") * 100 / band_width) * band_width
-    lines = items.join(products, "product_card_id").withColumns(
+    lines = join_on_id(items, products, "product_card_id").withColumns(
         {
             "discount_from": band.cast("bigint"),
             "profit": F.col("order_item_total") * F.col("order_item_profit_ratio"),

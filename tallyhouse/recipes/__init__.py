@@ -1,5 +1,6 @@
 """Everyday questions, each answered with one building block: a place to start your own report.
 
 Every recipe takes a session and a folder of tables. Beside it stands the DuckDB statement with the
-same result, so that someone who thinks in SQL can look up the Spark form.
+same result, so that someone who thinks in SQL can look up the Spark form. To run such a statement,
+pass it through ``tallyhouse.definitions.completed`` first.
 """

@@ -12,6 +12,7 @@ from tallyhouse.plans.charts import queries as charts
 from tallyhouse.plans.logistics import queries as logistics
 from tallyhouse.plans.orders import queries as orders
 from tallyhouse.plans.sales import queries as sales
+from tallyhouse.plans.sales.shop import ORDER_ITEMS, TABLES, Shop
 from tallyhouse.plans.supply import queries as supply
 from tests.support import final_plan, sample_data, settings
 
@@ -43,6 +44,14 @@ def test_the_orphan_check_splits_a_hot_key(skewed):
     assert "skew=true" in final_plan(orphan_rows(skewed, skewed.where("key > 5"), "key"))
 
 
+def test_a_hot_order_and_product_are_split_even_if_lines_are_then_grouped_by_them(spark, skewed):
+    ids = spark.range(60_000).selectExpr("id AS order_id", "id AS product_id")
+    items = skewed.selectExpr("key AS order_id", "key AS product_id", "hash(text) AS quantity")
+    shop = Shop(*[t.conform(items if t is ORDER_ITEMS else ids) for t in TABLES.values()])
+    plan = final_plan(shop.lines().groupBy("order_id", "product_id").sum("quantity"))
+    assert plan.count("skew=true") == 2
+
+
 def test_ranking_spreads_one_group_and_its_ties(skewed):
     ranked = with_rank(skewed, [], "key", "place")
     tasks = ranked.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("place")).collect()
@@ -65,7 +74,7 @@ def test_a_leaderboard_reads_few_columns_and_limits_before_its_shuffle(spark):
 @pytest.mark.parametrize(
     "query, tables",
     [
-        (sales.category_share, 3),
+        (sales.high_value_orders, 3),
         (supply.on_time_split, 1),
         (logistics.warehouse_kpis, 5),
         (logistics.daily_backlog, 1),
