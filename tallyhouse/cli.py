@@ -79,6 +79,13 @@ def build_parser() -> argparse.ArgumentParser:
         options.set_defaults(job=job)
         if source:
             options.add_argument("--input", required=True, **source)
+        if source in (csv, named_csvs):
+            options.add_argument(
+                "--no-line-breaks",
+                dest="multiline",
+                action="store_false",
+                help="no cell holds a line break, so large files can be split over tasks",
+            )
         options.add_argument("--output", required=True, help="folder to publish in")
         return options
 

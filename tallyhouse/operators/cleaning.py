@@ -1,12 +1,9 @@
 """Bringing headers and columns of loosely specified files into shape."""
 
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from tallyhouse.functions.text import identifier
 
 Rule = Callable[[str], Column]
 
@@ -45,16 +42,3 @@ def apply_rules(rows: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
     """
     present = [name for name in rows.columns if name.lower() in rules]
     return rows.withColumns({name: rules[name.lower()](name) for name in present})
-
-
-def computed_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Keep later filters on ``columns`` from being pushed below the projection that made them.
-
-    Catalyst copies a column's whole expression into a filter to move it down, and a costly parse
-    then runs twice. Passing the columns through a one-row generator stops that.
-    """
-    if not columns:
-        return rows
-    others = [identifier(name) for name in rows.columns if name not in columns]
-    passed = F.expr(f"inline(array(struct({', '.join(map(identifier, columns))})))")
-    return rows.select(*others, passed).selectExpr(*map(identifier, rows.columns))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import join_groups, spread, with_group_totals
+from tallyhouse.operators.joins import join_groups, with_group_totals
 from tallyhouse.operators.ranking import top_per_group
+from tallyhouse.operators.tuning import spread
 from tallyhouse.sources.scratch import materialize
 
 BLOCK_SIZE = 256

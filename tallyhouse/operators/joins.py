@@ -1,6 +1,7 @@
-"""Joins and group totals that hold up when one key has a large part of the rows."""
+"""Combining tables, in ways that hold up when one key has a large part of the rows."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,9 +42,7 @@ def with_group_totals(
     return join_groups(rows, groups, keys)
 
 
-def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Deal rows out over the session's full shuffle width, ahead of a step that multiplies them.
-
-    Adaptive execution sizes tasks by their input, and would give such a step too few.
-    """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+def labelled_union(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
+    """Stack tables by column name under a first column that says where each row came from."""
+    named = [part.select(F.lit(name).alias(label), "*") for name, part in parts.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)

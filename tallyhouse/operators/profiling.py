@@ -1,29 +1,24 @@
 """Finding out what a table holds: gaps, repeats, value ranges and likely types."""
 
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import NUMBER_CELL, to_number
 from tallyhouse.functions.text import identifier, literal, null_if_missing, strip, to_boolean
+from tallyhouse.operators.joins import labelled_union
+from tallyhouse.operators.tuning import merge_lane
 
 # HyperLogLog with 2^14 registers: 16 KB per sketch and a standard error of 0.8%.
 SKETCH_PRECISION = 14
-_MERGE_LANES = 512
 
 # Kinds of cell, as bits, so that one number says which kinds a column holds.
 _MISSING, _WHOLE, _REAL, _FLAG, _TEXT = 0, 1, 2, 4, 8
 _BOOLEAN_CELL = r"^(?U:\s*+)(?i:true|false)(?U:\s*+)\z"
 
 
-def labelled_union(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack tables by column name under a first column that says where each row came from."""
-    named = [part.select(F.lit(name).alias(label), "*") for name, part in parts.items()]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
-
-
 def per_column(rows: DataFrame, measures: Mapping[str, Mapping[str, str]]) -> DataFrame:
     """Turn ``{column: {measure: SQL aggregate}}`` into one row per column, in a single scan."""
     records = [
@@ -36,11 +31,6 @@ def per_column(rows: DataFrame, measures: Mapping[str, Mapping[str, str]]) -> Da
     return totals.selectExpr("inline(records)")
 
 
-def merge_lane() -> Column:
-    """A grouping key for merging sketches in two steps, so that no task receives every task's."""
-    return (F.spark_partition_id() % _MERGE_LANES).alias("_lane")
-
-
 def null_profile(rows: DataFrame) -> DataFrame:
     """The number of nulls in every column."""
     return per_column(

@@ -19,13 +19,15 @@ def run_chart_reports(
     artist: str = leaderboards.FEATURED_ARTIST,
     export_cleaned: bool = False,
     stop_on_unreadable: bool = False,
+    multiline: bool = True,
 ) -> DataFrame:
     """Publish the profile and the leaderboards, and return the latter. The CSV is parsed once.
 
     Repeated rows are reported but still count. ``stop_on_unreadable`` refuses files in which an
     audio measure is not a number; otherwise such cells are logged and read as null.
     """
-    marked = materialize(entries.typed_entries(read_csv(spark, csv_path), mark_unreadable=True))
+    cells = read_csv(spark, csv_path, multiline=multiline)
+    marked = materialize(entries.typed_entries(cells, mark_unreadable=True))
     entries.check_measures(marked, stop_on_unreadable)
     typed = marked.drop(entries.UNREADABLE)
     cleaned = entries.usable_entries(typed)

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import WHITE_SPACE
-from tallyhouse.operators.joins import with_group_totals
-from tallyhouse.operators.profiling import labelled_union, merge_lane, value_counts
+from tallyhouse.operators.joins import labelled_union, with_group_totals
+from tallyhouse.operators.profiling import value_counts
 from tallyhouse.operators.ranking import top_per_group
+from tallyhouse.operators.tuning import merge_lane
 from tallyhouse.plans.charts.entries import NOT_AVAILABLE, explode_artists
 
 # The markets that get boards of their own, and the artist followed by default.

@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.cleaning import computed_once
+from tallyhouse.operators.tuning import computed_once
 from tallyhouse.plans.charts.entries import AUDIO_MEASURES
 from tallyhouse.sources.scratch import materialize
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label
-from tallyhouse.operators.cleaning import computed_once
 from tallyhouse.operators.cooccurrence import item_pairs
 from tallyhouse.operators.timeline import with_run_number
+from tallyhouse.operators.tuning import computed_once
 from tallyhouse.plans.charts.entries import SNAPSHOT_DATE, explode_artists
 from tallyhouse.sources.scratch import materialize
 

@@ -17,7 +17,8 @@ from tallyhouse.functions.text import (
     title_case,
     underscored,
 )
-from tallyhouse.operators.cleaning import Rule, apply_rules, computed_once
+from tallyhouse.operators.cleaning import Rule, apply_rules
+from tallyhouse.operators.tuning import computed_once
 from tallyhouse.sources.tables import Table
 
 CLEANED = Table(

@@ -5,16 +5,20 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.profiling import infer_types, labelled_union, typed_as_inferred
+from tallyhouse.operators.joins import labelled_union
+from tallyhouse.operators.profiling import infer_types, typed_as_inferred
 from tallyhouse.sources.csv_files import read_csv
 from tallyhouse.sources.outputs import publishing
 
 
 def run_csv_import(
-    spark: SparkSession, csv_paths: Mapping[str, str], output: str | None = None
+    spark: SparkSession,
+    csv_paths: Mapping[str, str],
+    output: str | None = None,
+    multiline: bool = True,
 ) -> DataFrame:
     """Publish named CSV inputs as typed tables, and return the types inferred."""
-    cells = {name: read_csv(spark, path) for name, path in csv_paths.items()}
+    cells = {name: read_csv(spark, path, multiline=multiline) for name, path in csv_paths.items()}
     profiles = {name: infer_types(rows) for name, rows in cells.items()}
     with publishing(spark, output) as run:
         types = run.write_table("inferred_types", labelled_union("table_name", profiles))

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import to_number
+from tallyhouse.operators.joins import labelled_union
 from tallyhouse.operators.keys import key_faults, orphan_rows, rows_with_doubtful_key
-from tallyhouse.operators.profiling import duplicate_counts, labelled_union, text_profile
+from tallyhouse.operators.profiling import duplicate_counts, text_profile
 from tallyhouse.operators.spelling import spelling_counts, spelling_fixes
 from tallyhouse.operators.staging import type_faults
 from tallyhouse.plans.charts.entries import CHART_ENTRIES

@@ -1,6 +1,6 @@
 """Extracts for dashboards: revenue and buyers by month, category and country."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label, month_number, month_number_label
@@ -46,7 +46,7 @@ def revenue_cube(shop: Shop) -> DataFrame:
     )
 
 
-def _with_subtotal(rows: DataFrame, keys: list[str], dimension: str):
+def _with_subtotal(rows: DataFrame, keys: list[str], dimension: str) -> GroupedData:
     """Group by ``keys`` both with and without ``dimension``."""
     return rows.groupingSets([[*keys, dimension], keys], *keys, dimension)
 

@@ -6,8 +6,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.concurrency import run_each
+from tallyhouse.operators.joins import labelled_union
 from tallyhouse.operators.keys import orphan_rows, require_primary_key
-from tallyhouse.operators.profiling import labelled_union
 from tallyhouse.plans.sales import reports
 from tallyhouse.plans.sales.shop import COMPLETED, HIGH_VALUE, REPORT_YEAR, TABLES, Shop
 from tallyhouse.sources.catalog import Database

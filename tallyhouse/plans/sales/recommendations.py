@@ -11,9 +11,9 @@ import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import join_groups, spread, with_group_totals
-from tallyhouse.operators.profiling import labelled_union
+from tallyhouse.operators.joins import join_groups, labelled_union, with_group_totals
 from tallyhouse.operators.ranking import top_per_group, with_rank
+from tallyhouse.operators.tuning import spread
 from tallyhouse.plans.sales.shop import Shop
 from tallyhouse.sources.outputs import publishing
 from tallyhouse.sources.scratch import materialize

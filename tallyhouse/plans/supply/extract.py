@@ -102,9 +102,9 @@ def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage(EXTRACT.read(spark, data_dir))
 
 
-def load_csv(run: Run, csv_path: str) -> Load:
+def load_csv(run: Run, csv_path: str, multiline: bool = True) -> Load:
     """Load Latin-1 CSV by position into the run's staging table and quarantine, in one pass."""
-    cells = by_position(run.spark.read, EXTRACT.columns, LATIN_1).csv(csv_path)
+    cells = by_position(run.spark.read, EXTRACT.columns, LATIN_1, multiline).csv(csv_path)
     outcome = F.expr("if(reason IS NULL, 'staged', 'refused')")
     judged = judge_rows(cells, FIELDS).withColumn("outcome", outcome)
     stored = write_table(judged, run.path("load"), partition_by="outcome")

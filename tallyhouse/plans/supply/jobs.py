@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.profiling import labelled_union, row_counts
+from tallyhouse.operators.joins import labelled_union
+from tallyhouse.operators.profiling import row_counts
 from tallyhouse.plans.supply import extract, reports
 from tallyhouse.plans.supply.deliveries import IncrementalWarehouse, ProductCatalogue
 from tallyhouse.plans.supply.warehouse import ENTITIES, Warehouse
@@ -10,14 +11,20 @@ from tallyhouse.sources.catalog import Database
 from tallyhouse.sources.outputs import Run, publishing
 
 
-def run_stage_load(spark: SparkSession, csv_path: str, output: str | None = None) -> DataFrame:
+def run_stage_load(
+    spark: SparkSession, csv_path: str, output: str | None = None, multiline: bool = True
+) -> DataFrame:
     """Replace the staging table and quarantine in ``output`` by those of the given export."""
     with publishing(spark, output) as run:
-        return extract.load_csv(run, csv_path).staged
+        return extract.load_csv(run, csv_path, multiline).staged
 
 
 def run_warehouse_load(
-    spark: SparkSession, csv_path: str, output: str | None = None, database: str = "supply_chain"
+    spark: SparkSession,
+    csv_path: str,
+    output: str | None = None,
+    database: str = "supply_chain",
+    multiline: bool = True,
 ) -> DataFrame:
     """Rebuild the database from the export and return its counts and KPIs, one row per metric.
 
@@ -26,7 +33,7 @@ def run_warehouse_load(
     Passwords go no further than staging and its quarantine.
     """
     with publishing(spark, output) as run:
-        load = extract.load_csv(run, csv_path)
+        load = extract.load_csv(run, csv_path, multiline)
         tables = run.write_tables({e.table.name: e.derive(load.staged) for e in ENTITIES})
         warehouse = Warehouse(**tables)
         warehouse.require_primary_keys()
@@ -39,18 +46,23 @@ def run_warehouse_load(
     return _metrics(counts, written)
 
 
-def run_merge(spark: SparkSession, csv_path: str, output: str, delivery: str) -> DataFrame:
+def run_merge(
+    spark: SparkSession, csv_path: str, output: str, delivery: str, multiline: bool = True
+) -> DataFrame:
     """Merge a named delivery into the four stored tables, check them, and summarize all orders."""
     warehouse = IncrementalWarehouse(spark, output)
     if delivery not in warehouse.deliveries():
-        warehouse.merge(delivery, run_stage_load(spark, csv_path, f"{output}/staging/{delivery}"))
+        staged = run_stage_load(spark, csv_path, f"{output}/staging/{delivery}", multiline)
+        warehouse.merge(delivery, staged)
     warehouse.validate()
     return reports.order_summary(warehouse.read())
 
 
-def run_upsert(spark: SparkSession, csv_path: str, output: str, delivery: str) -> DataFrame:
+def run_upsert(
+    spark: SparkSession, csv_path: str, output: str, delivery: str, multiline: bool = True
+) -> DataFrame:
     """Upsert a named delivery into the product catalogue, and say what it did to each product."""
-    staged = run_stage_load(spark, csv_path, f"{output}/staging/{delivery}")
+    staged = run_stage_load(spark, csv_path, f"{output}/staging/{delivery}", multiline)
     return ProductCatalogue(spark, output).upsert(delivery, staged)
 
 

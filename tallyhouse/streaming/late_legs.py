@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import labelled_union
 from tallyhouse.operators.keys import unseen_rows
-from tallyhouse.operators.profiling import labelled_union
 from tallyhouse.plans.logistics.network import DELIVERED, clean_routes, is_late, typed_shipments
 from tallyhouse.sources.bucketed import Batch, by_id_range
 from tallyhouse.sources.tables import Table

@@ -33,7 +33,9 @@ from tests.support import assert_matches_sql, assert_same_rows, stored
     ],
 )
 def test_options_fit_their_job(command):
-    options = vars(cli.build_parser().parse_args([*command.split(), "--output", "o"]))
+    reads_csv = command.startswith(("supply", "orders", "charts", "import")) and "input" in command
+    shared = ["--output", "o", *["--no-line-breaks"] * reads_csv]
+    options = vars(cli.build_parser().parse_args([*command.split(), *shared]))
     inspect.signature(options.pop("job")).bind("session", **options)
 
 

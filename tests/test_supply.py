@@ -18,6 +18,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     final_plan,
+    settings,
     stop_before_commit,
     stored,
 )
@@ -59,6 +60,16 @@ def test_every_line_is_staged_or_quarantined(spark, tmp_path):
     assert '{"sales":"1,049.50"}' in [row.raw_row for row in refused]
 
 
+def test_one_file_without_line_breaks_is_loaded_by_many_tasks(spark, tmp_path):
+    lines = [export_line(order_id=n, order_city='Lé, "ma"') for n in range(2000)]
+    export = export_file(tmp_path / "large.csv", [*lines, lines[0][:40]], "\r\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "32k"}):
+        rows = jobs.run_stage_load(spark, export, str(tmp_path / "out"), multiline=False)
+    assert len(list(tmp_path.glob("out/*/load/outcome=staged/*.parquet"))) > 1
+    assert_same_rows(rows.select("order_id", "order_city"), [(n, 'Lé, "ma"') for n in range(2000)])
+    assert stored(spark, tmp_path / "out", QUARANTINE_FOLDER).count() == 1
+
+
 def test_the_warehouse_is_whole_after_a_stop_and_a_rerun(spark, awkward_data, empty_data, tmp_path):
     output = str(tmp_path / "out")
     export = export_file(tmp_path / "none.csv", [])
