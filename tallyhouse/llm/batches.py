@@ -1,14 +1,23 @@
 """Running array code over the rows of a DataFrame, a few megabytes at a time."""
 
+import io
+import zipfile
 from collections.abc import Callable, Iterator, Sequence
+from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+import tallyhouse
+from tallyhouse.llm.storage import create_file
+from tallyhouse.sources.files import Folder
+from tallyhouse.sources.scratch import scratch_path
+
 BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 3 << 20
+_ARCHIVE_NAME = "tallyhouse-modules.zip"
 
 
 class Layout:
@@ -32,7 +41,7 @@ def map_partitions(
 ) -> DataFrame:
     """The rows that ``work`` yields, as lists of ``columns``, from each partition's batches."""
     layout = Layout(columns)
-    limit_batch_size(rows)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(lambda batches: map(layout.batch, work(batches)), layout.spark)
 
 
@@ -55,17 +64,28 @@ def with_batch_columns(
         arrays = batch.select(kept).columns + layout.batch(compute(batch)).columns
         return pa.RecordBatch.from_arrays(arrays, schema.names)
 
-    limit_batch_size(rows)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(lambda batches: map(extend, batches), schema)
 
 
-def limit_batch_size(rows: DataFrame) -> None:
-    """Make the session send small batches to Python, unless it has been given a size.
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this library to the executors, and have Python get small batches unless a size is set.
 
     Array code needs some ten times the memory of its text, and Spark's default allows 64 MB.
     """
-    if rows.sparkSession.conf.get(BATCH_SIZE_SETTING, None) is None:
-        rows.sparkSession.conf.set(BATCH_SIZE_SETTING, BATCH_BYTES)
+    if spark.conf.get(BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(BATCH_SIZE_SETTING, BATCH_BYTES)
+    package = Path(tallyhouse.__file__).parent
+    shipped = any(file.endswith(_ARCHIVE_NAME) for file in spark.sparkContext.listFiles)
+    if package.is_dir() and not shipped:
+        archive = io.BytesIO()
+        with zipfile.ZipFile(archive, "w", strict_timestamps=False) as modules:
+            for module in package.rglob("*.py"):
+                modules.write(module, module.relative_to(package.parent))
+        uri = f"{Folder(spark, scratch_path(spark, 'code')).absolute()}/{_ARCHIVE_NAME}"
+        with create_file(uri) as file:
+            file.write(archive.getvalue())
+        spark.sparkContext.addPyFile(uri)
 
 
 def valid_text(column: pa.Array) -> pa.Array:

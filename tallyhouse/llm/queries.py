@@ -1,9 +1,20 @@
 """Each operator applied to a folder of tables, with the settings used in production."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import bpe, token_counts, token_files, warc
+from tallyhouse.llm import (
+    bpe,
+    decontamination,
+    jaccard_join,
+    licenses,
+    line_dedup,
+    quality,
+    substring_dedup,
+    token_counts,
+    token_files,
+    warc,
+)
 from tallyhouse.llm.pieces import tokenizer_path
 from tallyhouse.sources.scratch import scratch_path
 
@@ -41,6 +52,74 @@ def context_fit(spark: SparkSession, data_dir: str, limit: int = CONTEXT_TOKENS)
     )
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that repeat earlier ones, and how many went."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.remove_repeated_lines(docs).select(
+        "doc_id", "n_lines", F.size("removed_lines").cast("long").alias("n_removed"), "text"
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality measures, and whether it is kept."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    return quality.with_quality(docs).drop("text", "lang")
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats earlier ones, and a digest of what is left."""
+    cut = substring_dedup.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words stem from the benchmark, and from which items."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.contamination(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        F.size("hit_words").cast("long").alias("n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.size("hit_words") > 0).alias("contaminated"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies."""
+    return jaccard_join.near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has a key phrase word for word, and all licenses that it matches.
+
+    ``score`` is the largest share of a template that any matching block holds, or 0.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    matches = F.col("license_matches")
+    phrases = F.filter(matches, lambda m: m.verbatim & (m.template < len(licenses.KEY_PHRASES)))
+
+    def labels(found: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(found["label"])), ",")
+
+    return licenses.with_license_matches(docs).select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(phrases["start"]).alias("first_word"),
+        F.array_max(phrases["start"]).alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels(matches).alias("labels"),
+        F.coalesce(F.array_max(matches["containment"]), F.lit(0.0)).alias("score"),
+    )
+
+
 def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the pages as a web archive, and list its records as read back."""
     folder = output or scratch_path(spark, "archive")

@@ -13,7 +13,7 @@ from tallyhouse.llm import ragged
 NON_SPACE = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))
 ALPHANUMERIC = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD = 64
 
@@ -41,7 +41,7 @@ def span_fingerprints(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray)
     for done in range(8, _LONG_WORD, 8):
         left = lengths[longer] - done
         chunk = chunks[starts[longer] + done] & _LOW_BYTES[np.minimum(left, 8)]
-        prints[longer] = mix(prints[longer] * _GOLDEN + chunk)
+        prints[longer] = mix(prints[longer] * GOLDEN + chunk)
         longer = longer[left > 8]
     for at in longer:
         prints[at] = xxhash.xxh3_64_intdigest(data[starts[at] : starts[at] + lengths[at]])
@@ -113,9 +113,12 @@ class Words:
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word and the fingerprint of every run of ``width`` words within a text."""
         firsts = ragged.ranges(self.bounds[:-1], np.maximum(self.counts - width + 1, 0))
-        count = max(len(self.fingerprints) - width + 1, 0)
-        prints = self.fingerprints[:count].copy()
+        return firsts, self.run_fingerprints(firsts, width)
+
+    def run_fingerprints(self, firsts: np.ndarray, width: int) -> np.ndarray:
+        """A 64-bit fingerprint of the ``width`` words from each of ``firsts`` on."""
+        prints = self.fingerprints[firsts]
         for step in range(1, width):
-            prints *= _GOLDEN
-            prints += self.fingerprints[step : step + count]
-        return firsts, mix(prints[firsts])
+            prints *= GOLDEN
+            prints += self.fingerprints[step:].take(firsts)
+        return mix(prints)
