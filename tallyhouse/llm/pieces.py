@@ -6,7 +6,7 @@ there, the distinct pieces are tokenized, and Arrow copies the results into plac
 
 import os
 from collections.abc import Callable, Iterable
-from string import ascii_letters
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,10 @@ REMEMBERED_PIECES = 500_000
 _LONGEST_REMEMBERED = 48
 # The bytes that begin a white-space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+# The bytes that begin a two-byte Latin or Cyrillic letter, but for those that end × and ÷,
+# and İ, whose lower case ends in a combining mark.
+_WIDE_LETTER_LEADS = b"\xc3\xc4\xc5\xc6\xc7\xc8\xc9\xd0\xd1"
+_EXCEPTED_ENDS = b"\x97\xb7\xb0"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -62,19 +66,26 @@ def word_cuts(texts: Texts, special_tokens: Iterable[str]) -> np.ndarray:
     """Mark places at which the usual split patterns of BPE tokenizers always split.
 
     They are before the last space or line break ahead of a word, after such a line break, and
-    between a letter and a comma or full stop. Places next to other white space or to what may be a
-    special token are left alone.
+    between a letter and punctuation. Places next to other white space or to what may be a special
+    token are left alone.
     """
     specials = [token.encode() for token in special_tokens]
     data, cuts = texts.data, np.zeros(len(texts.data), bool)
-    if any(byte in token for token in specials for byte in b" \n,."):
+    if any(byte in token for token in specials for byte in b" \n"):
         return cuts
-    doubtful = _WIDE_SPACE_LEADS + bytes(token[0] for token in specials)
-    opens_word = texts.translated(bytes(b > 32 and b not in doubtful for b in range(256)), bool)[1:]
-    letter = texts.translated(bytes(chr(b) in ascii_letters for b in range(256)), bool)[:-1]
+
+    def one_of(chosen: Iterable[int]) -> np.ndarray:
+        return texts.translated(bytes(np.isin(range(256), list(chosen))), bool)
+
+    opens_word = ~one_of([*range(33), *_WIDE_SPACE_LEADS, *(token[0] for token in specials)])
+    opens_word[texts.bounds[texts.bounds < len(data)]] = False
+    opens_word = opens_word[1:]
+    letter = one_of(ascii_letters.encode())[:-1].copy()
+    letter[1:] |= one_of(_WIDE_LETTER_LEADS)[:-2] & ~one_of(_EXCEPTED_ENDS)[1:-1]
+    mark = one_of(set(punctuation.encode()).difference(*specials))[1:]
     line_break = (data[:-1] == ord("\n")) & opens_word
     cuts[:-1] = line_break | (data[:-1] == ord(" ")) & opens_word
-    cuts[1:] |= line_break | letter & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
+    cuts[1:] |= line_break | letter & mark
     return cuts
 
 

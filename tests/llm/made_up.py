@@ -14,6 +14,7 @@ ODD_TEXTS = [
     "",
     " ",
     "\n\n \t\r\n",
+    "two line breaks\n\n",
     "word",
     "It's  we'll   THEY'RE !'s ''ll don't\n\n  next ,. a.b,c",
     "end<|endoftext|> x  <|startoftext|>\n<|endoftext <|ENDOFTEXT|>",
