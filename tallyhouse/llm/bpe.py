@@ -4,6 +4,7 @@ Both are maps without a shuffle. A worker holds one vocabulary, one batch and a
 the words that it has encoded.
 """
 
+import re
 from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
@@ -78,8 +79,17 @@ def _vocabulary(definition: str) -> Vocabulary:
 @lru_cache(maxsize=1)
 def _memo(definition: str) -> PieceMemo:
     vocabulary = _vocabulary(definition)
-
-    def encode(piece: str) -> bytes:
-        return b"".join(array("I", ids) for ids in _fed(StreamEncoder(vocabulary), piece))
-
-    return PieceMemo(lambda pieces: map(encode, pieces), TOKEN_ID)
+    spellings = vocabulary.plain_spellings
+    letters = "".join(map(chr, spellings)).replace(" ", "")
+    # A word within the lookahead has no stable token before its end, so all such are merged at once.
+    short_word = re.compile(f" ?[{letters}]{{1,{vocabulary.lookahead // 2}}}" if letters else "(?!)")
+
+    def encode(pieces: list[str]) -> Iterator[bytes]:
+        short = list(map(short_word.fullmatch, pieces))
+        words = [word.string.translate(spellings) for word in short if word]
+        merged = iter(ragged.to_binary(*vocabulary.merged_words(words)).to_numpy(False))
+        encoder = StreamEncoder(vocabulary)
+        for piece, word in zip(pieces, short):
+            yield next(merged) if word else b"".join(array("I", ids) for ids in _fed(encoder, piece))
+
+    return PieceMemo(encode, TOKEN_ID)

@@ -14,6 +14,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
@@ -26,6 +27,8 @@ _UNPRINTABLE_BYTES = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), 0
 _LAST_STARTER = regex.compile(r"(?r)[^\p{M}\u1160-\u11FF\s]|(?<!\s)\s")
 # How far a split pattern reads to settle a match; the longest case is a contraction like 'll.
 _PATTERN_LOOKAHEAD = 4
+# Latin, Greek and Cyrillic letters, none of which combines with another when it is normalized.
+_PLAIN_LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
 
 
 class Vocabulary:
@@ -78,6 +81,46 @@ class Vocabulary:
                     heapq.heappush(queue, (rank, left))
         return symbols
 
+    def merged_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of many complete words, and their bounds. Each pass makes one merge per word."""
+        bounds = ragged.bounds_of(np.fromiter(map(len, words), np.int64, len(words)))
+        points = np.frombuffer("".join(words).encode("utf-16-le"), "<u2")
+        inner_ids, last_ids, pairs, products = self._tables
+        symbols = inner_ids[points]
+        symbols[bounds[1:] - 1] = last_ids[points[bounds[1:] - 1]]
+        ranks, changed = np.empty_like(symbols), np.arange(len(symbols))
+        while len(changed):
+            neighbours = symbols[changed] << 32 | symbols.take(changed + 1, mode="clip")
+            ranks[changed] = pc.index_in(neighbours, pairs).fill_null(len(pairs))
+            ranks[bounds[1:] - 1] = len(pairs)
+            first_best = np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), bounds[:-1])
+            merging = first_best >> 32 < len(pairs)
+            at = first_best[merging] & 0xFFFFFFFF
+            symbols[at] = products[ranks[at]]
+            symbols, ranks = np.delete(symbols, at + 1), np.delete(ranks, at + 1)
+            bounds, at = bounds - ragged.bounds_of(merging), at - np.arange(len(at))
+            changed = np.concatenate([at - 1, at])
+        return symbols.astype("<u4"), bounds
+
+    @cached_property
+    def plain_spellings(self) -> dict[int, str]:
+        """What a leading space and plain letters become, if a run of them is always one word."""
+
+        def words_of(text: str) -> list[str]:
+            return [word for word, _ in self.split(self.normalize(text))]
+
+        if len(words_of(" a" + "Aa" * self.lookahead)) > 1:
+            return {}
+        framed = {ord(letter): words_of(f"a{letter}a") for letter in _PLAIN_LETTERS}
+        letters = {point: words[0][1:-1] for point, words in framed.items() if len(words) == 1}
+        return letters | {ord(" "): words_of(" a")[0][:-1]}
+
+    @cached_property
+    def _tables(self) -> tuple:
+        alphabet = list(map(chr, range(max(_UNPRINTABLE_BYTES) + 1)))
+        inner, last = ([self.ids.get(c + end, 0) for c in alphabet] for end in ("", self.word_end))
+        return np.array(inner), np.array(last), pa.array(list(self._ranks)), np.array(self._products)
+
     @cached_property
     def text_bytes(self) -> pa.Array:
         """By id, the bytes that a token stands for, with a space for the end of a word."""
