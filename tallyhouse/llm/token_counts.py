@@ -12,6 +12,7 @@ stored column, and need no tokenizer.
 from array import array
 from functools import lru_cache
 from itertools import pairwise
+from os.path import commonprefix
 from pathlib import Path
 
 import numpy as np
@@ -84,7 +85,7 @@ class _PrefixCounter:
         }
         self._longest = max(map(len, self._scores))
         self._fits = lru_cache(_REMEMBERED_PAIRS)(self._is_own_encoding)
-        self._memo = PieceMemo(lambda words: map(self._steps, words), np.int32)
+        self._memo = PieceMemo(self._steps, np.int32)
 
         # Two bytes that are neighbours in no piece, and not in one character, are never joined.
         self._apart = np.ones((256, 256), bool)
@@ -108,18 +109,27 @@ class _PrefixCounter:
         counts[firsts] = 0
         return ragged.to_lists(counts, bounds)
 
-    def _steps(self, word: str) -> bytes:
-        """By how much each character of a word changes the count."""
-        last_tokens, counts = [""], [0]
-        for end in range(1, len(word) + 1):
-            # If no piece fits, the loop ends on the single character, which falls back to bytes.
-            for start in range(max(end - self._longest, 0), end):
-                token = word[start:end]
-                if token in self._scores and self._fits(last_tokens[start], token):
-                    break
-            last_tokens.append(token)
-            counts.append(counts[start] + (1 if token in self._scores else len(token.encode())))
-        return array("i", [after - before for before, after in pairwise(counts)]).tobytes()
+    def _steps(self, words: list[str]) -> list[bytes]:
+        """By how much each character of each word changes the count.
+
+        Words are taken in order, so that each continues from what it shares with the one before.
+        """
+        scores, fits, results = self._scores, self._fits, {}
+        previous, last_tokens, counts, steps = "", [""], [0], array("i")
+        for word in sorted(words):
+            shared = len(commonprefix((previous, word)))
+            del last_tokens[shared + 1 :], counts[shared + 1 :], steps[shared:]
+            for end in range(shared + 1, len(word) + 1):
+                # If no piece fits, the loop ends on the one character, which falls back to bytes.
+                for start in range(end)[-self._longest :]:
+                    token = word[start:end]
+                    if token in scores and fits(last_tokens[start], token):
+                        break
+                last_tokens.append(token)
+                counts.append(counts[start] + (1 if token in scores else len(token.encode())))
+                steps.append(counts[end] - counts[end - 1])
+            previous, results[word] = word, steps.tobytes()
+        return [results[word] for word in words]
 
     def _is_own_encoding(self, left: str, right: str) -> bool:
         """Whether merging by score, leftmost first, turns the joined text into just these two."""

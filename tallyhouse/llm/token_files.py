@@ -19,20 +19,21 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, groupby
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse.llm import ragged, stream_vbyte
-from tallyhouse.llm.batches import map_partitions, valid_text
+from tallyhouse.llm.batches import map_batches, map_partitions, valid_text
 from tallyhouse.llm.pieces import TOKEN_ID, PieceMemo, id_column, id_type, word_cuts
-from tallyhouse.llm.storage import create_file, open_file
+from tallyhouse.llm.storage import create_file, open_file, settle
 from tallyhouse.llm.texts import Texts
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.tables import write_table
@@ -42,6 +43,8 @@ _FILE_HEADER = struct.Struct("<4sI")
 _BLOCK_HEADER = struct.Struct("<IQQI")
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("is_null", "?"), ("n_tokens", "<u4")])
 _PIECES_PER_CALL = 4096
+# Spark reads Parquet some thousand rows at a time, so a draft has to be small.
+_TOKENS_PER_BLOCK = 1 << 14
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> DataFrame:
@@ -49,37 +52,20 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
     Each document ends with ``end_id``, so a null or empty text is that id alone. Null document ids
     come first, rows that share an id are ordered by their text, and repeated rows are all written.
-    The corpus is tokenized twice, to count and to write, which costs less than storing its ids.
     """
-    spark = docs.sparkSession
-    folder = Folder(spark, folder).absolute()
-    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    ranked_ids = _ids_by_frequency(docs, definition, end_id)
-
-    def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        if (first := next(batches, None)) is None:
-            return
-        part = TaskContext.get().partitionId()
-        name = f"shards/{part:06d}-{uuid.uuid4().hex}.svb"
-        rank_of = np.zeros(ranked_ids.max() + 1, TOKEN_ID)
-        rank_of[ranked_ids] = np.arange(len(ranked_ids))
-        n_documents = n_tokens = 0
-        with create_file(f"{folder}/{name}") as file:
-            file.write(_file_header(ranked_ids))
-            for batch in chain([first], batches):
-                ids, lengths = _encoder(definition.value).encode(batch["text"], end_id)
-                file.write(_block(batch["doc_id"], lengths, rank_of.take(ids)))
-                n_documents, n_tokens = n_documents + len(lengths), n_tokens + len(ids)
-        yield [[part], [name], [n_documents], [n_tokens]]
-
-    ordered = docs.repartitionByRange("doc_id", F.substring("text", 1, 32))
-    ordered = ordered.sortWithinPartitions("doc_id", "text")
-    shards = map_partitions(
-        ordered, write_shard, "part int, file string, n_documents long, n_tokens long"
-    )
-    # One row per partition, so this window stays small at any corpus size.
-    start = F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")
+    folder = Folder(docs.sparkSession, folder).absolute()
+    drafts = settle(_draft_blocks(docs, tokenizer_file, end_id))
+    ranked_ids = _ids_by_frequency(drafts)
+
+    def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        numbered = enumerate(chain.from_iterable(batch.to_pylist() for batch in batches))
+        for _, consecutive in groupby(numbered, lambda x: (x[1]["part"], x[1]["block"] - x[0])):
+            yield _write_shard(folder, (draft for _, draft in consecutive), ranked_ids)
+
+    columns = "part int, block int, file string, n_documents long, n_tokens long"
+    shards = map_partitions(drafts, write_shards, columns)
+    # One row per file, so this window stays small at any corpus size.
+    start = F.sum("n_tokens").over(Window.orderBy("part", "block")) - F.col("n_tokens")
     return write_table(shards.withColumn("start", start), f"{folder}/manifest")
 
 
@@ -125,36 +111,64 @@ def read_blocks(uri: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield documents.view(_DOCUMENT), ranked_ids.take(ranks)
 
 
-def _file_header(ranked_ids: np.ndarray) -> bytes:
-    return _FILE_HEADER.pack(_MAGIC, len(ranked_ids)) + ranked_ids.tobytes()
+def _draft_blocks(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
+    """The corpus in order, as numbered blocks of documents with their plain ids, compressed."""
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    definition = docs.sparkSession.sparkContext.broadcast(definition)
 
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        part, done = TaskContext.get().partitionId(), 0
+        for batch in batches:
+            ids, lengths = _encoder(definition.value).encode(batch["text"], end_id)
+            documents, bounds = np.empty(len(lengths), _DOCUMENT), ragged.bounds_of(lengths)
+            documents["doc_id"] = batch["doc_id"].fill_null(0).to_numpy()
+            documents["is_null"] = batch["doc_id"].is_null().to_numpy(zero_copy_only=False)
+            documents["n_tokens"] = lengths
+            blocks = ragged.run_bounds(bounds[:-1] // _TOKENS_PER_BLOCK)
+            packed = [zstandard.compress(some, 1) for some in np.split(ids, bounds[blocks[1:-1]])]
+            numbers, done = range(done, done + len(packed)), done + len(packed)
+            yield [[part] * len(packed), numbers, ragged.to_binary(documents, blocks), packed]
+
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    ranged = docs.repartitionByRange("doc_id", F.substring("text", 1, 32))
+    columns = "part int, block int, documents binary, ids binary"
+    return map_partitions(ranged.sortWithinPartitions("doc_id", "text"), tokenize, columns)
 
-def _block(doc_ids: pa.Array, lengths: np.ndarray, ranks: np.ndarray) -> bytes:
-    documents = np.empty(len(lengths), _DOCUMENT)
-    documents["doc_id"] = doc_ids.fill_null(0).to_numpy()
-    documents["is_null"] = doc_ids.is_null().to_numpy(zero_copy_only=False)
-    documents["n_tokens"] = lengths
-    control, data = stream_vbyte.encode(ranks)
-    body = documents.tobytes() + control.tobytes() + data.tobytes()
-    return _BLOCK_HEADER.pack(len(lengths), len(ranks), len(data), zlib.crc32(body)) + body
 
+def _draft_ids(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), TOKEN_ID)
 
-def _ids_by_frequency(docs: DataFrame, definition: Broadcast, end_id: int) -> np.ndarray:
+
+def _ids_by_frequency(drafts: DataFrame) -> np.ndarray:
     """The ids that occur, commonest first. There are no more than the vocabulary holds."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        encoder = _encoder(definition.value)
-        counts = np.zeros(max(encoder.highest_id, end_id) + 1, np.int64)
-        for batch in batches:
-            counts += np.bincount(encoder.encode(batch["text"], end_id)[0], minlength=len(counts))
-        yield [np.flatnonzero(counts), counts[counts > 0]]
+    def count(batch: pa.RecordBatch) -> list:
+        uses = np.bincount(np.concatenate(list(map(_draft_ids, batch["ids"].to_pylist()))))
+        return [np.flatnonzero(uses), uses[uses > 0]]
 
-    counts = map_partitions(docs.select("text"), count, "id long, uses long")
+    counts = map_batches(drafts.select("ids"), count, "id long, uses long")
     totals = counts.groupBy("id").agg(F.sum("uses").alias("uses")).toArrow()
     ranked = totals.sort_by([("uses", "descending"), ("id", "ascending")])
     return ranked["id"].to_numpy().astype(TOKEN_ID)
 
 
+def _write_shard(folder: str, drafts: Iterator[dict], ranked_ids: np.ndarray) -> list:
+    """Write consecutive blocks as one file, and return the columns of its manifest row."""
+    first, n_documents, n_tokens = next(drafts), 0, 0
+    name = f"shards/{first['part']:06d}-{first['block']:06d}-{uuid.uuid4().hex}.svb"
+    rank_of = np.zeros(ranked_ids.max() + 1, TOKEN_ID)
+    rank_of[ranked_ids] = np.arange(len(ranked_ids))
+    with create_file(f"{folder}/{name}") as file:
+        file.write(_FILE_HEADER.pack(_MAGIC, len(ranked_ids)) + ranked_ids.tobytes())
+        for draft in chain([first], drafts):
+            ids, count = _draft_ids(draft["ids"]), len(draft["documents"]) // _DOCUMENT.itemsize
+            control, data = stream_vbyte.encode(rank_of.take(ids))
+            body = draft["documents"] + control.tobytes() + data.tobytes()
+            file.write(_BLOCK_HEADER.pack(count, len(ids), len(data), zlib.crc32(body)) + body)
+            n_documents, n_tokens = n_documents + count, n_tokens + len(ids)
+    return [[first["part"]], [first["block"]], [name], [n_documents], [n_tokens]]
+
+
 class _Encoder:
     """The tokenizers library, asked once per distinct word where that gives the same ids."""
 
