@@ -15,6 +15,8 @@ from tallyhouse.sources.scratch import materialize
 STYLES = 6
 _GROUPS_PER_STYLE = 5
 _SEED = 7
+# K-means runs until no centre moves further than this, in standard deviations.
+_SETTLED = 0.05
 # A spread this small beside the mean, or a correlation eigenvalue this small, is rounding noise.
 _RELATIVE_NOISE = 1e-11
 
@@ -46,8 +48,8 @@ def with_styles(profiles: DataFrame, styles: int = STYLES) -> DataFrame:
         for name, mean, spread in zip(AUDIO_MEASURES, moments.means, moments.spreads)
     ]
     points = profiles.withColumn("features", array_to_vector(F.array(*scores)))
-    model = KMeans(k=styles * _GROUPS_PER_STYLE, initSteps=styles - 1, maxIter=8, seed=_SEED)
-    model = model.fit(points)
+    model = KMeans(k=styles * _GROUPS_PER_STYLE, initSteps=styles - 1, seed=_SEED)
+    model = model.setTol(_SETTLED).setMaxIter(2**31 - 1).fit(points)
     style_of = _merge_groups(model.clusterCenters(), model.summary.clusterSizes, styles)
     cluster = F.get(F.lit(style_of), F.col("prediction")).alias("cluster")
     return model.transform(points).select(*profiles.columns, cluster)

@@ -1,8 +1,9 @@
 """Forecasting daily revenue per category.
 
-A forecast is the category's recent daily mean, times a weekday factor, times the change that the
-same weeks brought in earlier years. Both factors are pooled over the categories, because one
-category's days are too noisy to show them. The whole model is aggregates of daily totals.
+A forecast is the category's level, times a weekday factor, times the change that the same weeks
+brought in earlier years. The level is the mean of all past days, with weights that fade with age.
+Both factors are pooled over the categories, because one category's days are too noisy to show
+them. The whole model is aggregates of daily totals.
 """
 
 import datetime
@@ -18,9 +19,10 @@ from tallyhouse.sources.scratch import materialize
 FIRST_DAY = datetime.date(2025, 10, 1)
 LAST_DAY = datetime.date(2025, 10, 31)
 
-RECENT_DAYS = 56
+HALF_LIFE_DAYS = 21
 YEAR_DAYS = 364  # Whole weeks, so that weekdays line up from year to year.
-SEASON_LIMITS = (0.5, 2.0)
+
+_FADE = 0.5 ** (1 / HALF_LIFE_DAYS)
 
 
 def daily_revenue(shop: Shop) -> DataFrame:
@@ -41,11 +43,10 @@ def forecast(
         F.col("revenue").cast("double"),
         F.datediff(F.lit(first), "day").alias("age"),
     )
-    known_days = history.agg(F.least(F.max("age"), F.lit(RECENT_DAYS))).scalar()
-    recent = F.sum(F.when(F.col("age") <= RECENT_DAYS, F.col("revenue"))).alias("recent")
-    levels = history.groupBy("category").agg(recent).withColumns(
+    all_weights = history.agg(_weight_of_days(F.max("age"))).scalar()
+    levels = history.groupBy("category").agg(_faded_sum("age").alias("faded")).withColumns(
         {
-            "level": F.col("recent") / known_days * _season(history, (last - first).days + 1),
+            "level": F.col("faded") / all_weights * _season(history, (last - first).days + 1),
             "weekdays": _weekday_factors(history),
         }
     )
@@ -59,6 +60,16 @@ def forecast(
     )
 
 
+def _faded_sum(age: str) -> Column:
+    """The revenue of all days whose ``age`` is 1 or more, each at its weight."""
+    return F.sum(F.when(F.col(age) >= 1, F.col("revenue") * F.pow(_FADE, F.col(age) - 1)))
+
+
+def _weight_of_days(days: Column) -> Column:
+    """What the weights of the latest so many days add up to."""
+    return (1 - F.pow(_FADE, days)) / (1 - _FADE)
+
+
 def _weekday_factors(history: DataFrame) -> Column:
     """Seven factors with a mean of 1, Sunday first."""
     sales = history.where("revenue > 0")
@@ -67,20 +78,18 @@ def _weekday_factors(history: DataFrame) -> Column:
 
 
 def _season(history: DataFrame, horizon: int) -> Column:
-    """How the forecast days compared with the recent days in earlier years; 1 without any."""
+    """How the forecast days compared with the level before them in earlier years; 1 without any."""
     years_back = F.floor((F.col("age") + horizon - 1) / YEAR_DAYS)
     aligned = history.withColumns(
         {"years_back": years_back, "age_then": F.col("age") - years_back * YEAR_DAYS}
     )
     years = aligned.where("years_back > 0").groupBy("years_back").agg(
-        F.expr(f"sum(if(age_then BETWEEN 1 AND {RECENT_DAYS}, revenue, 0))").alias("before"),
-        F.expr("sum(if(age_then < 1, revenue, 0))").alias("after"),
+        F.try_divide(_faded_sum("age_then"), _weight_of_days(F.max("age_then"))).alias("before"),
+        F.expr(f"sum(if(age_then < 1, revenue, 0)) / {horizon}").alias("after"),
         F.max("age_then").alias("reach"),
     )
-    usable = years.where(f"reach >= {RECENT_DAYS} AND before > 0")
-    change = F.coalesce(F.sum("after") / horizon / (F.sum("before") / RECENT_DAYS), F.lit(1.0))
-    low, high = map(F.lit, SEASON_LIMITS)
-    return usable.agg(F.least(F.greatest(change, low), high)).scalar()
+    usable = years.where(f"reach >= {HALF_LIFE_DAYS} AND before > 0")
+    return usable.agg(F.coalesce(F.sum("after") / F.sum("before"), F.lit(1.0))).scalar()
 
 
 def forecast_error(

@@ -1,17 +1,18 @@
 """Which products to offer each customer next.
 
-Two products are related if customers tend to buy one soon after the other. Each first purchase is
-linked to the customer's next few, so the links grow with the purchases and not with their square.
-A product's score is the sum of its relatedness to all that the customer has bought. Best sellers
-break ties and fill the list of a customer whose products relate to too few others.
+Products that the same customers buy are gathered into groups. A product's score for a customer is
+their taste for its group, times its share of that group's purchases, and never less than its share
+of all purchases. Every purchase counts, and all work is linear in their number: neither two
+products nor a customer and the catalogue are ever paired.
 """
 
 import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_groups, labelled_union, with_group_totals
+from tallyhouse.operators.keys import winning_rows
 from tallyhouse.operators.ranking import top_per_group, with_rank
 from tallyhouse.operators.tuning import spread
 from tallyhouse.plans.sales.shop import Shop
@@ -20,15 +21,12 @@ from tallyhouse.sources.scratch import materialize
 
 CUTOFF = datetime.date(2025, 7, 1)
 OFFERS = 5
-
-CONTEXT = 3  # How many following purchases each one is linked to.
-MIN_RELATEDNESS = 0.02  # A smaller share of a product's links is taken for chance.
-SMOOTHING = 10  # Links added to every product's total, which discounts rarely bought ones.
+# The groups have settled once a pass dissolves no more than this share of them.
+TOLERANCE = 0.15
 
 _PAIR = ["customer_id", "product_id"]
-_BEST_SELLER_SCORE = MIN_RELATEDNESS / 2
-_SCORE_UNITS = 10**9
-_PURCHASES_PER_SHARD = 10_000
+# Whole numbers add up to the same value in any order, so reruns break ties the same way.
+_VOTE_UNITS = 10**6
 _RANKS_PER_ROW = 10_000
 
 
@@ -39,63 +37,76 @@ def first_purchases(shop: Shop) -> DataFrame:
     return firsts.join(shop.customers, "customer_id", "left_semi")
 
 
-def sharded(purchases: DataFrame) -> DataFrame:
-    """Cluster purchases by customer, splitting the history of a huge account into shards."""
-    shards = F.ceil(F.count("*") / _PURCHASES_PER_SHARD)
-    counted = with_group_totals(purchases, ["customer_id"], {"shards": shards})
-    split = counted.withColumn("shard", F.pmod(F.xxhash64("product_id"), F.col("shards")))
-    return spread(split.drop("shards"), "customer_id", "shard")
-
+def product_groups(history: DataFrame) -> DataFrame:
+    """Each product's ``buyers`` and ``group``, by label propagation between products and customers.
 
-def best_seller_offers(history: DataFrame, k: int = OFFERS) -> DataFrame:
-    """For every customer in ``history``, the ``k`` most widely bought products they lack.
-
-    Someone who owns n products lacks at least ``k`` of the first n + ``k``, so looking that far
-    down the list is exact.
+    Every product starts as a group. A customer favours the group of which they own most beyond
+    what its size would suggest, and a product moves to the group that its buyers favour most.
     """
-    standing = F.struct(-F.count("*"), "product_id").alias("standing")
-    products = materialize(history.groupBy("product_id").agg(standing))
-    ranked = with_rank(products, [], "standing", "seller_rank", descending=False).drop("standing")
-
-    depths = history.groupBy("customer_id").agg((F.count("*") + k).alias("depth"))
-    stretches = depths.selectExpr("*", f"explode(sequence(1L, depth, {_RANKS_PER_ROW})) AS start")
-    wanted = spread(stretches, "customer_id", "start").selectExpr(
-        "customer_id",
-        f"explode(sequence(start, least(depth, start + {_RANKS_PER_ROW - 1}))) AS seller_rank",
-    )
-    # Spark sizes the wanted ranks before their explosion, so it must not choose to broadcast them.
-    listed = wanted.join(ranked.hint("merge"), "seller_rank")
-    unowned = listed.join(history, _PAIR, "left_anti")
-    return top_per_group(unowned, ["customer_id"], ["seller_rank"], k)
+    history = materialize(with_group_totals(history, ["customer_id"], {"purchases": F.count("*")}))
+    buyers = history.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    groups = materialize(buyers.withColumn("group", F.xxhash64("product_id")))
+    total, remaining = max(history.count(), 1), groups.count()
+    while True:
+        owned = join_groups(history, groups, ["product_id"])
+        owned = owned.groupBy("customer_id", "purchases", "group").count()
+        sizes = groups.groupBy("group").agg(F.sum("buyers").alias("size"))
+        surplus = f"floor((count / purchases - size / {total}) * {_VOTE_UNITS}) AS vote"
+        tastes = join_groups(owned, sizes, ["group"]).selectExpr("customer_id", surplus, "group")
+        votes = join_groups(history, winning_rows(tastes, ["customer_id"]), ["customer_id"])
+        votes = votes.groupBy("product_id", "group").agg(
+            F.sum("vote").alias("votes"), F.count("*").alias("buyers")
+        )
+        elected = F.max(F.struct("votes", "group"))["group"].alias("group")
+        groups = votes.groupBy("product_id").agg(F.sum("buyers").alias("buyers"), elected)
+        groups = materialize(groups)
+        before, remaining = remaining, groups.select("group").distinct().count()
+        if remaining >= (1 - TOLERANCE) * before:
+            return groups
 
 
-def related_products(history: DataFrame) -> DataFrame:
-    """From :func:`sharded` purchases, the share of a product's links to each ``related`` one."""
-    in_sequence = Window.partitionBy("customer_id", "shard").orderBy("day", F.xxhash64(*_PAIR))
-    following = F.array(*[F.lead("product_id", n + 1).over(in_sequence) for n in range(CONTEXT)])
-    steps = history.withColumn("following", following).select(
-        "product_id", F.explode(F.array_compact("following")).alias("next")
-    )
-    both_ways = "stack(2, product_id, next, next, product_id) AS (product_id, related)"
-    links = steps.selectExpr(both_ways)
-    counts = links.groupBy("product_id", "related").count()
-    totals = counts.groupBy("product_id").agg((F.sum("count") + SMOOTHING).alias("total"))
-    shares = join_groups(counts, totals, ["product_id"]).selectExpr(
-        "product_id", "related", "count / total AS relatedness"
-    )
-    return shares.where(F.col("relatedness") >= MIN_RELATEDNESS)
+def best_seller_offers(history: DataFrame, k: int = OFFERS) -> DataFrame:
+    """For every customer in ``history``, the ``k`` most widely bought products they lack."""
+    everything = F.lit(0).alias("group")
+    products = history.groupBy("product_id", everything).agg(F.count("*").alias("buyers"))
+    tastes = history.groupBy("customer_id", everything).agg(F.count("*").alias("owned"))
+    leaders = _leaders(tastes.withColumn("taste", F.lit(1)), materialize(products), k)
+    return _best(leaders, history, k)
 
 
 def recommend(history: DataFrame, best_sellers: DataFrame, k: int = OFFERS) -> DataFrame:
     """The ``k`` best products that each customer lacks, with ``position`` and ``score``."""
-    suggested = history.join(materialize(related_products(history)), "product_id").selectExpr(
-        "customer_id", "related AS product_id", "relatedness AS score"
-    )
-    fallback = best_sellers.select(*_PAIR, _BEST_SELLER_SCORE / F.col("seller_rank"))
-    # Whole numbers add up to the same value in any order, so reruns break ties the same way.
-    total = F.sum(F.ceil(F.col("score") * _SCORE_UNITS)) / _SCORE_UNITS
-    scores = suggested.union(fallback).groupBy(_PAIR).agg(total.alias("score"))
-    unowned = scores.join(history, _PAIR, "left_anti")
+    groups = product_groups(history)
+    owned = join_groups(history, groups, ["product_id"]).groupBy("customer_id", "group")
+    owned = materialize(owned.agg(F.count("*").alias("owned")))
+    tastes = with_group_totals(owned, ["customer_id"], {"purchases": F.sum("owned")})
+    # The group's part in the customer's purchases, discounted while they own little of it.
+    tastes = tastes.withColumn("taste", F.expr("owned / (purchases + 1) * owned / (owned + 1)"))
+    scored = _leaders(tastes, groups, k).unionByName(best_sellers.drop("position"))
+    return _best(scored.groupBy(_PAIR).agg(F.max("score").alias("score")), history, k)
+
+
+def _leaders(tastes: DataFrame, groups: DataFrame, k: int) -> DataFrame:
+    """Each customer's ``score`` for the leading products of the groups that they have a taste for.
+
+    Someone who owns n of a group lacks at least ``k`` of its first n + ``k``, so looking that far
+    down is exact.
+    """
+    standing = groups.withColumn("standing", F.struct(-F.col("buyers"), "product_id"))
+    ranked = with_rank(standing, ["group"], "standing", "rank", descending=False)
+    sizes = groups.groupBy("group").agg(F.sum("buyers").alias("size"))
+    ranked = join_groups(ranked, sizes, ["group"])
+
+    starts = f"explode(sequence(1L, owned + {k}, {_RANKS_PER_ROW})) AS start"
+    ranks = f"explode(sequence(start, least(owned + {k}, start + {_RANKS_PER_ROW - 1}))) AS rank"
+    wanted = spread(tastes.selectExpr("*", starts), "customer_id", "group", "start")
+    # Spark sizes the wanted ranks before their explosion, so it must not choose to broadcast them.
+    listed = wanted.selectExpr("*", ranks).join(ranked.hint("merge"), ["group", "rank"])
+    return listed.selectExpr(*_PAIR, "taste * buyers / size AS score")
+
+
+def _best(scored: DataFrame, history: DataFrame, k: int) -> DataFrame:
+    unowned = scored.join(history, _PAIR, "left_anti")
     best = top_per_group(unowned, ["customer_id"], [F.desc("score"), "product_id"], k)
     return best.select("customer_id", "position", "product_id", "score")
 
@@ -115,7 +126,7 @@ def recommend_and_evaluate(
 ) -> DataFrame:
     """Publish offers learnt before ``cutoff``, and their hit rate beside the best sellers'."""
     purchases = materialize(first_purchases(shop))
-    history = materialize(sharded(purchases.where(F.col("day") < cutoff)))
+    history = purchases.where(F.col("day") < cutoff).select(_PAIR)
     later = purchases.where(F.col("day") >= cutoff)
     best_sellers = materialize(best_seller_offers(history))
     with publishing(purchases.sparkSession, output) as run:

@@ -61,7 +61,7 @@ def score(model: PipelineModel, orders: DataFrame) -> DataFrame:
 def quality(scored: DataFrame) -> DataFrame:
     """The area under the ROC curve, and the mean probability beside the true share of delays."""
     labelled = scored.withColumn("label", F.col("delayed").cast("double"))
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="late_probability")
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="late_probability", numBins=0)
     area = F.when(F.min("label") < F.max("label"), evaluator.evaluate(labelled))
     return labelled.agg(
         F.count("*").alias("orders"),

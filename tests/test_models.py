@@ -16,7 +16,14 @@ from tallyhouse.plans.sales.shop import Shop
 from tallyhouse.plans.supply import late_delivery
 from tallyhouse.plans.supply import queries as supply
 from tallyhouse.sources.scratch import materialize
-from tests.support import assert_matches_sql, assert_same_rows, sample_data, sql_rows, stored
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    sample_data,
+    settings,
+    sql_rows,
+    stored,
+)
 
 SCORED_ORDERS = completed("""
 -- uses: order_table
@@ -68,7 +75,7 @@ def test_late_orders_are_predicted_without_peeking(spark, tmp_path):
     assert len(rows) >= 500 and area >= 0.75
     assert abs(rows.late_probability.mean() - rows.delayed.mean()) <= 0.08
     quality = stored(spark, tmp_path, "held_out_quality").first()
-    assert quality.area_under_roc == pytest.approx(area, abs=0.005)
+    assert quality.area_under_roc == pytest.approx(area)
 
     all_late = F.expr("if(year(order_datetime) >= 2025, days_ship_real + 99, days_ship_real)")
     again = late_delivery.train_and_score(orders.withColumn("days_ship_real", all_late))
@@ -144,7 +151,7 @@ def hits_of_offers_and_best_sellers(offers, data_dir):
     return hits
 
 
-def test_offers_beat_best_sellers_without_peeking(spark, tmp_path):
+def test_offers_beat_best_sellers_without_peeking(spark, tmp_path, monkeypatch):
     offers = sales.product_recommendations(spark, sample_data("sf0.01"), str(tmp_path))
     hits = hits_of_offers_and_best_sellers(offers, sample_data("sf0.01"))
     assert hits["related_products"] > hits["best_sellers"]
@@ -153,7 +160,10 @@ def test_offers_beat_best_sellers_without_peeking(spark, tmp_path):
 
     shop = Shop.read(spark, sample_data("sf0.01"))
     earlier = shop.with_orders(F.col("order_date") < recommendations.CUTOFF)
-    assert_same_rows(recommendations.recommend_and_evaluate(earlier), offers)
+    # Nor may it matter how finely the work for a large account is split.
+    monkeypatch.setattr(recommendations, "_RANKS_PER_ROW", 2)
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        assert_same_rows(recommendations.recommend_and_evaluate(earlier), offers)
 
 
 def test_every_buyer_gets_offers_while_candidates_last(spark, odd_data):
