@@ -1,13 +1,28 @@
-"""Suggesting corrections for rare spellings that lie close to common ones."""
+"""Unifying spellings, and suggesting corrections for rare ones that lie close to common ones."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import null_if_missing, strip
+from tallyhouse.functions.text import ignoring_case_and_accents, null_if_missing, strip
+from tallyhouse.operators.joins import join_groups, with_group_totals
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.operators.similarity import close_texts
 
 
+def unify_spellings(rows: DataFrame, *columns: str) -> DataFrame:
+    """Give values that differ only in case or accents the first of their spellings by code point.
+
+    Whatever groups the result by exact text then groups as a database that ignores both would.
+    """
+    for column in columns:
+        spellings = rows.select(column).distinct()
+        folded = spellings.withColumn("_folded", ignoring_case_and_accents(column))
+        chosen = with_group_totals(folded, ["_folded"], {"_chosen": F.min(column)}).drop("_folded")
+        rows = join_groups(rows, chosen, [column])
+        rows = rows.withColumn(column, F.col("_chosen")).drop("_chosen")
+    return rows
+
+
 def spelling_counts(rows: DataFrame, column: str) -> DataFrame:
     """Rows per stripped, lower-cased ``spelling`` in a column, leaving out missing values."""
     spelling = F.lower(strip(null_if_missing(column))).alias("spelling")
@@ -25,9 +40,8 @@ def spelling_fixes(
     candidates = counts.where(F.col("row_count") >= min_ratio).selectExpr(
         f"{scope} AS _scope", "spelling AS suggestion", "row_count AS _support"
     )
-    eligible = F.expr(f"{scope} = _scope AND spelling != suggestion") & (
-        F.col("_support") >= F.col("row_count") * min_ratio
-    )
-    pairs = close_texts(counts, "spelling", candidates, "suggestion", max_edits, eligible)
+    eligible = F.expr(f"spelling != suggestion AND _support >= row_count * {min_ratio}")
+    scopes = (scope, "_scope")
+    pairs = close_texts(counts, "spelling", candidates, "suggestion", max_edits, eligible, scopes)
     best = top_per_group(pairs, [scope, "spelling"], [F.desc("_support"), "suggestion"], 1)
     return best.select(scope, "spelling", "row_count", "suggestion", "edits")

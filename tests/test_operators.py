@@ -9,7 +9,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import cleaning, cooccurrence, keys, profiling, ranking, teams, timeline
+from tallyhouse.operators import (
+    cleaning,
+    cooccurrence,
+    keys,
+    profiling,
+    ranking,
+    similarity,
+    teams,
+    timeline,
+)
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.similarity import close_texts
 from tests import brute_force
@@ -171,6 +180,31 @@ def test_close_texts_finds_all_pairs_at_every_length(spark, generator, max_edits
     )
 
 
+def test_close_texts_stays_exact_where_texts_share_long_pieces(spark, generator, monkeypatch):
+    monkeypatch.setattr(similarity, "TEXTS_PER_PIECE", 3)
+    family = ["".join(generator.choices("ab", k=80)), "a" * 70]
+    while len(family) < 120:
+        word, at = generator.choice(family), generator.randint(0, 80)
+        typed = generator.choice(["", "a", chr(0x1F3B5)])
+        family.append(word[:at] + typed + word[at + generator.randint(0, 1) :])
+    texts = set(family)
+    table = spark.createDataFrame(zip(texts), "a string")
+    measured = [(a, b, brute_force.edits(a, b, 2)) for a in texts for b in texts]
+    assert_same_rows(
+        close_texts(table, "a", table.toDF("b"), "b", 2, F.lit(True)),
+        [pair for pair in measured if pair[2] <= 2],
+    )
+
+
+def test_texts_from_one_template_are_not_all_compared(spark, generator):
+    marks = [chr(0x4E00 + n) for n in range(2000)]
+    template = "Held at the depot under the mark {}, pending an inspection by customs"
+    texts = [template.format("".join(generator.choices(marks, k=4))) for _ in range(50_000)]
+    table = spark.createDataFrame(zip(texts), "a string")
+    candidates = similarity.candidate_pairs(table, "a", table.toDF("b"), "b", 2)
+    assert candidates.where("a != b").count() < len(texts)
+
+
 def test_periods_continue_across_weeks(spark, generator):
     start = datetime.datetime(2025, 1, 1)
     readings, expected = [], []
