@@ -48,11 +48,26 @@ def title_case(text: Column) -> Column:
     """Capitalize every run of letters: ``o'lum 3rd`` becomes ``O'Lum 3Rd``.
 
     ``initcap`` starts a word only after a space, so where a run follows anything else, each run
-    borrows a space that is taken away again afterwards.
+    borrows a space that is taken away again afterwards. It also prefers title case to upper case,
+    which differ for ``ß`` and some letters beyond Latin-1, so such text goes run by run.
     """
+    runs = F.regexp_extract_all(text, F.lit(r"\p{L}+|\P{L}+"), 0)
+    capitalized = F.transform(
+        runs, lambda run: F.when(run.rlike(r"\p{L}"), _capitalized(run)).otherwise(run)
+    )
     spaced = F.regexp_replace(text, r"\p{L}+", " $0")
     by_runs = F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
-    return F.when(text.rlike(r"[^\p{L} ]\p{L}"), by_runs).otherwise(F.initcap(text))
+    return (
+        F.when(text.rlike(r"[^\x00-\xDE\xE0-\xFF]"), F.array_join(capitalized, ""))
+        .when(text.rlike(r"[^\p{L} ]\p{L}"), by_runs)
+        .otherwise(F.initcap(text))
+    )
+
+
+def _capitalized(word: Column) -> Column:
+    """The rest is cut from the whole word in lower case, so that a final sigma is seen as one."""
+    first = F.left(word, F.lit(1))
+    return F.concat(F.upper(first), F.substr(F.lower(word), F.length(F.lower(first)) + 1))
 
 
 def underscored(text: Column | str) -> Column:

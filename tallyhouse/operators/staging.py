@@ -11,7 +11,7 @@ from tallyhouse.functions.numbers import number_sql, plain_number_pattern
 from tallyhouse.functions.text import literal
 from tallyhouse.operators.cleaning import Rule
 from tallyhouse.operators.profiling import per_column
-from tallyhouse.sources.csv_files import MALFORMED_LINE
+from tallyhouse.sources.csv_files import MALFORMED_LINE, WRONG_FIELD_COUNT
 
 REFUSAL_COLUMNS = ("reason", "raw_row")
 
@@ -46,7 +46,7 @@ def judge_rows(raw: DataFrame, fields: Sequence[Field]) -> DataFrame:
     reason = f"get(array({complaints}), array_min({_misfit_positions(fields)}))"
     delivered = f"to_json(struct({', '.join(field.name for field in fields)}))"
     if MALFORMED_LINE in raw.columns:
-        reason = f"if({MALFORMED_LINE} IS NULL, {reason}, 'wrong number of fields')"
+        reason = f"if({MALFORMED_LINE} IS NULL, {reason}, '{WRONG_FIELD_COUNT}')"
         delivered = f"coalesce({MALFORMED_LINE}, {delivered})"
     return raw.selectExpr("*", f"{reason} AS reason").selectExpr(
         *[f"{_value(field)} AS {field.name}" for field in fields],

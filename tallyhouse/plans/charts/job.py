@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.profiling import duplicate_counts
 from tallyhouse.plans.charts import entries, leaderboards
-from tallyhouse.sources.csv_files import read_csv
+from tallyhouse.sources.csv_files import read_lines
 from tallyhouse.sources.outputs import publishing
 from tallyhouse.sources.scratch import materialize
 
@@ -25,21 +25,23 @@ def run_chart_reports(
 
     Repeated rows are reported but still count. ``stop_on_unreadable`` refuses files in which an
     audio measure is not a number; otherwise such cells are logged and read as null.
+    Lines with a wrong number of fields are set aside in ``quarantine``.
     """
-    cells = read_csv(spark, csv_path, multiline=multiline)
-    marked = materialize(entries.typed_entries(cells, mark_unreadable=True))
-    entries.check_measures(marked, stop_on_unreadable)
-    typed = marked.drop(entries.UNREADABLE)
-    cleaned = entries.usable_entries(typed)
+    lines = read_lines(spark, csv_path, multiline=multiline)
     with publishing(spark, output) as run:
+        marked = run.set_aside_malformed(entries.typed_entries(lines, mark_unreadable=True))
+        entries.check_measures(marked, stop_on_unreadable)
+        typed = marked.drop(entries.UNREADABLE)
+        cleaned = entries.usable_entries(typed)
+        totals = materialize(leaderboards.song_totals(cleaned))
         written = run.write_tables(
             {
-                "leaderboards": leaderboards.all_boards(cleaned, countries, artist),
+                "leaderboards": leaderboards.all_boards(totals, countries, artist),
                 "missing_values": entries.missing_values(typed),
                 "duplicate_rows": duplicate_counts(typed),
                 "countries": leaderboards.country_summary(cleaned),
                 "release_dates": leaderboards.release_date_counts(cleaned),
-                "artists": leaderboards.unique_artists(cleaned),
+                "artists": leaderboards.unique_artists(totals),
             }
         )
         if export_cleaned:

@@ -1,7 +1,8 @@
 """Counts and popularity leaderboards.
 
 Means are taken over chart rows, so a song counts once for each day and country it appears in.
-Songs are told apart by title, not by track id.
+Songs are told apart by title, not by track id. Every board takes either entries or their
+:func:`song_totals`, with the same result.
 """
 
 from collections.abc import Sequence
@@ -36,6 +37,13 @@ def release_date_counts(entries: DataFrame) -> DataFrame:
     return value_counts(entries.select(shown.alias("album_release_date")), "album_release_date")
 
 
+def song_totals(entries: DataFrame) -> DataFrame:
+    """Per country, song and credit: the summed popularity ``points`` of its ``rated`` entries."""
+    return entries.groupBy("country", "song_name", "artists").agg(
+        F.sum(POPULARITY).alias("points"), F.count(POPULARITY).alias("rated")
+    )
+
+
 def unique_artists(entries: DataFrame) -> DataFrame:
     """Every credited artist, once."""
     return explode_artists(entries).select("artist").distinct()
@@ -128,4 +136,6 @@ def best_first(label: str) -> list[Column]:
 
 
 def _mean_popularity(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.avg(POPULARITY).alias(POPULARITY))
+    of_totals = F.try_divide(F.sum("points"), F.sum("rated"))
+    mean = F.avg(POPULARITY) if POPULARITY in rows.columns else of_totals
+    return rows.groupBy(*keys).agg(mean.alias(POPULARITY))

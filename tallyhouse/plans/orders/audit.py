@@ -12,7 +12,7 @@ KEPT = "kept"
 
 
 def outcomes(raw: DataFrame) -> DataFrame:
-    """Each input row once per ``policy``, with its ``outcome``, ``amount`` and ``raw`` cells."""
+    """Each input row once per ``policy``, with ``outcome``, ``amount`` and, if dropped, ``raw``."""
     text = [name for name, data_type in cleaning.CLEANED.columns.items() if data_type == "string"]
     strictly = F.struct(*[cleaning.strict_text(name).alias(name) for name in text])
     strict_faults = {
@@ -31,7 +31,8 @@ def outcomes(raw: DataFrame) -> DataFrame:
     duplicate = F.when(F.col("line") != F.col("original"), "duplicate")
     decided = marked.withColumn("lenient", F.coalesce("fault", duplicate))
     stacked = decided.unpivot(["amount", "raw"], ["strict", "lenient"], "policy", "outcome")
-    return stacked.fillna({"outcome": KEPT})
+    dropped_cells = F.when(F.col("outcome").isNotNull(), F.col("raw"))
+    return stacked.withColumn("raw", dropped_cells).fillna({"outcome": KEPT})
 
 
 def dropped_rows(decided: DataFrame) -> DataFrame:

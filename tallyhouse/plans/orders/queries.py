@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.plans.orders import audit, cleaning, reports
 from tallyhouse.plans.orders.cleaning import MESSY_ORDERS
 from tallyhouse.sources.outputs import publishing
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, materialize_in_order
 
 
 def clean_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,14 +46,14 @@ def similar_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.similar_names(clean_strict(spark, data_dir))
 
 
-def top_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten largest distinct orders."""
-    return reports.top_orders(clean_dedup(spark, data_dir))
+def top_orders(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` largest distinct orders."""
+    return reports.top_orders(clean_dedup(spark, data_dir), k)
 
 
 def customer_spend(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export as CSV, and return, all distinct orders by amount with their customer's total."""
-    orders = reports.customer_spend(materialize(clean_dedup(spark, data_dir)))
+    orders = materialize_in_order(reports.customer_spend(materialize(clean_dedup(spark, data_dir))))
     with publishing(spark, output) as run:
         run.write_csv("total_spend", orders)
     return orders
@@ -61,7 +61,7 @@ def customer_spend(spark: SparkSession, data_dir: str, output: str | None = None
 
 def cleaning_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """What each cleaning policy keeps and drops; the dropped rows are stored in a quarantine."""
-    outcomes = audit.outcomes(MESSY_ORDERS.read(spark, data_dir))
+    outcomes = materialize(audit.outcomes(MESSY_ORDERS.read(spark, data_dir)))
     with publishing(spark, output) as run:
         run.write_table("quarantine", audit.dropped_rows(outcomes))
     return audit.summary(outcomes)

@@ -20,11 +20,16 @@ class CustomerRegistry:
         self._table = BucketedTable(spark, folder, CUSTOMERS, by_id_range("customer_id"))
 
     def register(self, orders: DataFrame) -> None:
-        """Append, as the next load, the names of cleaned orders that are not stored yet."""
+        """Append, as the next load, the names of cleaned orders that are not stored yet.
+
+        Orders without a new name, such as a load that is sent again, do not count as a load.
+        """
         batch = Batch("load", self._table.applied().get("load", 0) + 1)
         stored = self.read()
         offered, known = orders.select("customer_name"), stored.select("customer_name")
         new = materialize(unseen_rows(offered, known))
+        if new.isEmpty():
+            return
         highest = stored.agg(F.max("customer_id")).first()[0] or 0
         numbered = with_consecutive_ids(new, "customer_id", "customer_name", start=highest + 1)
         self._table.append(batch, numbered.withColumn("load_number", F.lit(batch.number)))

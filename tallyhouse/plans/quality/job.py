@@ -5,9 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.concurrency import run_each
 from tallyhouse.operators.joins import labelled_union
 from tallyhouse.operators.profiling import infer_types, typed_as_inferred
-from tallyhouse.sources.csv_files import read_csv
+from tallyhouse.sources.csv_files import read_lines
 from tallyhouse.sources.outputs import publishing
 
 
@@ -17,10 +18,18 @@ def run_csv_import(
     output: str | None = None,
     multiline: bool = True,
 ) -> DataFrame:
-    """Publish named CSV inputs as typed tables, and return the types inferred."""
-    cells = {name: read_csv(spark, path, multiline=multiline) for name, path in csv_paths.items()}
-    profiles = {name: infer_types(rows) for name, rows in cells.items()}
+    """Publish named CSV inputs as typed tables, and return the types inferred.
+
+    Lines with a wrong number of fields are set aside under ``quarantine``.
+    """
+
+    def read(name: str) -> DataFrame:
+        lines = read_lines(spark, csv_paths[name], multiline=multiline)
+        return run.set_aside_malformed(lines, f"quarantine/{name}")
+
     with publishing(spark, output) as run:
+        cells = dict(zip(csv_paths, run_each(spark, read, csv_paths)))
+        profiles = {name: infer_types(rows) for name, rows in cells.items()}
         types = run.write_table("inferred_types", labelled_union("table_name", profiles))
         run.write_tables(
             {

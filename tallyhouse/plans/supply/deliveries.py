@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import run_each
-from tallyhouse.operators.keys import upsert
+from tallyhouse.operators.keys import upsert, winning_rows
 from tallyhouse.plans.supply.warehouse import (
     ENTITIES,
     PRODUCTS,
@@ -13,7 +13,7 @@ from tallyhouse.plans.supply.warehouse import (
     Warehouse,
     columns_for,
 )
-from tallyhouse.sources.bucketed import Batch, BucketedTable, by_id_range
+from tallyhouse.sources.bucketed import CHANGE, Batch, ChangeLog
 from tallyhouse.sources.outputs import publishing
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Table
@@ -24,15 +24,19 @@ class StoredEntity:
 
     def __init__(self, spark: SparkSession, folder: str, entity: Entity) -> None:
         self.entity = entity
-        self.table = BucketedTable(spark, folder, entity.tracked, by_id_range(entity.table.key))
+        self.table = ChangeLog(spark, folder, entity.tracked)
 
     def merge(self, batch: Batch, staged: DataFrame) -> None:
-        """Let staged lines compete with the stored winners of their keys."""
-        self.table.merge(
-            batch,
-            self.entity.versions(staged),
-            lambda stored, incoming: self.entity.winners(incoming.unionByName(stored)),
-        )
+        """Append the best version of each key in ``staged``. Nothing stored is read for it."""
+        self.table.append(batch, self.entity.winners(self.entity.versions(staged)))
+
+    def read(self) -> DataFrame:
+        """The version of each key that wins over all batches."""
+        return self.entity.winners(self.table.read().drop(CHANGE))
+
+    def compact(self) -> None:
+        """Drop the versions that have lost. Run it now and then, between two batches."""
+        self.table.compact(self.entity.winners)
 
 
 class IncrementalWarehouse:
@@ -57,15 +61,19 @@ class IncrementalWarehouse:
 
     def deliveries(self) -> set[str]:
         """The deliveries that all four tables have taken."""
-        return set.intersection(*[set(store.table.applied()) for store in self._stores])
+        return set.intersection(*[store.table.sources() for store in self._stores])
 
     def read(self) -> Warehouse:
         """The tables as they stand."""
-        return Warehouse(*[store.table.read().drop(SOURCE_LINE) for store in self._stores])
+        return Warehouse(*[store.read().drop(SOURCE_LINE) for store in self._stores])
+
+    def compact(self) -> None:
+        """Drop superseded versions from all four tables. This changes no result."""
+        run_each(self._spark, StoredEntity.compact, self._stores)
 
     def validate(self) -> dict[str, DataFrame]:
         """Require sound primary keys, and publish and return the rows that lack a parent."""
-        warehouse = self.read()
+        warehouse = Warehouse(*run_each(self._spark, materialize, vars(self.read()).values()))
         warehouse.require_primary_keys()
         with publishing(self._spark, f"{self._folder}/checks") as run:
             return run.write_tables(warehouse.orphans())
@@ -74,28 +82,30 @@ class IncrementalWarehouse:
 class ProductCatalogue:
     """A product table in which the latest delivery always wins, whatever its line ids."""
 
-    TABLE = Table(
-        "product_catalogue", {**PRODUCTS.table.columns, "action": "string", "delivery": "string"}
-    )
+    TABLE = Table("product_catalogue", {**PRODUCTS.table.columns, "delivery": "string"})
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = BucketedTable(spark, folder, self.TABLE, by_id_range(self.TABLE.key))
+        self._table = ChangeLog(spark, folder, self.TABLE)
 
     def upsert(self, delivery: str, staged: DataFrame) -> DataFrame:
         """Insert or overwrite the products of the named delivery, unless that was done before.
 
-        Returns all stored products with the ``action`` that this delivery took on them.
+        Only those products are written. Returns all stored products with the ``action`` that this
+        delivery took on them.
         """
-
-        def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            return upsert(stored, incoming, self.TABLE.key).withColumn("delivery", F.lit(delivery))
-
-        batch = Batch(delivery)
-        if not self._table.has_applied(batch):
-            self._table.merge(batch, materialize(PRODUCTS.derive(staged)), combine)
-        action = F.when(F.col("delivery") == delivery, F.col("action")).otherwise("kept")
-        return self._table.read().withColumn("action", action).drop("delivery")
+        products = PRODUCTS.derive(staged).withColumn("delivery", F.lit(delivery))
+        self._table.append(Batch(delivery), products)
+        versions, is_own = self._table.read(), F.col("delivery") == delivery
+        incoming = self._latest(versions).where(is_own).drop("delivery", CHANGE)
+        return upsert(self._latest(versions.where(~is_own)), incoming, self.TABLE.key)
 
     def read(self) -> DataFrame:
         """The products as they stand."""
-        return self._table.read().drop("action", "delivery")
+        return self._latest(self._table.read()).drop("delivery", CHANGE)
+
+    def compact(self) -> None:
+        """Drop overwritten versions, and with them the record of what past deliveries changed."""
+        self._table.compact(self._latest)
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        return winning_rows(versions, [self.TABLE.key], F.col(CHANGE))

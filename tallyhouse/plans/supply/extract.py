@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import MONTH_FIRST_WITH_TIME, to_timestamp
 from tallyhouse.operators.staging import REFUSAL_COLUMNS, Field, fitting_rows, judge_rows
-from tallyhouse.sources.csv_files import LATIN_1, by_position
+from tallyhouse.sources.csv_files import LATIN_1, read_by_position
 from tallyhouse.sources.outputs import Run
 from tallyhouse.sources.tables import Table, write_table
 
@@ -104,7 +104,7 @@ def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_csv(run: Run, csv_path: str, multiline: bool = True) -> Load:
     """Load Latin-1 CSV by position into the run's staging table and quarantine, in one pass."""
-    cells = by_position(run.spark.read, EXTRACT.columns, LATIN_1, multiline).csv(csv_path)
+    cells = read_by_position(run.spark.read, csv_path, EXTRACT.columns, LATIN_1, multiline)
     outcome = F.expr("if(reason IS NULL, 'staged', 'refused')")
     judged = judge_rows(cells, FIELDS).withColumn("outcome", outcome)
     stored = write_table(judged, run.path("load"), partition_by="outcome")

@@ -29,8 +29,9 @@ def run_warehouse_load(
     """Rebuild the database from the export and return its counts and KPIs, one row per metric.
 
     Nothing is published until all tables are written and their primary keys checked. The database
-    is then switched over, parents first. Rows whose reference has no parent are kept and listed.
-    Passwords go no further than staging and its quarantine.
+    is then switched over, parents first; after a stop in that step, a rerun completes it. Rows
+    whose reference has no parent are kept and listed. Passwords go no further than staging and its
+    quarantine.
     """
     with publishing(spark, output) as run:
         load = extract.load_csv(run, csv_path, multiline)
@@ -75,7 +76,7 @@ def _kpi_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 
 def _recreate_database(run: Run, name: str) -> None:
-    database = Database.create(run.spark, name, run.folder)
+    database = Database.create(run.spark, name, run.output)
     database.recreate_table(extract.STAGING, run.path(extract.STAGING_FOLDER))
     database.recreate_table(extract.QUARANTINE, run.path(extract.QUARANTINE_FOLDER))
     for entity in ENTITIES:

@@ -1,4 +1,4 @@
-"""The orders table, stored for quick lookups."""
+"""Orders, their lines and customers, stored for quick lookups."""
 
 import datetime
 from dataclasses import dataclass
@@ -6,11 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.supply.warehouse import ORDERS
-from tallyhouse.sources.clustered import FOLDER, in_folder_of, write_clustered
+from tallyhouse.plans.supply.warehouse import CUSTOMERS, ORDER_ITEMS, ORDERS
+from tallyhouse.sources.clustered import FOLDER, in_folder_of, in_key_ranges, write_clustered
 from tallyhouse.sources.outputs import published, publishing
 
-_NAME = "orders_by_region"
+_ORDERS = "orders_by_region"
+_CUSTOMERS = "customers_by_country"
+_LINE_COPIES = {"lines_by_order": "order_id", "lines_by_product": "product_card_id"}
 
 
 @dataclass(frozen=True)
@@ -28,13 +30,13 @@ class OrderLookup:
         """Lay ``orders`` out anew in ``output``."""
         with publishing(orders.sparkSession, output) as run:
             order = ["order_datetime", "order_id"]
-            return cls(write_clustered(orders, run.path(_NAME), "order_region", order))
+            return cls(write_clustered(orders, run.path(_ORDERS), "order_region", order))
 
     @classmethod
     def open(cls, spark: SparkSession, output: str) -> "OrderLookup":
         """Use the layout that was last written to ``output``."""
         reader = spark.read.schema(f"{ORDERS.table.schema}, {FOLDER} string")
-        return cls(reader.parquet(published(spark, output).path(_NAME)))
+        return cls(reader.parquet(published(spark, output).path(_ORDERS)))
 
     def all(self) -> DataFrame:
         """Every order."""
@@ -69,3 +71,74 @@ class OrderLookup:
             F.min("order_datetime").alias("first_order"),
             F.max("order_datetime").alias("last_order"),
         )
+
+
+@dataclass(frozen=True)
+class LineLookup:
+    """Two copies of the order lines, each sorted by one key, so that a lookup skips most files."""
+
+    by_order: DataFrame
+    by_product: DataFrame
+
+    @classmethod
+    def write(cls, lines: DataFrame, output: str | None = None) -> "LineLookup":
+        """Lay ``lines`` out anew in ``output``. They are read four times, so store them first."""
+        copies = {n: in_key_ranges(lines, key, "order_item_id") for n, key in _LINE_COPIES.items()}
+        with publishing(lines.sparkSession, output) as run:
+            return cls(*run.write_tables(copies).values())
+
+    @classmethod
+    def open(cls, spark: SparkSession, output: str) -> "LineLookup":
+        """Use the layout that was last written to ``output``."""
+        run, reader = published(spark, output), spark.read.schema(ORDER_ITEMS.table.schema)
+        return cls(*[reader.parquet(run.path(name)) for name in _LINE_COPIES])
+
+    def of_order(self, order_id: int) -> DataFrame:
+        """The lines of one order."""
+        return self.by_order.where(F.col("order_id") == order_id)
+
+    def of_product(self, product_card_id: int) -> DataFrame:
+        """The lines that sold one product."""
+        return self.by_product.where(F.col("product_card_id") == product_card_id)
+
+    def products(self) -> DataFrame:
+        """Lines, orders and units for each product."""
+        return self.by_product.groupBy("product_card_id").agg(
+            F.count("*").alias("lines"),
+            F.count_distinct("order_id").alias("orders"),
+            F.sum("order_item_quantity").alias("units"),
+        )
+
+
+@dataclass(frozen=True)
+class CustomerLookup:
+    """Customers in one folder per country, each file sorted by state."""
+
+    stored: DataFrame
+
+    @classmethod
+    def write(cls, customers: DataFrame, output: str | None = None) -> "CustomerLookup":
+        """Lay ``customers`` out anew in ``output``."""
+        with publishing(customers.sparkSession, output) as run:
+            order = ["state", "customer_id"]
+            return cls(write_clustered(customers, run.path(_CUSTOMERS), "country", order))
+
+    @classmethod
+    def open(cls, spark: SparkSession, output: str) -> "CustomerLookup":
+        """Use the layout that was last written to ``output``."""
+        reader = spark.read.schema(f"{CUSTOMERS.table.schema}, {FOLDER} string")
+        return cls(reader.parquet(published(spark, output).path(_CUSTOMERS)))
+
+    def in_country(self, country: str | None) -> DataFrame:
+        """The customers of one exactly spelt country, or those without a country."""
+        return self.stored.where(in_folder_of(country)).drop(FOLDER)
+
+    def in_state(self, country: str, state: str) -> DataFrame:
+        """The customers in one state of one country."""
+        return self.in_country(country).where(F.col("state") == state)
+
+    def places(self) -> DataFrame:
+        """Customers and their cities for each country and state."""
+        return self.stored.groupBy("country", "state").agg(
+            F.count("*").alias("customers"), F.count_distinct("city").alias("cities")
+        )

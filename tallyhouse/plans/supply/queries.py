@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.keys import conflicting_keys, orphan_rows
 from tallyhouse.plans.supply import late_delivery, reports
 from tallyhouse.plans.supply.extract import read_staged
-from tallyhouse.plans.supply.lookups import OrderLookup
+from tallyhouse.plans.supply.lookups import CustomerLookup, LineLookup, OrderLookup
 from tallyhouse.plans.supply.warehouse import (
     CUSTOMERS,
     ORDER_ITEMS,
@@ -117,6 +117,18 @@ def orders_by_place(spark: SparkSession, data_dir: str, output: str | None = Non
     return OrderLookup.write(ORDERS.derive(read_staged(spark, data_dir)), output).places()
 
 
+def lines_by_product(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Lay the lines out for lookups by order and by product, and summarize the stored copy."""
+    lines = materialize(ORDER_ITEMS.derive(read_staged(spark, data_dir)))
+    return LineLookup.write(lines, output).products()
+
+
+def customers_by_place(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Lay the customers out for lookups by country and state, and summarize the stored copy."""
+    table = materialize(CUSTOMERS.derive(read_staged(spark, data_dir)))
+    return CustomerLookup.write(table, output).places()
+
+
 def late_delivery_scores(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

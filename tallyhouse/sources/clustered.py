@@ -15,13 +15,16 @@ def write_clustered(rows: DataFrame, path: str, by: str, sort_by: Sequence[str])
     written by many tasks and each file covers a narrow range that scans can skip. End ``sort_by``
     with a unique column to spread equal values too.
     """
-    order = [FOLDER, *sort_by]
     filed = rows.withColumn(FOLDER, _folder_name(F.col(by)))
-    ranged = filed.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranged.write.partitionBy(FOLDER).parquet(path)
+    in_key_ranges(filed, FOLDER, *sort_by).write.partitionBy(FOLDER).parquet(path)
     return rows.sparkSession.read.schema(filed.schema).parquet(path)
 
 
+def in_key_ranges(rows: DataFrame, *keys: str) -> DataFrame:
+    """Arrange rows so that each file written from them covers its own range of ``keys``."""
+    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+
 def in_folder_of(value: str | None) -> Column:
     """A filter for the rows filed under ``value``, which opens no other folder."""
     return F.col(FOLDER) == _folder_name(F.lit(value).cast("string"))

@@ -1,22 +1,30 @@
 """CSV as spreadsheets and databases write it: doubled quotes, and line breaks inside quotes.
 
-A file with quoted line breaks cannot be split, so reading runs one task per file. Deliver a large
-export as many files, or pass ``multiline=False`` if no cell holds a line break.
+A file with quoted line breaks cannot be split, so one task has to cut it into cells. The cells of a
+large file are dealt out at once, and all further work runs in parallel. To spread the cutting too,
+deliver an export as many files, or pass ``multiline=False`` if no cell holds a line break.
 """
 
+import math
+import re
 from collections.abc import Iterable
-from typing import TypeVar
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
-Reader = TypeVar("Reader", DataFrameReader, DataStreamReader)
+from tallyhouse.concurrency import run_each
+from tallyhouse.functions.text import identifier
+from tallyhouse.sources.files import Folder
 
 UTF_8 = "UTF-8"
 LATIN_1 = "ISO-8859-1"
 MALFORMED_LINE = "malformed_line"
+WRONG_FIELD_COUNT = "wrong number of fields"
 ROWS_PER_FILE = 1_000_000
+# The least and the most text that is worth a task of its own.
+TASK_BYTES = (8 << 20, 128 << 20)
 
 _DIALECT = {
     "escape": '"',
@@ -26,6 +34,7 @@ _DIALECT = {
 }
 # Spark tells null from empty text only if the null marker is some other text.
 _NEVER_WRITTEN = "\0null\0"
+_DOS_HEADER = re.compile(rb'(?:"[^"]*+"|[^\r\n])*+\r')
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -39,36 +48,81 @@ def write_csv(
 
 def read_csv(
     spark: SparkSession, path: str, encoding: str = UTF_8, multiline: bool = True
+) -> DataFrame:
+    """Like :func:`read_lines`, but a line with too few or too many fields fails the query."""
+    lines, line = read_lines(spark, path, encoding, multiline), F.col(MALFORMED_LINE)
+    refusal = F.raise_error(F.concat(F.lit(f"Wrong number of fields in {path}: "), line))
+    return lines.where(F.when(line.isNull(), True).otherwise(refusal)).drop(MALFORMED_LINE)
+
+
+def read_lines(
+    spark: SparkSession, path: str, encoding: str = UTF_8, multiline: bool = True
 ) -> DataFrame:
     """Read every cell as text under the header exactly as written; empty cells are null.
 
+    A line with too few or too many fields is also kept whole in the column ``malformed_line``.
     Refuses a header that names a column twice, and a file whose header differs from the others.
     """
-    options = {**_DIALECT, "encoding": encoding, "multiLine": multiline}
-    first_line = spark.read.options(**options).csv(path).first()
+    header = read_header(spark, path, encoding, multiline)
+    reader = spark.read.option("enforceSchema", False)
+    return read_by_position(reader, path, header, encoding, multiline)
+
+
+def read_header(
+    spark: SparkSession, path: str, encoding: str = UTF_8, multiline: bool = True
+) -> list[str]:
+    """The column names in the first line of a file."""
+    reader = spark.read.options(**_DIALECT, encoding=encoding, multiLine=multiline)
+    first_line = reader.csv(path).first()
     if first_line is None:
         raise ValueError(f"No header line in {path}")
     header = [(name or "").removeprefix(_BYTE_ORDER_MARK) for name in first_line]
-    if "" in header or len({name.lower() for name in header}) < len(header):
+    if "" in header or len({name.lower() for name in header} - {MALFORMED_LINE}) < len(header):
         raise ValueError(f"The header in {path} has empty or repeated names: {header}")
-    reader = spark.read.options(**options).schema(_text_schema(header))
-    return reader.csv(path, header=True, enforceSchema=False)
+    return header
 
 
-def by_position(
-    reader: Reader, columns: Iterable[str], encoding: str = UTF_8, multiline: bool = True
-) -> Reader:
-    """Set a batch or stream reader to take cells as text by position, skipping each first line.
+def read_by_position(
+    reader: DataFrameReader | DataStreamReader,
+    path: str,
+    columns: Iterable[str],
+    encoding: str = UTF_8,
+    multiline: bool = True,
+) -> DataFrame:
+    """Like :func:`read_lines` for a batch or a stream, skipping each file's first line unread.
 
-    A line with too few or too many fields is also kept whole in the column ``malformed_line``.
+    Lines may end in LF or CRLF. Left to find out which, Spark would rewrite those inside quotes.
     """
-    return reader.schema(_text_schema([*columns, MALFORMED_LINE])).options(
+    names = list(columns)
+    reader = reader.schema(_text_schema([*names, MALFORMED_LINE])).options(
         **_DIALECT,
         header=True,
         encoding=encoding,
         multiLine=multiline,
         columnNameOfCorruptRecord=MALFORMED_LINE,
     )
+    if not multiline:
+        lines = reader.csv(path)
+    elif isinstance(reader, DataStreamReader):
+        lines = _without_final_return(reader.csv(path, lineSep="\n"), names[-1])
+    else:
+        lines = _read_whole_files(reader, path)
+    # Spark counts a line's fields only if it reads them all, so the verdict must depend on each.
+    cells = F.concat_ws(",", *map(identifier, names))
+    line = F.when(F.col(MALFORMED_LINE) == "", cells).otherwise(F.col(MALFORMED_LINE))
+    return lines.withColumn(MALFORMED_LINE, line)
+
+
+def sound_lines(lines: DataFrame) -> DataFrame:
+    """The rows that had the right number of fields."""
+    return lines.where(F.col(MALFORMED_LINE).isNull()).drop(MALFORMED_LINE)
+
+
+def malformed_lines(lines: DataFrame) -> DataFrame:
+    """The other lines, as the ``reason`` and ``raw_row`` of a quarantine."""
+    return lines.where(F.col(MALFORMED_LINE).isNotNull()).select(
+        F.lit(WRONG_FIELD_COUNT).alias("reason"), F.col(MALFORMED_LINE).alias("raw_row")
+    )
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -80,5 +134,34 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType | str) ->
     return reader.csv(path, header=True, multiLine=True, mode="FAILFAST", nullValue=_NEVER_WRITTEN)
 
 
+def _read_whole_files(reader: DataFrameReader, path: str) -> DataFrame:
+    """Read each file by the line end of its header, and deal out the rows if a file is large."""
+    unix, dos = (reader.csv(path, lineSep=line_end) for line_end in ("\n", "\r\n"))
+    spark, file_name = unix.sparkSession, F.col("_metadata.file_path")
+    files = spark.read.format("binaryFile").load(path).select("path", "length", file_name).collect()
+    folder = Folder(spark, path)
+    starts = run_each(spark, lambda file: bool(_DOS_HEADER.match(folder.peek(file.path))), files)
+    dos_files = [file.file_path for file, is_dos in zip(files, starts) if is_dos]
+    lines = dos if dos_files else unix
+    if 0 < len(dos_files) < len(files):
+        lines = dos.where(file_name.isin(dos_files)).union(unix.where(~file_name.isin(dos_files)))
+
+    (least, most), total = TASK_BYTES, sum(file.length for file in files)
+    share = max(total / spark.sparkContext.defaultParallelism, least)
+    if all(file.length <= 2 * share for file in files):
+        return lines
+    return lines.repartition(math.ceil(total / min(share, most)), F.monotonically_increasing_id())
+
+
+def _without_final_return(lines: DataFrame, last: str) -> DataFrame:
+    """Remove the CR that an unquoted last cell keeps where a CRLF file is cut at LF.
+
+    A stream cannot look at its files beforehand. So it takes a quoted last cell that ends in CR,
+    and has no other need for its quotes, for an unquoted one.
+    """
+    cell = F.regexp_replace(identifier(last), r"^([^,\r\n]*+)\r\z", "$1")
+    return lines.withColumn(last, F.nullif(cell, F.lit("")))
+
+
 def _text_schema(columns: Iterable[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in columns])

@@ -10,6 +10,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
         self._root = self._new_path(path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -35,6 +36,16 @@ class Folder:
         finally:
             stream.close()
 
+    def peek(self, name: str, size: int = 1 << 16) -> bytes:
+        """The first bytes of a file, unpacked if its name says that it is compressed."""
+        path = self._child(name)
+        stream, codec = self._files.open(path), self._codecs(self._files.getConf()).getCodec(path)
+        try:
+            stream = codec.createInputStream(stream) if codec else stream
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
+
     def create_text(self, name: str, text: str) -> bool:
         """Make a small file appear whole, by a rename. False if the name is taken."""
         draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")

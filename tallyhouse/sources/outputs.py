@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.concurrency import run_each
 from tallyhouse.sources.commits import CommitLog, new_folder_name
-from tallyhouse.sources.csv_files import read_typed_csv, write_csv
-from tallyhouse.sources.scratch import scratch_path
+from tallyhouse.sources.csv_files import malformed_lines, read_typed_csv, sound_lines, write_csv
+from tallyhouse.sources.scratch import materialize, scratch_path
 from tallyhouse.sources.tables import write_table
 
 
@@ -24,6 +24,11 @@ class Run:
     spark: SparkSession
     folder: str
 
+    @property
+    def output(self) -> str:
+        """The folder that holds this run and all others of its job."""
+        return self.folder.rpartition("/")[0]
+
     def path(self, name: str) -> str:
         """Where the output ``name`` lies."""
         return f"{self.folder}/{name}"
@@ -37,6 +42,12 @@ class Run:
         write_csv(rows, self.path(name))
         return read_typed_csv(self.spark, self.path(name), rows.schema)
 
+    def set_aside_malformed(self, lines: DataFrame, name: str = "quarantine") -> DataFrame:
+        """Parse CSV lines once, write the malformed ones as an output, and return the others."""
+        lines = materialize(lines)
+        self.write_table(name, malformed_lines(lines))
+        return sound_lines(lines)
+
     def write_tables(self, outputs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write independent outputs as Parquet, side by side."""
         return self._write_each(self.write_table, outputs)

@@ -25,6 +25,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession, "step"))
 
 
+def materialize_in_order(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize` for sorted rows, whose order a Parquet table would not keep."""
+    context = rows.sparkSession.sparkContext
+    folder = _shared_folder(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

@@ -1,7 +1,10 @@
 """Tables that stay current while files keep arriving.
 
-None of these jobs may discard a row for being late, so no watermark could ever shrink their
-state. It is therefore kept in the stored tables rather than on the executors, and a batch reads
-only the buckets that it touches. Each table records the batch in the same commit as its rows, so
-a batch that is replayed after a stop is applied exactly once.
+None of these jobs may discard a row for being late, so they have no watermark. What grows with the
+stream (rows seen, rows that wait for a match, totals per order) is Spark's own keyed state, kept in
+RocksDB, and results are appended. A batch thus costs what it holds, however long the history.
+Totals per month or week live in their stored tables, of which a batch revises the periods it names.
+
+Each table records the batch in the same commit as its rows, so a batch that is replayed after a
+stop is applied exactly once.
 """

@@ -8,12 +8,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.sources.bucketed import Batch, BucketedTable
-from tallyhouse.sources.csv_files import by_position
+from tallyhouse.operators.staging import accepted_rows, refused_rows
+from tallyhouse.sources.bucketed import CHANGE, Batch, BucketedTable, ChangeLog
+from tallyhouse.sources.csv_files import (
+    MALFORMED_LINE,
+    malformed_lines,
+    read_by_position,
+    sound_lines,
+)
 from tallyhouse.sources.tables import Table
 
 FILES_PER_BATCH = 1000
 
+# State without a watermark outgrows memory. These apply unless the session says otherwise.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 QUARANTINE = Table("quarantine", {"batch": "bigint", "reason": "string", "raw_row": "string"})
 
 
@@ -36,7 +50,7 @@ def read_arrivals(
         return reader.schema(table.schema).parquet(folder)
     if set(table.columns.values()) != {"string"}:
         raise ValueError(f"{table.name} has typed columns and must arrive as Parquet")
-    return by_position(reader, table.columns, csv_encoding).csv(folder)
+    return read_by_position(reader, folder, table.columns, csv_encoding)
 
 
 @contextmanager
@@ -62,7 +76,12 @@ def add_to_totals(
 
 
 class StreamingJob(ABC):
-    """Tables in ``folder`` that a stream keeps current. The stream's progress lies beside them."""
+    """Tables in ``folder`` that a stream keeps current. Its progress and state lie beside them.
+
+    CSV lines with a wrong number of fields go to the quarantine and never reach :meth:`prepare`.
+    """
+
+    OUTPUT_MODE = "append"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
@@ -77,14 +96,22 @@ class StreamingJob(ABC):
         """The result as it stands."""
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        """Turn the streams given to :meth:`start` into the one whose batches are applied."""
+        """Turn the streams given to :meth:`start` into the one whose batches are applied.
+
+        Rows to which it gives a ``reason`` and a ``raw_row`` are quarantined instead.
+        """
         return arrivals
 
     def start(self, *arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the last batch; run ``every`` interval, or until what has arrived is done."""
-        writer = self.prepare(*arrivals).writeStream.foreachBatch(
-            lambda rows, number: self.apply(Batch("stream", number), rows)
-        )
+        for setting, value in STATE_SETTINGS.items():
+            if self._spark.conf.get(setting, None) is None:
+                self._spark.conf.set(setting, value)
+        sound = [sound_lines(rows) if MALFORMED_LINE in rows.columns else rows for rows in arrivals]
+        changes = self.prepare(*sound)
+        for lines in (rows for rows in arrivals if MALFORMED_LINE in rows.columns):
+            changes = changes.unionByName(malformed_lines(lines), allowMissingColumns=True)
+        writer = changes.writeStream.outputMode(self.OUTPUT_MODE).foreachBatch(self._take_batch)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return writer.trigger(**trigger).start(checkpointLocation=f"{self._folder}/_progress")
 
@@ -95,13 +122,22 @@ class StreamingJob(ABC):
 
     def quarantined(self) -> DataFrame:
         """The rows that were set aside, with their batch and the reason."""
-        return self._quarantine_table().read()
-
-    def _quarantine(self, batch: Batch, refused: DataFrame) -> None:
-        self._quarantine_table().append(batch, refused.withColumn("batch", F.lit(batch.number)))
-
-    def _quarantine_table(self) -> BucketedTable:
-        return self._table(QUARANTINE, F.col("batch"))
+        return self._log(QUARANTINE).read().drop(CHANGE)
+
+    def _take_batch(self, rows: DataFrame, number: int) -> None:
+        batch = Batch("stream", number)
+        with cached(rows):
+            # Spark advances its state only for rows that are computed, even in a replayed batch.
+            rows.count()
+            if "reason" not in rows.columns:
+                self.apply(batch, rows)
+                return
+            self.apply(batch, accepted_rows(rows))
+            refused = refused_rows(rows).withColumn("batch", F.lit(number))
+            self._log(QUARANTINE).append(batch, refused)
+
+    def _log(self, table: Table) -> ChangeLog:
+        return ChangeLog(self._spark, self._folder, table)
 
     def _table(self, table: Table, locality: Column) -> BucketedTable:
         return BucketedTable(self._spark, self._folder, table, locality)

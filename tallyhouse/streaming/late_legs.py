@@ -1,14 +1,12 @@
 """Alerts for late legs of delivered shipments, from a shipment stream and a route stream."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import labelled_union
-from tallyhouse.operators.keys import unseen_rows
 from tallyhouse.plans.logistics.network import DELIVERED, clean_routes, is_late, typed_shipments
-from tallyhouse.sources.bucketed import Batch, by_id_range
+from tallyhouse.sources.bucketed import CHANGE, Batch
 from tallyhouse.sources.tables import Table
-from tallyhouse.streaming.base import StreamingJob, cached
+from tallyhouse.streaming.base import StreamingJob
 
 ALERTS = Table(
     "alerts",
@@ -21,8 +19,6 @@ ALERTS = Table(
         "hours_late": "bigint",
     },
 )
-# Each delivery and each late leg seen so far, with its half of an alert's columns.
-HALVES = Table("halves", {"side": "string", **ALERTS.columns})
 
 
 class LateLegAlerts(StreamingJob):
@@ -31,33 +27,16 @@ class LateLegAlerts(StreamingJob):
     Start it with the shipment stream and then the route stream.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self._alerts = self._table(ALERTS, by_id_range("shipment_id"))
-        self._halves = self._table(HALVES, by_id_range("shipment_id"))
-
     def prepare(self, shipments: DataFrame, routes: DataFrame) -> DataFrame:
         delivered = typed_shipments(shipments).where(F.col("status") == DELIVERED)
+        deliveries = delivered.select("shipment_id", "warehouse_id", "ship_date")
         hours_late = F.col("actual_duration").cast("bigint") - F.col("expected_duration")
-        late = clean_routes(routes).where(is_late()).withColumn("hours_late", hours_late)
-        halves = labelled_union("side", {"delivery": delivered, "leg": late})
-        return HALVES.conform(halves).where("shipment_id IS NOT NULL")
+        late = clean_routes(routes).where(is_late())
+        legs = late.select("shipment_id", "route_id", "distance_km", hours_late.alias("hours_late"))
+        return deliveries.distinct().join(legs.distinct(), "shipment_id")
 
     def apply(self, batch: Batch, rows: DataFrame) -> None:
-        with cached(rows):
-            old = self._halves.read(self._halves.buckets_of(rows))
-            with cached(unseen_rows(rows, old)) as new:
-                # Alerts commit first: once the halves are stored, a replay finds nothing new.
-                self._alerts.append(batch, _pair(new, new.union(old)).union(_pair(old, new)))
-                self._halves.append(batch, new)
+        self._log(ALERTS).append(batch, rows)
 
     def read(self) -> DataFrame:
-        return self._alerts.read()
-
-
-def _pair(deliveries: DataFrame, legs: DataFrame) -> DataFrame:
-    deliveries = deliveries.where("side = 'delivery'").select(
-        "shipment_id", "warehouse_id", "ship_date"
-    )
-    legs = legs.where("side = 'leg'").select("shipment_id", "route_id", "distance_km", "hours_late")
-    return deliveries.join(legs, "shipment_id")
+        return self._log(ALERTS).read().drop(CHANGE)

@@ -6,16 +6,16 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.keys import winning_rows
 from tallyhouse.plans.sales.shop import HIGH_VALUE, Shop
-from tallyhouse.sources.bucketed import Batch, by_id_range
+from tallyhouse.sources.bucketed import CHANGE, Batch
 from tallyhouse.sources.tables import Table
-from tallyhouse.streaming.base import StreamingJob, add_to_totals
+from tallyhouse.streaming.base import StreamingJob
 
-_ORDER = {"order_id": "bigint", "customer_id": "bigint"}
-
-TOTALS = Table("order_totals", {**_ORDER, "line_count": "bigint", "revenue": "decimal(38,6)"})
-LISTED = Table(
-    "high_value_orders", {**_ORDER, "line_count": "bigint", "order_total": "decimal(38,2)"}
+# An order's entry in the list. A null total takes it off.
+ENTRIES = Table(
+    "high_value_orders",
+    {"order_id": "bigint", "line_count": "bigint", "order_total": "decimal(38,2)"},
 )
 
 
@@ -23,26 +23,42 @@ class HighValueOrders(StreamingJob):
     """The orders of ``shop`` whose streamed lines add up to more than ``threshold``.
 
     Totals are kept for all orders, because a later line can put one on the list or take it off.
+    The list meets the table of orders when it is read, so that no batch has to scan that table.
     """
 
+    OUTPUT_MODE = "update"
+
     def __init__(
         self, spark: SparkSession, folder: str, shop: Shop, threshold: Decimal = HIGH_VALUE
     ) -> None:
         super().__init__(spark, folder)
         self._shop = shop
         self._threshold = threshold
-        self._totals = self._table(TOTALS, by_id_range("order_id"))
-        self._listed = self._table(LISTED, by_id_range("order_id"))
+        self._entries = self._log(ENTRIES)
+
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        lines = replace(self._shop, order_items=arrivals.where("order_id IS NOT NULL"))
+        totals = lines.priced_items().groupBy("order_id").agg(
+            F.count("*").alias("line_count"),
+            F.sum("revenue").alias("revenue"),
+            F.sum(F.greatest("revenue", F.lit(0))).alias("before_returns"),
+        )
+        # An order that falls short even without its returns has never been on the list.
+        changed = totals.where(F.col("before_returns") > self._threshold)
+        revenue = F.col("revenue")
+        return changed.withColumn("order_total", F.when(revenue > self._threshold, revenue))
 
     def apply(self, batch: Batch, rows: DataFrame) -> None:
-        # The batch's id range lets the scan skip most of the static orders.
-        lowest, highest = rows.agg(F.min("order_id"), F.max("order_id")).first()
-        in_range = F.col("order_id").between(lowest, highest)
-        shop = replace(self._shop, order_items=rows).with_orders(in_range)
-        added = TOTALS.conform(shop.order_revenue())
-        touched = add_to_totals(self._totals, batch, added, list(_ORDER))
-        high = self._totals.read(touched).where(F.col("revenue") > self._threshold)
-        self._listed.replace(batch, touched, high.withColumnRenamed("revenue", "order_total"))
+        self._entries.append(batch, rows)
 
     def read(self) -> DataFrame:
-        return self._listed.read()
+        listed = _listed(self._entries.read()).join(self._shop.orders, "order_id")
+        return listed.select("order_id", "customer_id", "line_count", "order_total")
+
+    def compact(self) -> None:
+        """Drop superseded entries, while the stream is stopped."""
+        self._entries.compact(_listed)
+
+
+def _listed(entries: DataFrame) -> DataFrame:
+    return winning_rows(entries, ["order_id"], F.col(CHANGE)).where("order_total IS NOT NULL")

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.staging import REFUSAL_COLUMNS, accepted_rows, judge_rows, refused_rows
+from tallyhouse.operators.staging import REFUSAL_COLUMNS, judge_rows
 from tallyhouse.plans.supply.deliveries import StoredEntity
 from tallyhouse.plans.supply.extract import FIELDS
 from tallyhouse.plans.supply.warehouse import PRODUCTS
 from tallyhouse.sources.bucketed import Batch
-from tallyhouse.streaming.base import StreamingJob, cached
+from tallyhouse.streaming.base import StreamingJob
 
 
 class CurrentProducts(StreamingJob):
@@ -22,9 +22,11 @@ class CurrentProducts(StreamingJob):
         return judged.select(*sorted(PRODUCTS.staged_columns), *REFUSAL_COLUMNS)
 
     def apply(self, batch: Batch, rows: DataFrame) -> None:
-        with cached(rows):
-            self._products.merge(batch, accepted_rows(rows))
-            self._quarantine(batch, refused_rows(rows))
+        self._products.merge(batch, rows)
 
     def read(self) -> DataFrame:
-        return self._products.table.read()
+        return self._products.read()
+
+    def compact(self) -> None:
+        """Drop superseded versions, while the stream is stopped."""
+        self._products.compact()

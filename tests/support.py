@@ -22,7 +22,9 @@ _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timest
 
 
 def sample_data(scale: str) -> str:
-    """The folder with the sample tables at one scale."""
+    """The folder with the sample tables at one scale. Without one, the test is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -81,6 +83,11 @@ def assert_same_rows(result: DataFrame, expected: DataFrame | Iterable[tuple]) -
     assert same, f"{len(extra)} extra rows {extra[:3]}, {len(missing)} missing rows {missing[:3]}"
 
 
+def assert_same_order(result: DataFrame, expected: Iterable[tuple]) -> None:
+    """Require exactly these rows, in this order."""
+    assert list(map(tuple, result.collect())) == list(expected)
+
+
 def _sortable(row: tuple) -> list:
     floats = [value for value in row if isinstance(value, float)]
     return [repr([value for value in row if not isinstance(value, float)]), floats]
@@ -108,6 +115,13 @@ def final_plan(result: DataFrame) -> str:
     return re.sub(r"(?m)^(.*)\+- == Initial Plan ==\n(\1   .*\n)*", "", plan)
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """How many rows a query without a shuffle takes from its files."""
+    result.collect()
+    scan = result._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 @contextmanager
 def stop_before_commit(folder_name: str) -> Iterator[None]:
     """Make the block fail just before it commits to the named table or output, data written."""

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.definitions import definition
-from tallyhouse.plans.charts import entries, queries, sound
+from tallyhouse.plans.charts import entries, leaderboards, queries, sound
 from tallyhouse.plans.charts.entries import AUDIO_MEASURES, CHART_ENTRIES
 from tallyhouse.plans.charts.job import run_chart_reports
 from tallyhouse.sources.scratch import materialize
@@ -36,6 +36,36 @@ def test_the_job_publishes_boards_and_profile(spark, awkward_data, tmp_path):
     assert stored(spark, output, "duplicate_rows").first().duplicate_rows > 0
 
 
+@pytest.mark.parametrize("summed_first", [False, True])
+def test_boards_add_up_by_hand(spark, summed_first):
+    rows = [
+        ("US", "Sun", "A, B", 80),
+        ("US", "Sun", "A, B", 90),
+        ("US", "Sun", "A, B", None),
+        ("US", "Sun", "C", 10),
+        ("US", "Moon", "B", 60),
+        ("US", "Fog", "C", None),
+        ("DE", "Moon", "B", 30),
+    ]
+    table = spark.createDataFrame(rows, ["country", "song_name", "artists", "song_popularity"])
+    table = leaderboards.song_totals(table) if summed_first else table
+    expected = {
+        ("country_songs", "US"): [("Moon", 60.0), ("Sun", 60.0), ("Fog", None)],
+        ("artist_songs", "US"): [("Sun", 85.0), ("Moon", 60.0)],
+        ("overall_artists", "ALL"): [("A", 85.0), ("B", 65.0), ("C", 10.0)],
+        ("overall_songs", "ALL"): [
+            ("Sun - A, B", 85.0),
+            ("Moon - B", 45.0),
+            ("Sun - C", 10.0),
+            ("Fog - C", None),
+        ],
+    }
+    assert_same_rows(
+        leaderboards.all_boards(table, ["US"], " B"),
+        [(*key, at, *row) for key, board in expected.items() for at, row in enumerate(board, 1)],
+    )
+
+
 def test_unreadable_measures_are_counted_or_refused(spark):
     raw = spark.createDataFrame([("loud", "1"), ("N/A", "x"), ("?", None)], ["energy", "tempo"])
     marked = entries.typed_entries(raw, mark_unreadable=True)

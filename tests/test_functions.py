@@ -107,10 +107,10 @@ def test_ratios_are_rounded_once_and_away_from_zero(spark):
 
 
 def test_title_case_capitalizes_every_run_of_letters(spark):
-    cells = [" ixa o'lum 3rd", "ÉLAN_vital", "a夜B", *garbled("aBéÑз夜  '-_3\t\xa0$\\", longest=9)]
+    cells = [" ixa o'lum 3rd", "ÉLAN_vital", "a夜B", *garbled("aBéÑßǆაз夜  '-_3\t\xa0$\\", longest=9)]
     for cell, titled in evaluate(spark, cells, text.title_case(F.col("cell"))).items():
         runs = ["".join(run) for _, run in itertools.groupby(cell, str.isalpha)]
-        assert titled == "".join(run.capitalize() for run in runs)
+        assert titled == "".join(run[0].upper() + run[1:].lower() for run in runs)
 
 
 def test_strip_removes_all_unicode_white_space(spark):

@@ -63,6 +63,17 @@ def test_the_dedup_reports_restart_from_the_processed_file(spark, awkward_data,
     assert {" padded ", "two\nlines", 'said "hi", left'} <= {row["Note"] for row in spend}
 
 
+def test_a_line_with_an_unquoted_comma_is_quarantined_not_counted(spark, tmp_path):
+    shifted = ("o3", "cy", "2025-02-03", "toys", "1", "350.00", "web")
+    source = write_csv_file(tmp_path / "in.csv", HEADERS, [ORDER, shifted])
+    jobs.run_strict(spark, source, f"{tmp_path}/strict")
+    jobs.run_dedup(spark, source, f"{tmp_path}/dedup")
+    for output, name in [("strict", "cleaned_orders"), ("dedup/processed", "processed_orders")]:
+        assert [row["Amount"] for row in published_csv(spark, tmp_path / output, name)] == ["1.01"]
+        refused = stored(spark, tmp_path / output, "quarantine")
+        assert_same_rows(refused, [("wrong number of fields", ",".join(shifted))])
+
+
 def test_each_delivery_is_read_by_its_own_header(spark, tmp_path):
     paths = {
         "full": write_csv_file(tmp_path / "a.csv", HEADERS, [ORDER, (*ORDER[:5], "")]),
@@ -83,7 +94,8 @@ def test_customer_ids_continue_and_never_change(spark, tmp_path):
         source = write_csv_file(tmp_path / f"{names[0]}.csv", ["customer name"], zip(names))
         return jobs.run_register(spark, source, str(tmp_path / "out"))
 
-    register("osk", "bru", " BRU")
+    for _ in range(2):
+        register("osk", "bru", " BRU")
     expected = [(1, "Bru", 1), (2, "Osk", 1), (3, "Al", 2), (4, "Él", 2)]
     for _ in range(2):
         assert_same_rows(register("él", "osk", "al"), expected)

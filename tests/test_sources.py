@@ -40,6 +40,26 @@ def test_headers_are_kept_as_written(spark, tmp_path):
     assert_same_rows(table, [("1", "x\ny"), (" order ID", "a.b")])
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_line_ends_inside_quotes_survive_either_kind_of_file(spark, tmp_path, line_end):
+    cells = ["a\r\nb", "a\nb", "a\rb", "\r\n", "ends\r", "plain"]
+    lines = ["x,y", *[f'"{cell}","{cell}"' for cell in cells], "bare,bare", "none,"]
+    (tmp_path / "a.csv").write_bytes("".join(line + line_end for line in lines).encode())
+    expected = [(cell, cell) for cell in [*cells, "bare"]] + [("none", None)]
+    assert_same_rows(csv_files.read_csv(spark, str(tmp_path)), expected)
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+def test_a_ragged_line_is_noticed_whichever_columns_are_used(spark, tmp_path, multiline):
+    (tmp_path / "a.csv").write_text("id,amount,note\n1,5,web\n2,1,350.00,web\n3,7")
+    lines = csv_files.read_lines(spark, str(tmp_path), multiline=multiline)
+    assert_same_rows(csv_files.sound_lines(lines).select("amount"), [("5",)])
+    refused = csv_files.malformed_lines(lines).select("raw_row")
+    assert_same_rows(refused, [("2,1,350.00,web",), ("3,7",)])
+    with pytest.raises(Exception, match="Wrong number of fields"):
+        csv_files.read_csv(spark, str(tmp_path), multiline=multiline).count()
+
+
 def test_a_repeated_header_name_is_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text("amount,Amount\n1,2\n")
     with pytest.raises(ValueError, match="repeated"):

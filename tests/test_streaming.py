@@ -2,11 +2,15 @@
 
 import os
 import random
+from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.definitions import completed, definition
+from tallyhouse.sources.bucketed import BucketedTable
 from tallyhouse.streaming.jobs import STREAMS, run_stream
 from tallyhouse.streaming.products import CurrentProducts
 from tests import made_up
@@ -32,7 +36,7 @@ SELECT count(DISTINCT line) FROM extract_cells WHERE refused
         ("distinct-orders", "distinct_orders", "quarantine"),
         ("monthly-sales", "monthly_category_sales", "monthly_sales"),
         ("products", "tracked_products", "quarantine"),
-        ("late-legs", "late_leg_alerts", "halves"),
+        ("late-legs", "late_leg_alerts", "alerts"),
         ("weekly-charts", "weekly_leaderboards", "boards"),
         ("high-value-orders", "high_value_order_list", "high_value_orders"),
     ],
@@ -77,3 +81,75 @@ def test_csv_files_are_taken_however_old_their_timestamp(spark, tmp_path):
     assert_same_rows(deliver("b.csv", 2, "Théière,\nlarge", 30), [("Théière,\nlarge",)])
     reasons = CurrentProducts(spark, output).quarantined().select("reason")
     assert_same_rows(reasons, [("wrong number of fields",)] * 2)
+
+
+@pytest.mark.parametrize(
+    "name, expected",
+    [
+        ("distinct-orders", "distinct_orders"),
+        ("monthly-sales", "monthly_category_sales"),
+        ("products", "tracked_products"),
+        ("weekly-charts", "weekly_leaderboards"),
+    ],
+)
+def test_csv_files_give_the_batch_result_without_their_ragged_lines(
+    spark, awkward_data, tmp_path, name, expected
+):
+    kind, [table] = STREAMS[name]
+    rows = made_up.awkward_tables()[table.name]
+    ragged = [(*row, "one too many") for row in rows[:40]] + [rows[0][:-1]]
+    for part, line_end in enumerate(["\n", "\r\n"]):
+        file, lines = tmp_path / f"{table.name}.csv/{part}.csv", (rows + ragged)[part::2]
+        made_up.write_csv_file(file, list(table.columns), lines, line_end=line_end)
+    result = run_stream(spark, name, str(tmp_path), f"{tmp_path}/out", csv_encoding="UTF-8")
+    assert_matches_sql(result, awkward_data, definition(expected))
+    refused = kind(spark, f"{tmp_path}/out").quarantined()
+    assert refused.where("reason = 'wrong number of fields'").count() == len(ragged)
+
+
+def numbered_rows(n: int) -> dict[str, tuple]:
+    """A sound, made-up row of each table, all about the id ``n``."""
+    day = f"2024-{n % 12 + 1}-1"
+    return {
+        "messy_orders": (f"ord {n}", "ixa", day, "toys", "5", "web"),
+        "supply_extract": made_up.export_line(product_card_id=n, order_item_id=n),
+        "shipments": (n, day, day, day, 1, 1, 1, 1.0, "Delivered", "1"),
+        "routes": (n, n, "5 km", 1, 2),
+        "shop_order_items": (n, n, 1, 1, Decimal(0)),
+        "shop_orders": (n, 1, None, None),
+    }
+
+
+@pytest.mark.parametrize("name", ["distinct-orders", "products", "late-legs", "high-value-orders"])
+def test_a_small_late_batch_costs_the_same_after_ten_times_the_history(spark, tmp_path, name):
+    streamed, output = STREAMS[name][1], tmp_path / "out"
+    static = {
+        "shop_products": [(1, "Tent", "Trail", Decimal(2000))],
+        "shop_orders": [numbered_rows(n)["shop_orders"] for n in range(6000)],
+    }
+    for table in (table for table in made_up.TABLES if table not in streamed):
+        made_up.write_rows(table, static.get(table.name, []), Path(table.path(tmp_path)))
+
+    def deliver(ids):
+        """Run one batch; return the table rows and the bytes of state that it wrote."""
+        before = set(output.rglob("*"))
+        for table in streamed:
+            file = Path(table.path(tmp_path), f"{ids[0]}.parquet")
+            made_up.write_rows(table, [numbered_rows(n)[table.name] for n in ids], file)
+        run_stream(spark, name, str(tmp_path), str(output))
+        new = set(output.rglob("*")) - before
+        rows = sum(pq.read_metadata(file).num_rows for file in new if file.suffix == ".parquet")
+        return rows, sum(file.stat().st_size for file in new if file.suffix == ".changelog")
+
+    def reading_no_files(table, buckets=None, read=BucketedTable.read):
+        rows = read(table, buckets)
+        assert not (spark.streams.active and rows.inputFiles()), "a batch read stored rows"
+        return rows
+
+    with mock.patch.object(BucketedTable, "read", reading_no_files):
+        deliver(range(0, 600, 2))
+        early_rows, early_state = deliver([1, 301, 599])
+        deliver(range(600, 6000, 2))
+        late_rows, late_state = deliver([3, 3001, 5999])
+    assert early_rows == late_rows == 3 and late_state <= 1.5 * early_state
+    assert run_stream(spark, name, str(tmp_path), str(output)).count() == 3006

@@ -1,6 +1,8 @@
 """Loading, merging and looking up the supply export."""
 
 import datetime
+from decimal import Decimal
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,14 +12,18 @@ from tallyhouse.definitions import definition
 from tallyhouse.plans.supply import jobs, queries, reports
 from tallyhouse.plans.supply.deliveries import IncrementalWarehouse, ProductCatalogue
 from tallyhouse.plans.supply.extract import EXTRACT, QUARANTINE_FOLDER, read_staged
-from tallyhouse.plans.supply.lookups import OrderLookup
-from tallyhouse.plans.supply.warehouse import ORDERS
+from tallyhouse.plans.supply.lookups import CustomerLookup, LineLookup, OrderLookup
+from tallyhouse.plans.supply.warehouse import CUSTOMERS, ORDER_ITEMS, ORDERS
+from tallyhouse.sources import csv_files
+from tallyhouse.sources.catalog import Database
 from tallyhouse.sources.scratch import materialize
 from tests.made_up import awkward_tables, export_line, write_csv_file, write_tables
 from tests.support import (
     assert_matches_sql,
+    assert_same_order,
     assert_same_rows,
     final_plan,
+    rows_scanned,
     settings,
     stop_before_commit,
     stored,
@@ -41,7 +47,7 @@ def staged(spark, awkward_data):
 
 
 def test_every_line_is_staged_or_quarantined(spark, tmp_path):
-    street = 'Rue "É", 3\\4\nback door'
+    street = 'Rue "É", 3\\4\nback\r\ndoor'
     good = export_line(order_id=" 3.0", product_status=0, customer_street=street, market="")
     export_file(tmp_path / "in/unix.csv", [good, good[:-1], export_line(sales="1,049.50")])
     export_file(tmp_path / "in/dos.csv", [good, (*good, "x"), export_line(type="x" * 51)], "\r\n")
@@ -70,6 +76,40 @@ def test_one_file_without_line_breaks_is_loaded_by_many_tasks(spark, tmp_path):
     assert stored(spark, tmp_path / "out", QUARANTINE_FOLDER).count() == 1
 
 
+def test_one_file_with_line_breaks_is_typed_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "TASK_BYTES", (1000, 20_000))
+    lines = [export_line(order_id=n, order_city="Lé\r\nma") for n in range(2000)]
+    rows = jobs.run_stage_load(spark, export_file(tmp_path / "in.csv", lines), f"{tmp_path}/out")
+    assert len(list(tmp_path.glob("out/*/load/outcome=staged/*.parquet"))) > 4
+    assert_same_rows(rows.select("order_id", "order_city"), [(n, "Lé\r\nma") for n in range(2000)])
+
+
+def test_delivery_figures_add_up_by_hand(spark, tmp_path):
+    def line(item, order, region, total, shipped, real):
+        return export_line(
+            order_item_id=item,
+            order_id=order,
+            order_region=region,
+            order_item_total=total,
+            order_date="1/1/2025 23:00",
+            shipping_date=shipped,
+            days_for_shipping_real=real,
+            days_for_shipment_scheduled=2,
+        )
+
+    lines = [
+        line(1, 1, "Osk", "10", "1/2/2025 1:00", 2),
+        line(2, 1, "Elsewhere", "5.005", "9/9/2025 0:00", 9),
+        line(3, 2, "léma", "7", "1/5/2025 0:00", 3),
+        line(4, 3, "Lema", "9", "", ""),
+    ]
+    data_dir = write_tables(tmp_path, {EXTRACT.name: lines})
+    assert_same_rows(queries.avg_days_to_ship(spark, data_dir), [(Decimal("2.50"),)])
+    assert_same_rows(queries.on_time_split(spark, data_dir), [("On-Time", 1), ("Delayed", 2)])
+    by_region = [("Lema", 16), ("Osk", Decimal("15.01"))]
+    assert_same_order(queries.revenue_by_region(spark, data_dir), by_region)
+
+
 def test_the_warehouse_is_whole_after_a_stop_and_a_rerun(spark, awkward_data, empty_data, tmp_path):
     output = str(tmp_path / "out")
     export = export_file(tmp_path / "none.csv", [])
@@ -81,6 +121,17 @@ def test_the_warehouse_is_whole_after_a_stop_and_a_rerun(spark, awkward_data, em
         jobs.run_warehouse_load(spark, export, output, "depot")
     assert spark.table("depot.orders").isEmpty() and spark.table("depot.quarantine").isEmpty()
 
+    def stopping_at_orders(database, table, path, recreate=Database.recreate_table):
+        if table.name == "orders":
+            raise InterruptedError
+        recreate(database, table, path)
+
+    with mock.patch.object(Database, "recreate_table", stopping_at_orders):
+        with pytest.raises(InterruptedError):
+            jobs.run_warehouse_load(spark, export, output, "depot")
+    assert spark.table("depot.orders").isEmpty() and not spark.table("depot.products").isEmpty()
+    assert spark.catalog.getDatabase("depot").locationUri.endswith(output)
+
     metrics = jobs.run_warehouse_load(spark, export, output, "depot")
     assert_matches_sql(metrics, awkward_data, definition("warehouse_metrics"))
     for table, name in {**DEFINITIONS, "staging": "staged_rows"}.items():
@@ -97,6 +148,7 @@ def test_deliveries_in_any_order_equal_a_full_load(spark, staged, awkward_data,
 
     resumed = IncrementalWarehouse(spark, str(tmp_path))
     resumed.merge("first", staged.where(in_first))
+    resumed.compact()
     resumed.merge("second, sent again", staged.where(~in_first))
     assert resumed.deliveries() == {"first", "second", "second, sent again"}
     for table, name in DEFINITIONS.items():
@@ -161,3 +213,26 @@ def test_lookups_read_only_what_they_need(spark, staged, tmp_path):
     assert_same_rows(lookup.of_customer(3), orders.where("customer_id = 3"))
     in_state = orders.where("order_country = 'Osk' AND order_state = 'LEMA'")
     assert_same_rows(lookup.in_state("Osk", "LEMA"), in_state)
+
+
+def test_line_and_customer_lookups_skip_most_rows(spark, tmp_path):
+    numbers = spark.range(8000).selectExpr(
+        "id AS order_item_id",
+        "id div 4 AS order_id",
+        "id % 500 AS product_card_id",
+        "id AS customer_id",
+        "concat('Land ', id % 2) AS country",
+        "concat('State ', id % 50) AS state",
+    )
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        LineLookup.write(ORDER_ITEMS.table.conform(numbers), f"{tmp_path}/lines")
+        CustomerLookup.write(CUSTOMERS.table.conform(numbers), f"{tmp_path}/customers")
+    lines = LineLookup.open(spark, f"{tmp_path}/lines")
+    customers = CustomerLookup.open(spark, f"{tmp_path}/customers")
+    for found, ids in [
+        (lines.of_order(700), range(2800, 2804)),
+        (lines.of_product(123), range(123, 8000, 500)),
+        (customers.in_state("Land 1", "State 7"), range(7, 8000, 50)),
+    ]:
+        assert rows_scanned(found) < 8000 / 3
+        assert sorted(row[0] for row in found.collect()) == list(ids)
