@@ -36,11 +36,18 @@ REPORTS = {
 }
 
 
-def run_report(spark: SparkSession, name: str, data_dir: str, output: str) -> DataFrame:
-    """Publish one report as ``result``; whatever else it stores goes under ``details``."""
+def run_report(spark: SparkSession, name: str, data_dir: str, output: str, **options) -> DataFrame:
+    """Publish one report as ``result``; whatever else it stores goes under ``details``.
+
+    An option that the report does not take is refused.
+    """
     query = REPORTS[name]
-    stores = "output" in inspect.signature(query).parameters
-    result = query(spark, data_dir, **({"output": f"{output}/details"} if stores else {}))
+    accepted = inspect.signature(query).parameters
+    if unknown := sorted(options.keys() - accepted.keys()):
+        raise ValueError(f"The report {name} does not take {', '.join(unknown)}")
+    if "output" in accepted:
+        options["output"] = f"{output}/details"
+    result = query(spark, data_dir, **options)
     with publishing(spark, output) as run:
         return run.write_table("result", result)
 
@@ -91,6 +98,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = command("sales", run_sales_reports, tables)
     options.add_argument("--database")
+    options.add_argument("--ignore-case", action="store_true")
     options.add_argument("--year", type=int)
     options.add_argument("--status")
     options.add_argument("--threshold", type=Decimal)
@@ -100,7 +108,9 @@ def build_parser() -> argparse.ArgumentParser:
     command("supply-merge", supply_jobs.run_merge, csv).add_argument("--delivery", required=True)
     command("supply-upsert", supply_jobs.run_upsert, csv).add_argument("--delivery", required=True)
 
-    command("logistics", run_logistics_reports, tables).add_argument("--year", type=int)
+    options = command("logistics", run_logistics_reports, tables)
+    options.add_argument("--year", type=int)
+    options.add_argument("--ignore-case", action="store_true")
 
     command("orders-strict", order_jobs.run_strict, csv).add_argument("--top", type=int)
     command("orders-dedup", order_jobs.run_dedup, csv)
@@ -115,7 +125,16 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--stop-on-unreadable", action="store_true")
 
     command("import-csv", run_csv_import, named_csvs)
-    command("report", run_report, tables).add_argument("name", choices=sorted(REPORTS))
+
+    options = command("report", run_report, tables)
+    options.add_argument("name", choices=sorted(REPORTS))
+    options.add_argument("--year", type=int)
+    options.add_argument("--status")
+    options.add_argument("--threshold", type=Decimal)
+    options.add_argument("--min-orders", type=int)
+    options.add_argument("--top", dest="k", type=int)
+    options.add_argument("--countries", nargs="+")
+    options.add_argument("--artist")
 
     options = command("stream", run_stream, tables)
     options.add_argument("name", choices=sorted(STREAMS))

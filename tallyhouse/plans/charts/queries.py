@@ -1,5 +1,7 @@
 """The chart reports, run on a folder that holds the entries as a table of text cells."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.charts import collaborations, entries, leaderboards, sound, trends
@@ -41,14 +43,14 @@ def unique_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaderboards.unique_artists(_entries(spark, data_dir))
 
 
-def top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most popular songs over all charts."""
-    return leaderboards.top_songs(_entries(spark, data_dir))
+def top_songs(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most popular songs over all charts."""
+    return leaderboards.top_songs(_entries(spark, data_dir), k)
 
 
-def top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most popular artists."""
-    return leaderboards.top_artists(_entries(spark, data_dir))
+def top_artists(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most popular artists."""
+    return leaderboards.top_artists(_entries(spark, data_dir), k)
 
 
 def top_unstripped_credits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,16 +58,27 @@ def top_unstripped_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaderboards.top_artists(_entries(spark, data_dir), stripped=False)
 
 
-def top_songs_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most popular songs in each of the main markets."""
-    return leaderboards.top_songs_by_country(_entries(spark, data_dir)).drop("position")
+def top_songs_by_country(
+    spark: SparkSession,
+    data_dir: str,
+    countries: Sequence[str] = leaderboards.COUNTRIES,
+    k: int = 10,
+) -> DataFrame:
+    """The ``k`` most popular songs in each of the countries."""
+    boards = leaderboards.top_songs_by_country(_entries(spark, data_dir), countries, k)
+    return boards.drop("position")
 
 
 def artist_top_songs(
-    spark: SparkSession, data_dir: str, artist: str = leaderboards.FEATURED_ARTIST
+    spark: SparkSession,
+    data_dir: str,
+    artist: str = leaderboards.FEATURED_ARTIST,
+    countries: Sequence[str] = leaderboards.COUNTRIES,
+    k: int = 5,
 ) -> DataFrame:
-    """One artist's five most popular songs in each of the main markets."""
-    return leaderboards.artist_top_songs(_entries(spark, data_dir), artist).drop("position")
+    """One artist's ``k`` most popular songs in each of the countries."""
+    boards = leaderboards.artist_top_songs(_entries(spark, data_dir), artist, countries, k)
+    return boards.drop("position")
 
 
 def frequent_artists(spark: SparkSession, data_dir: str) -> DataFrame:

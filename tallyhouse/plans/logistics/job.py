@@ -4,6 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.spelling import unify_spellings
 from tallyhouse.plans.logistics import legs, shipments
 from tallyhouse.plans.logistics.network import Network
 from tallyhouse.sources.outputs import publishing
@@ -14,9 +15,16 @@ def run_logistics_reports(
     data_dir: str,
     output: str | None = None,
     year: int = shipments.BACKLOG_YEAR,
+    ignore_case: bool = False,
 ) -> DataFrame:
-    """Publish the cleaned tables and the delivery reports; return the KPIs per warehouse."""
+    """Publish the cleaned tables and the delivery reports; return the KPIs per warehouse.
+
+    With ``ignore_case``, warehouse names and countries that differ in case or accents are merged.
+    """
     network = Network.read(spark, data_dir)
+    if ignore_case:
+        warehouses = unify_spellings(network.warehouses, "warehouse_name", "country")
+        network = replace(network, warehouses=warehouses)
     with publishing(spark, output) as run:
         cleaned = {name: getattr(network, name) for name in ("shipments", "routes", "vehicles")}
         network = replace(network, **run.write_tables(cleaned))

@@ -42,9 +42,11 @@ def promise_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return shipments.promise_kpis(typed, clean_routes(spark, data_dir))
 
 
-def daily_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_backlog(
+    spark: SparkSession, data_dir: str, year: int = shipments.BACKLOG_YEAR
+) -> DataFrame:
     """Undelivered and overdue shipments per warehouse and day."""
-    return shipments.daily_backlog(network.typed_shipments(SHIPMENTS.read(spark, data_dir)))
+    return shipments.daily_backlog(network.typed_shipments(SHIPMENTS.read(spark, data_dir)), year)
 
 
 def doubtful_shipments(spark: SparkSession, data_dir: str) -> DataFrame:

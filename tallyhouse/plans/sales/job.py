@@ -8,10 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.concurrency import run_each
 from tallyhouse.operators.joins import labelled_union
 from tallyhouse.operators.keys import orphan_rows, require_primary_key
+from tallyhouse.operators.spelling import unify_spellings
 from tallyhouse.plans.sales import reports
-from tallyhouse.plans.sales.shop import COMPLETED, HIGH_VALUE, REPORT_YEAR, TABLES, Shop
+from tallyhouse.plans.sales.shop import (
+    COMPLETED,
+    HIGH_VALUE,
+    REPORT_YEAR,
+    TABLES,
+    TEXT_LIMITS,
+    Shop,
+)
 from tallyhouse.sources.catalog import Database
 from tallyhouse.sources.outputs import publishing
+from tallyhouse.sources.scratch import materialize
 
 # The column whose sum lets a reader check that they received an output complete.
 CONTROL_COLUMNS = {
@@ -40,19 +49,25 @@ def run_sales_reports(
     year: int = REPORT_YEAR,
     status: str = COMPLETED,
     threshold: Decimal = HIGH_VALUE,
+    ignore_case: bool = False,
 ) -> DataFrame:
     """Store the four tables and the reports; return each one's row count and control total.
 
     A broken primary key stops the run before anything is published. Rows whose reference has no
-    parent stay in their tables and are listed in outputs of their own.
+    parent, or whose text is too long, stay in their tables and are listed in outputs of their own.
+    With ``ignore_case``, reports merge product names and categories that differ in case or accents.
     """
     with publishing(spark, output) as run:
         tables = run.write_tables({name: t.read(spark, data_dir) for name, t in TABLES.items()})
         run_each(spark, lambda n: require_primary_key(tables[n], TABLES[n].key, n), TABLES)
         shop = Shop(**tables)
-        written = run.write_tables(_reports(shop, year, status, threshold) | _orphans(shop))
+        faults = _orphans(shop) | {"overlong_text": _overlong_text(tables)}
+        if ignore_case:
+            unified = unify_spellings(shop.products, "product_name", "category")
+            shop = replace(shop, products=materialize(unified))
+        written = run.write_tables(_reports(shop.prepared(), year, status, threshold) | faults)
 
-    catalog = Database.create(spark, database, run.folder)
+    catalog = Database.create(spark, database, run.output)
     for name, table in TABLES.items():
         catalog.recreate_table(replace(table, name=name), run.path(name))
     return _control_totals(tables | written)
@@ -81,6 +96,15 @@ def _orphans(shop: Shop) -> dict[str, DataFrame]:
     }
 
 
+def _overlong_text(tables: dict[str, DataFrame]) -> DataFrame:
+    def cells(name: str, limits: dict[str, int]) -> DataFrame:
+        excess = ", ".join(f"'{column}', length({column}) - {n}" for column, n in limits.items())
+        measured = f"stack({len(limits)}, {excess}) AS (column_name, excess)"
+        return tables[name].selectExpr(f"{TABLES[name].key} AS id", measured).where("excess > 0")
+
+    return labelled_union("table_name", {n: cells(n, limits) for n, limits in TEXT_LIMITS.items()})
+
+
 def _control_totals(stored: dict[str, DataFrame]) -> DataFrame:
     def totals(name: str, column: str | None) -> DataFrame:
         total = f"sum({column})" if column else "NULL"

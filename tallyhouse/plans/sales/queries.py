@@ -3,26 +3,28 @@
 Those that store something publish it in ``output``, or in scratch space if none is given.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.sales import baskets, customers, dashboard, forecast, recommendations, reports
-from tallyhouse.plans.sales.shop import Shop
+from tallyhouse.plans.sales.shop import COMPLETED, HIGH_VALUE, REPORT_YEAR, Shop
 from tallyhouse.sources.outputs import publishing
 
 
-def order_product_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The value of each product within each completed order."""
-    return reports.order_product_value(Shop.read(spark, data_dir))
+def order_product_value(spark: SparkSession, data_dir: str, status: str = COMPLETED) -> DataFrame:
+    """The value of each product within each order of one status."""
+    return reports.order_product_value(Shop.read(spark, data_dir), status)
 
 
-def average_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean value of a completed order."""
-    return reports.average_order_value(Shop.read(spark, data_dir))
+def average_order_value(spark: SparkSession, data_dir: str, status: str = COMPLETED) -> DataFrame:
+    """The mean value of an order of one status."""
+    return reports.average_order_value(Shop.read(spark, data_dir), status)
 
 
-def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_share(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Each category's share of the report year's revenue."""
-    return reports.category_share(Shop.read(spark, data_dir))
+    return reports.category_share(Shop.read(spark, data_dir), year)
 
 
 def customer_order_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,19 +37,21 @@ def missing_email(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.missing_email(Shop.read(spark, data_dir))
 
 
-def high_value_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_value_orders(
+    spark: SparkSession, data_dir: str, threshold: Decimal = HIGH_VALUE
+) -> DataFrame:
     """Order totals, with the large ones flagged."""
-    return reports.high_value_orders(Shop.read(spark, data_dir))
+    return reports.high_value_orders(Shop.read(spark, data_dir), threshold)
 
 
-def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_revenue(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Revenue in all twelve months of the report year."""
-    return reports.monthly_revenue(Shop.read(spark, data_dir))
+    return reports.monthly_revenue(Shop.read(spark, data_dir), year)
 
 
-def trading_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def trading_month_revenue(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Revenue in those months of the report year that have order lines."""
-    return reports.monthly_revenue(Shop.read(spark, data_dir), fill_gaps=False)
+    return reports.monthly_revenue(Shop.read(spark, data_dir), year, fill_gaps=False)
 
 
 def product_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,14 +64,14 @@ def product_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.product_classes(Shop.read(spark, data_dir))
 
 
-def repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers who ordered more than once."""
-    return reports.repeat_customers(Shop.read(spark, data_dir))
+def repeat_customers(spark: SparkSession, data_dir: str, min_orders: int = 2) -> DataFrame:
+    """Customers with at least ``min_orders`` orders."""
+    return reports.repeat_customers(Shop.read(spark, data_dir), min_orders)
 
 
-def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three product names that earn most."""
-    return reports.top_products(Shop.read(spark, data_dir))
+def top_products(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The ``k`` product names that earn most."""
+    return reports.top_products(Shop.read(spark, data_dir), k)
 
 
 def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

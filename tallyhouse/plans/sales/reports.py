@@ -11,14 +11,7 @@ from tallyhouse.functions.text import is_blank
 from tallyhouse.operators.joins import join_groups, with_group_totals
 from tallyhouse.operators.ranking import with_rank
 from tallyhouse.operators.timeline import fill_calendar
-from tallyhouse.plans.sales.shop import (
-    COMPLETED,
-    HIGH_VALUE,
-    REPORT_YEAR,
-    Shop,
-    discount_rate,
-    paid_units,
-)
+from tallyhouse.plans.sales.shop import COMPLETED, HIGH_VALUE, REPORT_YEAR, Shop
 from tallyhouse.sources.scratch import materialize
 
 
@@ -126,15 +119,9 @@ def category_revenue(shop: Shop) -> DataFrame:
     ``revenue_as_written`` is what ``quantity * unit_price - discount / 100`` gives. That formula
     lacks a pair of brackets, and is shown so that figures made with it can be reconciled.
     """
-    complete = F.col("quantity").isNotNull() & F.col("discount").isNotNull()
-    sold = shop.order_items.groupBy("product_id").agg(
-        F.sum(paid_units()).alias("paid_units"),
-        F.sum(F.when(complete, F.col("quantity"))).alias("units"),
-        F.sum(F.when(complete, discount_rate())).alias("rates"),
-    )
-    categories = sold.join(shop.products, "product_id").groupBy("category")
+    categories = shop.product_revenue().groupBy("category")
     return categories.agg(
-        F.expr("sum(paid_units * unit_price)").alias("total_revenue"),
+        F.sum("revenue").alias("total_revenue"),
         F.expr("sum(units * unit_price - rates)").cast("decimal(38,6)").alias("revenue_as_written"),
     ).orderBy("total_revenue", "category")
 

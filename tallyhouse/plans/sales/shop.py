@@ -10,7 +10,9 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.concurrency import run_each
 from tallyhouse.operators.joins import join_on_id
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Table
 
 PRODUCTS = Table(
@@ -47,6 +49,13 @@ TABLES = {
     "order_items": ORDER_ITEMS,
 }
 
+# The most characters that each table's text columns may hold.
+TEXT_LIMITS = {
+    "products": {"product_name": 100, "category": 50},
+    "customers": {"customer_name": 100, "email": 120, "country": 60},
+    "orders": {"status": 20},
+}
+
 REPORT_YEAR = 2025
 COMPLETED = "Completed"
 HIGH_VALUE = Decimal(1000)
@@ -103,14 +112,53 @@ class Shop:
         totals = lines.agg(F.sum("revenue").alias("revenue"), F.count("*").alias("line_count"))
         return totals.join(self.orders, "order_id")
 
+    def product_sales(self) -> DataFrame:
+        """Per product, the ``paid_units``, ``units`` and discount ``rates`` of complete lines."""
+        complete = F.col("quantity").isNotNull() & F.col("discount").isNotNull()
+        return self.order_items.groupBy("product_id").agg(
+            F.sum(paid_units()).alias("paid_units"),
+            F.sum(F.when(complete, F.col("quantity"))).alias("units"),
+            F.sum(F.when(complete, discount_rate())).alias("rates"),
+        )
+
     def product_revenue(self) -> DataFrame:
         """Products that were ordered, with their ``revenue``.
 
         The price is factored out of the sum, so only one row per product has to be joined.
         """
-        sold = self.order_items.groupBy("product_id").agg(F.sum(paid_units()).alias("units"))
-        priced = sold.join(self.products, "product_id")
-        return priced.withColumn("revenue", F.col("units") * F.col("unit_price"))
+        priced = self.product_sales().join(self.products, "product_id")
+        return priced.withColumn("revenue", F.col("paid_units") * F.col("unit_price"))
+
+    def prepared(self) -> "PreparedShop":
+        """The same shop with its joins and its sums per product stored, for many reports."""
+        lines = self.lines().select(*ORDERS.columns, "product_name", "category", "revenue")
+        stored = run_each(lines.sparkSession, materialize, [lines, self.product_revenue()])
+        return PreparedShop(self.products, self.customers, self.orders, self.order_items, *stored)
 
     def _priced(self, items: DataFrame) -> DataFrame:
         return join_on_id(items, self.products, "product_id").withColumn("revenue", line_revenue())
+
+
+@dataclass(frozen=True)
+class PreparedShop(Shop):
+    """A shop whose standard reports neither read the order lines again nor join them.
+
+    Its lines have only the order's columns, the product's name and category, and ``revenue``.
+    """
+
+    stored_lines: DataFrame
+    stored_product_revenue: DataFrame
+
+    def with_orders(self, condition: Column) -> "PreparedShop":
+        chosen = super().with_orders(condition)
+        return replace(chosen, stored_lines=self.stored_lines.where(condition))
+
+    def lines(self) -> DataFrame:
+        return self.stored_lines
+
+    def order_revenue(self) -> DataFrame:
+        orders = self.stored_lines.groupBy(*ORDERS.columns)
+        return orders.agg(F.sum("revenue").alias("revenue"), F.count("*").alias("line_count"))
+
+    def product_revenue(self) -> DataFrame:
+        return self.stored_product_revenue

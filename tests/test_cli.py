@@ -54,6 +54,17 @@ def test_any_report_can_be_run_by_name(spark, awkward_data, tmp_path):
     assert not stored(spark, tmp_path / "details", "routes.shipment_id").isEmpty()
 
 
+def test_a_report_takes_its_own_parameters_and_no_others(spark, awkward_data, tmp_path):
+    folders = ["--input", awkward_data, "--output", str(tmp_path)]
+    cli.main(["report", "charts.top_songs_by_country", *folders, "--countries", "DE", "--top", "2"])
+    assert_same_rows(stored(spark, tmp_path, "result").select("country"), [("DE",)] * 2)
+    cli.main(["report", "sales.category_share", *folders, "--year", "2024"])
+    a_year_earlier = definition("category_share").replace("2025", "2024")
+    assert_matches_sql(stored(spark, tmp_path, "result"), awkward_data, a_year_earlier)
+    with pytest.raises(ValueError, match="does not take year"):
+        cli.main(["report", "sales.missing_email", *folders, "--year", "2024"])
+
+
 def test_a_merged_delivery_is_checked(spark, tmp_path):
     export = write_csv_file(tmp_path / "in.csv", ["h"], awkward_tables()[EXTRACT.name], "latin-1")
     folders = ["--input", export, "--output", f"{tmp_path}/out"]

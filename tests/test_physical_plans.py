@@ -11,7 +11,9 @@ from tallyhouse.operators.ranking import with_rank
 from tallyhouse.plans.charts import queries as charts
 from tallyhouse.plans.logistics import queries as logistics
 from tallyhouse.plans.orders import queries as orders
+from tallyhouse.plans.orders.reports import customer_spend
 from tallyhouse.plans.sales import queries as sales
+from tallyhouse.plans.sales import reports as sales_reports
 from tallyhouse.plans.sales.shop import ORDER_ITEMS, TABLES, Shop
 from tallyhouse.plans.supply import queries as supply
 from tests.support import final_plan, sample_data, settings
@@ -58,6 +60,26 @@ def test_ranking_spreads_one_group_and_its_ties(skewed):
     assert max(rows for _, rows, _ in tasks) < 60_000 / 4
 
 
+def test_a_common_amount_is_sorted_by_many_tasks(skewed):
+    spend = customer_spend(skewed.selectExpr("text AS customer_name", "key AS amount"))
+    placed = spend.select("amount", F.spark_partition_id().alias("task")).toPandas()
+    assert placed.amount.is_monotonic_decreasing
+    assert placed.task.value_counts().max() < 60_000 / 10
+
+
+def test_the_reports_of_a_prepared_shop_neither_scan_nor_join_the_order_lines(spark):
+    shop = Shop.read(spark, sample_data("sf0.001")).prepared()
+    for report in (
+        sales_reports.order_product_value,
+        sales_reports.high_value_orders,
+        sales_reports.monthly_revenue,
+        sales_reports.top_products,
+        sales_reports.category_revenue,
+    ):
+        plan = final_plan(report(shop))
+        assert plan.count("FileScan") == 1 and not re.search("Join|quantity", plan)
+
+
 def test_year_and_columns_reach_the_scan(spark):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(sales.monthly_revenue(spark, sample_data("sf0.001")))

@@ -20,7 +20,7 @@ from tallyhouse.recipes import (
     text,
     values,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_order, sample_data, sql_rows
 
 NAMED_LIKE_THEIR_SQL = [
     sales.order_product_value,
@@ -53,6 +53,8 @@ NAMED_LIKE_THEIR_SQL = [
     supply.price_history,
     supply.discount_margins,
     supply.orders_by_place,
+    supply.lines_by_product,
+    supply.customers_by_place,
     logistics.shipment_detail,
     logistics.warehouse_kpis,
     logistics.driver_scorecard,
@@ -126,3 +128,32 @@ def test_report(spark, all_data, name):
 )
 def test_recipe(spark, awkward_data, recipe, statement):
     assert_matches_sql(recipe(spark, awkward_data), awkward_data, completed(statement))
+    if not sql_rows(awkward_data, completed(statement)):
+        samples = sample_data("sf0.01")
+        assert sql_rows(samples, completed(statement)), "no rows tell this recipe from a wrong one"
+        assert_matches_sql(recipe(spark, samples), samples, completed(statement))
+
+
+@pytest.mark.parametrize(
+    "name, column, direction",
+    [
+        ("category_share", "category_share_of_revenue", "DESC"),
+        ("revenue_by_region", "revenue", "DESC"),
+        ("warehouse_kpis", "on_time_percent", "DESC"),
+        ("category_spend", "product_category", "ASC"),
+        ("monthly_sales", "order_month", "ASC"),
+        ("customer_spend", "amount", "DESC"),
+        ("release_date_counts", "row_count", "DESC"),
+    ],
+)
+def test_report_is_sorted(spark, name, column, direction):
+    samples = sample_data("sf0.001")
+    statement = f"SELECT {column} FROM ({definition(name)}) ORDER BY 1 {direction}"
+    expected = sql_rows(samples, statement)
+    assert len(set(expected)) > 3
+    assert [(row[column],) for row in REPORTS[name](spark, samples).collect()] == expected
+
+
+def test_a_whole_table_is_sorted(spark, awkward_data):
+    expected = sql_rows(awkward_data, ordering.ORDERS_NEWEST_FIRST_SQL)
+    assert_same_order(ordering.orders_newest_first(spark, awkward_data), expected)

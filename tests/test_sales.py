@@ -99,6 +99,16 @@ def test_a_rerun_replaces_tables_and_reports(spark, awkward_data, shop_dir, tmp_
     assert_same_rows(stored(spark, output, "items_without_product"), ROWS["shop_order_items"][6:])
 
 
+def test_the_job_lists_overlong_text_and_can_ignore_case(spark, tmp_path):
+    products = [(1, "Tent", "Trail", Decimal(500)), (2, "TÉNT", "trail", Decimal(1))]
+    rows = ROWS | {"shop_products": products, "shop_customers": [(7, "é" * 100, None, "x" * 63)]}
+    data_dir, output = write_tables(tmp_path / "in", rows), f"{tmp_path}/out"
+    run_sales_reports(spark, data_dir, output, "folded", ignore_case=True)
+    assert_same_rows(stored(spark, output, "overlong_text"), [("customers", 7, "country", 3)])
+    ranked = stored(spark, output, "sales_product_rank")
+    assert_same_rows(ranked.select("category", "product_name"), [("Trail", "Tent")])
+
+
 def test_a_repeated_key_stops_the_job_unpublished(spark, tmp_path):
     broken = write_tables(tmp_path / "in", ROWS | {"shop_products": ROWS["shop_products"] * 2})
     with pytest.raises(KeyViolation, match="products.product_id"):
