@@ -1,13 +1,13 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or nearly.
 
 This is an exact set-similarity join in DataFrame operations only, after Xiao et al., "Efficient
-Similarity Joins for Near Duplicate Detection" (2008). A line's tokens are its word shingles. In any
-fixed order of tokens, two similar lines share one in their prefixes. That is used twice:
+Similarity Joins for Near Duplicate Detection" (2008). A line's tokens are its word shingles. With
+tokens ordered by rarity, two similar lines share one in their prefixes. Such pairs pass a length and
+a positional filter, and their Jaccard similarity is verified.
 
-1. With tokens in the order of their hashes, which needs no counting, to clear the many lines whose
-   prefix meets no other.
-2. With the tokens of the remaining, distinct lines in the order of rarity, to find candidates. They
-   pass a length and a positional filter, and their Jaccard similarity is verified.
+Most lines have a whole prefix of tokens that no other line has, and so match nothing. To show that,
+it is enough to count a part of all tokens, chosen by their hash. Only the lines that this does not
+clear enter the join, and equal ones enter it once.
 
 One earlier match is enough to remove a line. Lines are therefore first tried against the likeliest
 few, and only those that survive meet all candidates, so a large family is not paired with itself.
@@ -16,6 +16,7 @@ Tokens are compared by their 64-bit hashes.
 
 from dataclasses import dataclass
 from fractions import Fraction
+from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,9 @@ from tallyhouse.llm.documents import document_key, identified, wrapped
 from tallyhouse.llm.storage import settle
 from tallyhouse.operators.joins import join_groups
 
+# So many times the share of tokens that a match can lack are counted. It only affects the cost.
+_COUNTED_PER_MISSING = 1.6
+
 
 @dataclass(frozen=True)
 class LineMatching:
@@ -41,10 +45,20 @@ class LineMatching:
         share = Fraction(str(self.threshold))
         return f"({part}) * {share.denominator}L >= ({whole}) * {share.numerator}L"
 
-    def prefix_length(self, size: str) -> str:
-        """SQL for one more than the number of tokens that a matching line can lack."""
+    def most_missing(self, size: str) -> str:
+        """SQL for how many of a line's tokens a matching line can lack."""
         rest = 1 - Fraction(str(self.threshold))
-        return f"int({size} * {rest.numerator}L DIV {rest.denominator}) + 1"
+        return f"({size}) * {rest.numerator}L DIV {rest.denominator}"
+
+    @property
+    def last_start(self) -> str:
+        """SQL for the position of the last shingle in ``words``."""
+        return f"greatest(size(words) - {self.width}, 0)"
+
+    @property
+    def token(self) -> str:
+        """SQL for the shingle of ``words`` from ``at`` on. The hash skips words past the end."""
+        return f"xxhash64({', '.join(f'get(words, at + {n})' for n in range(self.width))})"
 
 
 def remove_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
@@ -67,7 +81,7 @@ def remove_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching
     removed = suspects.join(originals, ["document", "line_no"], "left_anti").groupBy("document")
     removed = settle(removed.agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines")))
 
-    rows = wrapped(docs.drop("n_lines", "removed_lines")).join(removed, "document", "left")
+    rows = wrapped(docs.drop("n_lines", "removed_lines")).join(_hashed(removed), "document", "left")
     rows = rows.withColumn("lines", F.split("row.text", "\n"))
     left = "array_except(sequence(0, size(lines) - 1), removed_lines)"
     shortened = F.expr(f"array_join(transform({left}, at -> lines[at]), '\\n')")
@@ -79,36 +93,38 @@ def remove_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching
 
 
 def _cleared_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
-    """Per ``doc_id``, the lines whose prefix shares no token with that of any other line.
+    """Per ``doc_id``, lines that have more tokens to themselves than a matching line can lack.
 
     The one holder of a token is read off an aggregate, so that nothing is joined back and common
     tokens are summed up before the shuffle. To keep its rows small, a line is named by document id
     alone; documents that this does not tell apart have no line cleared.
     """
     lines = texts.selectExpr("document.doc_id", "posexplode(split(text, '\\n')) AS (line_no, line)")
-    lines = _with_tokens(lines.where(F.col("line").rlike(r"\S")), matching)
-    length = matching.prefix_length("size(tokens)")
-    postings = lines.selectExpr(
+    slack = matching.most_missing(f"{matching.last_start} + 1")
+    shingles = _with_words(lines).selectExpr(
         "doc_id",
-        f"shiftleft(bigint(line_no), 32) + {length} AS line_and_length",
-        f"slice(sort_array(tokens), 1, {length}) AS prefix",
-    ).select("doc_id", "line_and_length", F.explode_outer("prefix").alias("token"))
-    holders = postings.groupBy("token").agg(
+        f"shiftleft(bigint(line_no), 32) + {slack} AS line_and_slack",
+        "words",
+        f"explode(sequence(0, {matching.last_start})) AS at",
+    )
+    tokens = shingles.selectExpr("doc_id", "line_and_slack", f"{matching.token} AS token")
+    counted = ceil(256 * _COUNTED_PER_MISSING * max(1 - matching.threshold, 0.1))
+    holders = tokens.where(f"token & 255 < {counted}").groupBy("token").agg(
         F.count("*").alias("holders"),
         F.min("doc_id").alias("doc_id"),
-        F.min("line_and_length").alias("line_and_length"),
+        F.min("line_and_slack").alias("line_and_slack"),
     )
-    unshared = holders.where("holders = 1").groupBy("doc_id", "line_and_length").count()
-    cleared = unshared.where("count = line_and_length & 4294967295")
+    unshared = holders.where("holders = 1").groupBy("doc_id", "line_and_slack").count()
+    cleared = unshared.where("count > line_and_slack & 4294967295")
     ambiguous = texts.groupBy("document.doc_id").count().where("count > 1").select("doc_id")
     cleared = cleared.where("doc_id IS NOT NULL").join(ambiguous, "doc_id", "left_anti")
-    line_no = F.shiftright("line_and_length", 32).cast("int")
+    line_no = F.shiftright("line_and_slack", 32).cast("int")
     return cleared.groupBy("doc_id").agg(F.collect_list(line_no).alias("cleared"))
 
 
 def _suspect_lines(texts: DataFrame, cleared: DataFrame) -> DataFrame:
     """The ``document``, ``line_no`` and text of each line that has words and is not cleared."""
-    rows = texts.join(cleared, F.col("document.doc_id") == F.col("doc_id"), "left")
+    rows = texts.join(_hashed(cleared), F.col("document.doc_id") == F.col("doc_id"), "left")
     rows = rows.withColumn("lines", F.split("text", "\n"))
     numbers = "array_except(sequence(0, size(lines) - 1), coalesce(cleared, array()))"
     lines = f"transform({numbers}, at -> struct(at AS line_no, get(lines, at) AS line))"
@@ -119,7 +135,8 @@ def _distinct_lines(suspects: DataFrame, matching: LineMatching) -> DataFrame:
     """Each different line's first ``place``, its ``tokens``, and a ``number`` in that order."""
     firsts = suspects.groupBy("line").agg(F.min(F.struct("document", "line_no")).alias("place"))
     numbered = firsts.orderBy("place").withColumn("number", F.monotonically_increasing_id())
-    return _with_tokens(numbered, matching).select("number", "place", "tokens")
+    tokens = f"array_distinct(transform(sequence(0, {matching.last_start}), at -> {matching.token}))"
+    return _with_words(numbered).selectExpr("number", "place", f"{tokens} AS tokens")
 
 
 def _near_repeats(lines: DataFrame, matching: LineMatching) -> DataFrame:
@@ -142,11 +159,10 @@ def _rarest_prefixes(lines: DataFrame, matching: LineMatching) -> DataFrame:
 
     Tokens that only one line has come first in the order, and need no rows.
     """
-    tokens = lines.selectExpr("number", "size(tokens) AS size", "tokens")
-    tokens = tokens.select("number", "size", F.explode_outer("tokens").alias("token"))
+    tokens = lines.selectExpr("number", "size(tokens) AS size", "explode(tokens) AS token")
     shared = tokens.groupBy("token").count().where("count > 1")
     commonest_first = Window.partitionBy("number").orderBy(F.desc("count"), "token")
-    ranked = join_groups(tokens, shared, ["token"])
+    ranked = join_groups(tokens, _hashed(shared), ["token"])
     ranked = ranked.withColumn("room", F.row_number().over(commonest_first))
     return ranked.where(matching.reaches("room", "size")).drop("count")
 
@@ -174,18 +190,14 @@ def _matched(
     return pairs.where(similar).select("number").distinct()
 
 
-def _with_tokens(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Replace ``line``, which must have a word, with its distinct ``tokens``.
-
-    Explode them only with ``explode_outer``. For a plain explode, Spark infers a filter into which
-    it copies these expressions, and then splits the line once for every token.
-    """
+def _with_words(lines: DataFrame) -> DataFrame:
+    """Replace ``line`` with its ``words``. Splitting at one character is faster than a pattern."""
     spaced = F.lower("line")
     for space in "\t\v\f\r":
         spaced = F.replace(spaced, F.lit(space), F.lit(" "))
-    # The hash skips nulls, so a short line's one shingle is made of the words that it has.
-    shingle = ", ".join(f"get(words, at + {step})" for step in range(matching.width))
-    starts = f"sequence(0, greatest(size(words) - {matching.width}, 0))"
-    tokens = F.expr(f"array_distinct(transform({starts}, at -> xxhash64({shingle})))")
-    worded = lines.withColumn("words", F.array_remove(F.split(spaced, " "), ""))
-    return worded.withColumn("tokens", tokens).drop("line", "words")
+    return lines.withColumn("words", F.array_remove(F.split(spaced, " "), "")).drop("line")
+
+
+def _hashed(summary: DataFrame) -> DataFrame:
+    """Have a side with one row per key looked up by hash, so that the other need not be sorted."""
+    return summary.hint("shuffle_hash")
