@@ -41,8 +41,8 @@ class QualityRules:
     min_words: int = 20
     repeat_window: int = 8
     max_repeat_percent: int = 30
-    max_class_distance: float = 0.25
-    max_word_distance: float = 0.28
+    max_class_distance: float = 0.17
+    max_word_distance: float = 0.25
     # Shorter texts are not judged by the histogram in question.
     min_characters_for_classes: int = 100
     min_words_for_common_words: int = 50
@@ -185,10 +185,12 @@ class _Profile:
         by_class[n_characters < rules.min_characters_for_classes] = np.nan
         by_word[(n_bare < rules.min_words_for_common_words) | unknown] = np.nan
         word_bins = 1 + max((len(reference.words) for reference in candidates), default=0)
-        too_far = _too_far(by_class, rules.max_class_distance, len(CHARACTER_CLASSES), n_characters)
+        # The characters of one word tend to be alike, so chance goes by the number of words.
+        n_words = self.words.counts
+        too_far = _too_far(by_class, rules.max_class_distance, len(CHARACTER_CLASSES), n_words)
         too_far |= _too_far(by_word, rules.max_word_distance, word_bins, n_bare)
         return [
-            self.words.counts,
+            n_words,
             n_characters - self.bytes[:, ~np.frombuffer(NON_SPACE, bool)].sum(axis=1),
             self.bytes[:, list(_SYMBOLS.encode())].sum(axis=1),
             _duplicate_lines(self.texts, self.words),
