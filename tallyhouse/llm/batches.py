@@ -64,8 +64,14 @@ def with_batch_columns(
         arrays = batch.select(kept).columns + layout.batch(compute(batch)).columns
         return pa.RecordBatch.from_arrays(arrays, schema.names)
 
+    # Spark looks the columns up by name, which fails for those with dots and for namesakes.
+    names = [name.lower() for name in rows.columns]
+    plain = [
+        name if name.isidentifier() and names.count(name) == 1 else str(at)
+        for at, name in enumerate(names)
+    ]
     prepare_workers(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: map(extend, batches), schema)
+    return rows.toDF(*plain).mapInArrow(lambda batches: map(extend, batches), schema)
 
 
 def prepare_workers(spark: SparkSession) -> None:

@@ -81,15 +81,17 @@ def _memo(definition: str) -> PieceMemo:
     vocabulary = _vocabulary(definition)
     spellings = vocabulary.plain_spellings
     letters = "".join(map(chr, spellings)).replace(" ", "")
-    # A word within the lookahead has no stable token before its end, so all such are merged at once.
-    short_word = re.compile(f" ?[{letters}]{{1,{vocabulary.lookahead // 2}}}" if letters else "(?!)")
+    # A word within the lookahead has no stable token before its end, so it is merged whole.
+    longest = max(vocabulary.lookahead // 2, 1)
+    short_word = re.compile(f" ?[{letters}]{{1,{longest}}}" if letters else "(?!)")
+
+    def streamed(piece: str) -> bytes:
+        return b"".join(array("I", ids) for ids in _fed(StreamEncoder(vocabulary), piece))
 
     def encode(pieces: list[str]) -> Iterator[bytes]:
         short = list(map(short_word.fullmatch, pieces))
         words = [word.string.translate(spellings) for word in short if word]
         merged = iter(ragged.to_binary(*vocabulary.merged_words(words)).to_numpy(False))
-        encoder = StreamEncoder(vocabulary)
-        for piece, word in zip(pieces, short):
-            yield next(merged) if word else b"".join(array("I", ids) for ids in _fed(encoder, piece))
+        return (next(merged) if word else streamed(piece) for piece, word in zip(pieces, short))
 
     return PieceMemo(encode, TOKEN_ID)

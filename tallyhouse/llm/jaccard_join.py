@@ -92,7 +92,7 @@ class _Join:
         shards = Shards(docs, shard_bytes)
         self._cells = shards.parts_of(CELL_BYTES)
         sets = settle(_shingle_sets(shards, width, self._threshold))
-        self._members = sets.select(document_key(), "n_shingles", "set_key")
+        self._members = shards.for_every_row(sets).select(document_key(), "n_shingles", "set_key")
         # Typical sets get small numbers, so that min() picks the middle of a family.
         node = F.shiftleft("oddness", _ROW_ID_BITS) + F.monotonically_increasing_id()
         distinct = sets.where("length(tokens) > 0").dropDuplicates(["set_key"])
@@ -188,7 +188,7 @@ class _Join:
 
 
 def _shingle_sets(shards: Shards, width: int, threshold: Fraction) -> DataFrame:
-    """Each document's set size and key. Sets that may link get their shared tokens, once a shard."""
+    """Each document's set size and key. Sets that may link list their shared tokens, once."""
     census = Census.sized_for(shards, _BYTES_PER_WORD)
 
     def describe(shard: pa.Table, packets: pa.Table) -> list:
@@ -199,7 +199,8 @@ def _shingle_sets(shards: Shards, width: int, threshold: Fraction) -> DataFrame:
         listed = np.zeros(len(sizes), bool)
         listed[list({key: row for row, key in enumerate(keys)}.values())] = True
         listed &= n_shared * threshold.denominator >= sizes * threshold.numerator
-        chosen, chosen_bounds = listed.repeat(sizes) & (levels > 1), ragged.bounds_of(n_shared * listed)
+        chosen = listed.repeat(sizes) & (levels > 1)
+        chosen_bounds = ragged.bounds_of(n_shared * listed)
         mean_levels = np.diff(ragged.bounds_of(levels)[bounds]) / np.maximum(sizes, 1)
         return [
             shard["doc_id"].combine_chunks(),
@@ -232,11 +233,12 @@ def _distinct_shingles(shard: pa.Table, width: int) -> tuple[np.ndarray, np.ndar
 
 
 def _postings(nodes: DataFrame, threshold: Fraction) -> DataFrame:
+    def sign(row: dict) -> tuple[np.ndarray, np.ndarray]:
+        levels = np.frombuffer(row["levels"], np.uint8)
+        return signatures(_tokens(row), levels, row["n_shingles"], threshold)
+
     def post(batch: pa.RecordBatch) -> list:
-        found = [
-            signatures(_tokens(row), np.frombuffer(row["levels"], "u1"), row["n_shingles"], threshold)
-            for row in batch.to_pylist()
-        ]
+        found = list(map(sign, batch.to_pylist()))
         owners = np.repeat(np.arange(len(found)), [len(rooms) for _, rooms in found])
         combined, rooms = map(np.concatenate, zip(*found))
         about = batch.select(["node", "n_shingles"]).take(owners)

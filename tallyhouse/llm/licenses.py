@@ -141,7 +141,7 @@ class _Probe:
         self.needed = ceil(Fraction(str(threshold)) * len(self.tokens))
         self.prefix = self.tokens[: len(self.tokens) - self.needed + 1]
 
-    def matches(self, ranks: np.ndarray, bounds: np.ndarray, anchors: np.ndarray) -> Iterator[tuple]:
+    def matches(self, ranks: np.ndarray, bounds: np.ndarray, anchors: np.ndarray) -> Iterator:
         """Start, containment and exactness of the matching blocks that hold one of ``anchors``."""
         width, size = len(self.wording), len(self.tokens)
         candidates = self._block_starts(anchors[np.isin(ranks[anchors], self.prefix)], bounds)

@@ -2,8 +2,8 @@
 
 This is an exact set-similarity join in DataFrame operations only, after Xiao et al., "Efficient
 Similarity Joins for Near Duplicate Detection" (2008). A line's tokens are its word shingles. With
-tokens ordered by rarity, two similar lines share one in their prefixes. Such pairs pass a length and
-a positional filter, and their Jaccard similarity is verified.
+tokens ordered by rarity, two similar lines share one in their prefixes. Such pairs pass a length
+and a positional filter, and their Jaccard similarity is verified.
 
 Most lines have a whole prefix of tokens that no other line has, and so match nothing. To show that,
 it is enough to count a part of all tokens, chosen by their hash. Only the lines that this does not
@@ -85,7 +85,8 @@ def remove_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching
     rows = rows.withColumn("lines", F.split("row.text", "\n"))
     left = "array_except(sequence(0, size(lines) - 1), removed_lines)"
     shortened = F.expr(f"array_join(transform({left}, at -> lines[at]), '\\n')")
-    return rows.withColumn("row", F.col("row").withField("text", F.nvl(shortened, "row.text"))).select(
+    edited = F.col("row").withField("text", F.coalesce(shortened, "row.text"))
+    return rows.withColumn("row", edited).select(
         "row.*",
         F.coalesce(F.array_size("lines"), F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce("removed_lines", F.array()).alias("removed_lines"),
@@ -135,8 +136,8 @@ def _distinct_lines(suspects: DataFrame, matching: LineMatching) -> DataFrame:
     """Each different line's first ``place``, its ``tokens``, and a ``number`` in that order."""
     firsts = suspects.groupBy("line").agg(F.min(F.struct("document", "line_no")).alias("place"))
     numbered = firsts.orderBy("place").withColumn("number", F.monotonically_increasing_id())
-    tokens = f"array_distinct(transform(sequence(0, {matching.last_start}), at -> {matching.token}))"
-    return _with_words(numbered).selectExpr("number", "place", f"{tokens} AS tokens")
+    tokens = f"transform(sequence(0, {matching.last_start}), at -> {matching.token})"
+    return _with_words(numbered).selectExpr("number", "place", f"array_distinct({tokens}) tokens")
 
 
 def _near_repeats(lines: DataFrame, matching: LineMatching) -> DataFrame:
@@ -170,7 +171,7 @@ def _rarest_prefixes(lines: DataFrame, matching: LineMatching) -> DataFrame:
 def _matched(
     later: DataFrame, earlier: DataFrame, lines: DataFrame, matching: LineMatching
 ) -> DataFrame:
-    """The lines with prefix rows in ``later`` that match an earlier one with rows in ``earlier``."""
+    """The lines with prefixes in ``later`` that match an earlier one of ``earlier``."""
     earlier = earlier.selectExpr(
         "token", "number AS other", "size AS other_size", "room AS other_room"
     )
@@ -184,7 +185,8 @@ def _matched(
         .distinct()
     )
     sets = lines.select("number", "tokens")
-    pairs = join_groups(candidates, sets.toDF("other", "other_tokens"), ["other"]).join(sets, "number")
+    pairs = join_groups(candidates, sets.toDF("other", "other_tokens"), ["other"])
+    pairs = pairs.join(sets, "number")
     overlap = "size(array_intersect(tokens, other_tokens))"
     similar = matching.reaches(overlap, f"size(tokens) + size(other_tokens) - {overlap}")
     return pairs.where(similar).select("number").distinct()

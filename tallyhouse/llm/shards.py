@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import ragged
 from tallyhouse.llm.batches import Layout, prepare_workers
 from tallyhouse.llm.documents import identified
+from tallyhouse.operators.joins import join_groups
 
 SHARD_BYTES = 3 << 20
 FINGERPRINTS_PER_BUCKET = 1 << 20
+_KEY = ["doc_id", "text_hash"]
 _ROW_BYTES = 64
 _MAX_COUNT = np.iinfo(np.uint32).max
 _PACKET = "shard int, bucket int, codes binary, counts binary"
@@ -36,15 +38,24 @@ class Shards:
         prepare_workers(docs.sparkSession)
         docs = identified(docs)
         size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES
-        self.total_bytes: int = docs.agg(F.sum(size)).first()[0] or 0
+        documents = docs.groupBy(_KEY).agg(F.sum(size).alias("bytes"), F.min(size).alias("one"))
+        sizes = documents.selectExpr("ifnull(sum(bytes), 0)", "ifnull(max(bytes - one), 0)")
+        self.total_bytes, most_repeated = sizes.first()
+        # Rows with equal id and text meet in one shard. If they would crowd it, one goes for all.
+        self._all_rows = docs.select(_KEY) if most_repeated > shard_bytes else None
+        docs = docs if self._all_rows is None else docs.distinct()
         self._parallelism = docs.sparkSession.sparkContext.defaultParallelism
-        shard = F.pmod(F.xxhash64("doc_id", "text_hash"), self.parts_of(shard_bytes)).cast("int")
+        shard = F.pmod(F.xxhash64(*_KEY), self.parts_of(shard_bytes)).cast("int")
         self._rows = docs.withColumn("shard", shard).repartition("shard")
 
     def parts_of(self, corpus_bytes: int) -> int:
-        """Into how many parts to cut work, so that each stems from at most so much of the corpus."""
+        """Into how many parts to cut work, so that each stems from so much of the corpus."""
         return max(ceil(self.total_bytes / corpus_bytes), self._parallelism)
 
+    def for_every_row(self, results: DataFrame) -> DataFrame:
+        """Results with ``doc_id`` and ``text_hash`` from the shards, once for each input row."""
+        return results if self._all_rows is None else join_groups(self._all_rows, results, _KEY)
+
     def visit(self, work: Callable[[pa.Table], Sequence], columns: str) -> DataFrame:
         """The rows that ``work`` returns, as a list of ``columns``, for each shard."""
         layout = Layout(columns)
@@ -72,7 +83,7 @@ class Census:
     """Counts 64-bit fingerprints over all shards.
 
     A fingerprint travels as its bucket and 32 more bits, once per shard. About one in four
-    thousand thus shares a count with another. A count is never too low, and all shards see the same.
+    thousand thus shares a count with another. No count is too low, and all shards see the same.
     """
 
     buckets: int
@@ -112,7 +123,7 @@ class Census:
 
 def _ordered(shard: pa.Table) -> pa.Table:
     """A shuffle delivers rows in any order, but positions must mean the same on every visit."""
-    return shard.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
+    return shard.sort_by([(name, "ascending") for name in _KEY])
 
 
 def _repeated(bucket: pa.Table) -> list:
@@ -129,7 +140,9 @@ def _repeated(bucket: pa.Table) -> list:
     return _packets(shards, buckets, codes[repeated], totals[repeated])
 
 
-def _packets(shards: np.ndarray, buckets: np.ndarray, codes: np.ndarray, counts: np.ndarray) -> list:
+def _packets(
+    shards: np.ndarray, buckets: np.ndarray, codes: np.ndarray, counts: np.ndarray
+) -> list:
     bounds = ragged.run_bounds(shards, buckets)
     return [
         shards[bounds[:-1]],

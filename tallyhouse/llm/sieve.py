@@ -24,7 +24,8 @@ class Sieve:
         """The sieve that all 64-bit fingerprints in a column pass."""
         size = min(2 * rows.count() + 1, MAX_BLOCKS)
         block = F.shiftrightunsigned(column, _BLOCK_SHIFT) % size
-        bits = " | ".join(f"shiftleft(1L, int(shiftright({column}, {s}) & 63))" for s in _BIT_SHIFTS)
+        places = (f"int(shiftright({column}, {shift}) & 63)" for shift in _BIT_SHIFTS)
+        bits = " | ".join(f"shiftleft(1L, {place})" for place in places)
         filled = rows.groupBy(block.alias("block")).agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
         blocks = np.zeros(size, np.int64)
         blocks[filled["block"].to_numpy()] = filled["bits"].to_numpy()

@@ -38,7 +38,8 @@ _SEGMENT = np.dtype([("doc_id", "<i8"), ("anchor", "<u4"), ("position", "<u4"),
 # Windows from a position on are repeats if ``like`` is 0; else, if those so far before them are.
 _VERDICT = np.dtype([("position", "<u4"), ("windows", "<u4"), ("like", "<u4")])
 _RESULT = (
-    "doc_id long, n_bytes long, removed_spans array<struct<start: long, stop: long>>, kept binary"
+    "doc_id long, text_hash long, n_bytes long, "
+    "removed_spans array<struct<start: long, stop: long>>, kept binary"
 )
 
 
@@ -68,7 +69,7 @@ def remove_repeated_passages(
     columns = "bucket int, shard int, entries binary, content binary"
     runs = shards.visit_with(counts, search.sort_shard, columns)
     verdicts = runs.groupBy("bucket").applyInArrow(merge_bucket, layout.spark)
-    return shards.visit_with(verdicts, search.cut, _RESULT)
+    return shards.for_every_row(shards.visit_with(verdicts, search.cut, _RESULT)).drop("text_hash")
 
 
 @dataclass(frozen=True)
@@ -123,7 +124,7 @@ class _Search:
         return [*addresses, pa.concat_arrays(entries), pa.concat_arrays(contents)]
 
     def merge(self, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        """Verdicts for the segments of one bucket. Only the earliest of equal ones is held on to."""
+        """Verdicts for the segments of one bucket. Only the earliest of equal ones is held."""
         segments, shards = np.empty(0, _SEGMENT), np.empty(0, np.int32)
         content = self._rows(np.empty(0, np.uint8), np.empty(0, np.int64))
         for packets in batches:
@@ -142,7 +143,8 @@ class _Search:
             segments, shards, content = segments[order], shards[order], content[order]
             whole = content.view(f"S{content.shape[1]}").ravel()
             late = _not_earliest(segments["doc_id"], ragged.run_bounds(whole, segments["windows"]))
-            yield _verdict_packets(shards[late], segments[late]["position"], segments[late]["windows"])
+            repeats = segments[late]
+            yield _verdict_packets(shards[late], repeats["position"], repeats["windows"])
             segments, shards, content = segments[~late], shards[~late], content[~late]
         yield self._overlaps(segments, shards, content)
 
@@ -164,6 +166,7 @@ class _Search:
         kept = np.delete(texts.data, ragged.ranges(starts, stops - starts))
         return [
             shard["doc_id"].combine_chunks(),
+            shard["text_hash"].combine_chunks(),
             np.diff(texts.bounds),
             ragged.to_lists(spans, span_bounds),
             ragged.to_binary(kept, texts.bounds - ragged.bounds_of(stops - starts)[span_bounds]),

@@ -63,7 +63,7 @@ def merge_runs(rows: np.ndarray, runs: np.ndarray) -> np.ndarray:
     """The order that sorts rows of bytes, given the ascending number of each one's sorted run.
 
     Neighbouring runs are merged in pairs until one is left. Each row of the right run finds its
-    place in the left by binary search. With the pair's number in front, one search serves all pairs.
+    place in the left by binary search. With the pair's number in front, one search serves all.
     """
     order = np.arange(len(rows))
     tagged = np.empty((len(rows), 4 + rows.shape[1]), np.uint8)

@@ -95,7 +95,7 @@ class _PrefixCounter:
 
         expected = [len(library.encode(_PROBE[:end])) for end in range(len(_PROBE) + 1)]
         if self.prefix_counts(pa.array([_PROBE])).to_pylist() != [expected]:
-            raise ValueError("Only BPE models with byte fallback and no normalization are supported")
+            raise ValueError("The model must be BPE, with byte fallback and no normalization")
 
     def prefix_counts(self, column: pa.Array) -> pa.Array:
         """The counts of each text. The space that the model puts in front takes index 0."""

@@ -13,6 +13,7 @@ executor left half-written is thus never listed, and never read.
 """
 
 import json
+import os
 import struct
 import uuid
 import zlib
@@ -83,8 +84,8 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
             for documents, ids in read_blocks(f"{folder}/{shard['file']}"):
                 bounds = ragged.bounds_of(documents["n_tokens"])
                 doc_ids = pa.array(documents["doc_id"].copy(), mask=documents["is_null"].copy())
-                yield [doc_ids, start + bounds[:-1], np.diff(bounds), id_column(ids, bounds, packed)]
-                start += len(ids)
+                starts, start = start + bounds[:-1], start + len(ids)
+                yield [doc_ids, starts, np.diff(bounds), id_column(ids, bounds, packed)]
             if start != shard["start"] + shard["n_tokens"]:
                 raise ValueError(f"{shard['file']} is damaged: it ends early")
 
@@ -173,11 +174,12 @@ class _Encoder:
     """The tokenizers library, asked once per distinct word where that gives the same ids."""
 
     def __init__(self, definition: str) -> None:
+        # A task has one core, and the library's threads would only fight over it.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._memo = PieceMemo(self._encode_pieces, TOKEN_ID)
-        self.highest_id = max(self._tokenizer.get_vocab().values())
         parts = json.loads(definition)
         split, added = parts["pre_tokenizer"] or {}, parts["added_tokens"]
         self._specials = [token["content"] for token in added]

@@ -119,7 +119,8 @@ class Vocabulary:
     def _tables(self) -> tuple:
         alphabet = list(map(chr, range(max(_UNPRINTABLE_BYTES) + 1)))
         inner, last = ([self.ids.get(c + end, 0) for c in alphabet] for end in ("", self.word_end))
-        return np.array(inner), np.array(last), pa.array(list(self._ranks)), np.array(self._products)
+        pairs = pa.array(list(self._ranks), pa.int64())
+        return np.array(inner), np.array(last), pairs, np.array(self._products)
 
     @cached_property
     def text_bytes(self) -> pa.Array:

@@ -81,7 +81,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fetch_records(wanted: DataFrame, folder: str) -> DataFrame:
-    """Like :func:`read_archive` for the ``record_id`` values in ``wanted``; reads only their frames."""
+    """Like :func:`read_archive` for each ``record_id`` in ``wanted``, reading only its frame."""
     index = wanted.sparkSession.read.parquet(f"{folder}/index")
     entries = index.join(wanted.select("record_id"), "record_id", "left_semi")
     ordered = entries.repartition("bundle", "frame").sortWithinPartitions("bundle", "frame")

@@ -41,7 +41,7 @@ def near_duplicate_classes(rows: list[tuple], width: int, threshold: float) -> l
     return [(row[0], len(shingles), least(own)) for row, shingles, own in zip(rows, sets, label)]
 
 
-def without_repeated_lines(ordered: list[tuple], width: int, threshold: float) -> dict[tuple, tuple]:
+def without_repeated_lines(ordered: list[tuple], width: int, threshold: float) -> dict:
     """By row, the text that is left and the removed line numbers. Rows come earliest first."""
     seen, results = [], {}
     for row in dict.fromkeys(ordered):

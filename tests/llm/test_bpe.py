@@ -35,8 +35,10 @@ def loaded(name: str) -> tuple[Vocabulary, Tokenizer]:
 def noise(count: int) -> list[str]:
     rng = random.Random(1)
     parts = [*"aeLst'''  \n\t.,!1ẹ́́İΣ日🙂 가<", "ll", "re", "<|endoftext|>"]
-    runs = ([part * rng.choice([1, 1, 1, 12]) for part in rng.choices(parts, k=40)] for _ in range(count))
-    return list(map("".join, runs))
+    return [
+        "".join(part * rng.choice([1, 1, 1, 12]) for part in rng.choices(parts, k=40))
+        for _ in range(count)
+    ]
 
 
 def test_lookahead_follows_chains_of_rules_in_their_order():
@@ -53,7 +55,8 @@ def test_ids_do_not_depend_on_how_the_stream_is_cut(name):
     for text in noise(300) + made_up.ODD_TEXTS[1:]:
         step = rng.choice([1, 2, 5, 23])
         ids = [n for at in range(0, len(text), step) for n in encoder.feed(text[at : at + step])]
-        assert ids + encoder.feed("", final=True) == library.encode(text, add_special_tokens=False).ids
+        ids += encoder.feed("", final=True)
+        assert ids == library.encode(text, add_special_tokens=False).ids
 
 
 @both_tokenizers
@@ -110,7 +113,8 @@ def test_a_corpus_is_encoded_and_decoded_like_the_library_does(spark, name):
 def test_digests_cover_packed_ids_and_broken_text_is_mended(spark):
     library = loaded("word_bpe_49k.json")[1]
     ids = library.encode("Hi �").ids
-    digests = [hashlib.sha256(x).hexdigest() for x in (np.array(ids, "<u4"), library.decode(ids).encode())]
+    contents = (np.array(ids, "<u4"), library.decode(ids).encode())
+    digests = [hashlib.sha256(content).hexdigest() for content in contents]
     # The last byte is deliberately not UTF-8.
     docs = spark.sql("SELECT 1L AS doc_id, string(X'486920FF') AS text")
     assert_same_rows(queries.encoded_and_decoded(docs).drop("ids"), [(1, len(ids), *digests)])

@@ -18,7 +18,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     good = {row["doc_id"] for row in samples("labels").to_pylist() if row["quality"]}
     sound = [row for row in documents.to_pylist() if row["doc_id"] in good and row["lang"] == "en"]
     # Made-up documents: sound ones with their words reversed, so that they copy no other.
-    first, second, third = (row["text"].split()[::-1][:200] for row in sorted(sound, key=lambda row: row["n_chars"])[-9::4])
+    long_texts = sorted({row["text"] for row in sound}, key=len)[-9::4]
+    first, second, third = (text.split()[::-1][:200] for text in long_texts)
     leak = max(benchmark["text"].to_pylist(), key=len)
     planted = {
         1001: " ".join(first),

@@ -21,7 +21,8 @@ def test_hits_match_brute_force_even_if_the_sieve_is_full(spark, monkeypatch, sh
     monkeypatch.setattr(sieve, "MAX_BLOCKS", blocks)
     texts = made_up.related_texts(1, 110, longest=40)
     rows = made_up.with_odd_rows(texts[20:])
-    odd_items = [(100, "WE'LL"), (101, "日本語のテキスト"), (None, "word"), (7, "3.14"), (8, None), (9, "?")]
+    odd_items = [(100, "WE'LL"), (101, "日本語のテキスト"), (None, "word")]
+    odd_items += [(7, "3.14"), (8, None), (9, "?")]
     benchmark = list(enumerate(texts[:20])) + odd_items + [(0, texts[0]), (102, texts[0])]
     docs = made_up.frame(spark, rows).withColumns({"words": F.lit(1), "item_id": F.lit(2)})
     found = contamination(docs, items(spark, benchmark), Matching(min_containment=share)).collect()

@@ -46,16 +46,18 @@ def test_frequent_tokens_are_signatures_only_in_combination():
     assert len(frequent) and not set(frequent) & set(tokens)
 
 
-@pytest.mark.parametrize(("width", "threshold", "leaders"), [(5, 0.8, 2), (2, 0.6, 0)])
-def test_classes_match_brute_force(spark, monkeypatch, width, threshold, leaders):
+@pytest.mark.parametrize(
+    ("width", "threshold", "leaders", "shard_bytes"), [(5, 0.8, 2, 8000), (2, 0.6, 0, 5000)]
+)
+def test_classes_match_brute_force(spark, monkeypatch, width, threshold, leaders, shard_bytes):
     monkeypatch.setattr(jaccard_join, "_LEADERS_TRIED", leaders)
     rng, pool = random.Random(4), made_up.vocabulary(4, 500)
-    family = [" ".join(made_up.altered(pool[:90], rng, rng.randint(1, 4), pool)) for _ in range(120)]
-    rows = made_up.with_odd_rows(made_up.related_texts(5, 150) + family)
+    family = [made_up.altered(pool[:90], rng, rng.randint(1, 4), pool) for _ in range(120)]
+    rows = made_up.with_odd_rows(made_up.related_texts(5, 150) + list(map(" ".join, family)))
     docs = made_up.frame(spark, rows).withColumns({"component_id": F.lit("x"), "node": F.lit(0)})
     expected = brute_force.near_duplicate_classes(rows, width, threshold)
     assert 50 < sum(doc_id != least for doc_id, _, least in expected) < len(rows) - 50
-    assert_same_rows(near_duplicate_classes(docs, width, threshold, shard_bytes=8000), expected)
+    assert_same_rows(near_duplicate_classes(docs, width, threshold, shard_bytes), expected)
 
 
 def test_pairs_are_all_links_between_different_sets(spark):

@@ -20,9 +20,9 @@ def test_every_matching_block_is_found(spark):
         around = [rng.choices(pool, k=rng.choice([0, 1, 30])) for _ in range(2)]
         texts.append(" ".join(around[0] + notice + around[1]))
     rows = made_up.with_odd_rows(texts)
-    docs = made_up.frame(spark, rows).withColumns({"N_Words": F.lit("x"), "label": F.lit("mine")})
+    docs = made_up.frame(spark, rows).withColumns({"N_Words": F.lit("x"), "a.b": F.lit("mine")})
     found = with_license_matches(docs)
-    assert found.columns == ["doc_id", "text", "label", "n_words", "license_matches"]
+    assert found.columns == ["doc_id", "text", "a.b", "n_words", "license_matches"]
     found = found.collect()
     assert len(found) == len(rows)
     assert any(0.8 <= match.containment < 1 for row in found for match in row.license_matches)

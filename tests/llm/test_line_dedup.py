@@ -1,5 +1,7 @@
 """The removal of repeated lines, against brute force."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,13 +46,14 @@ def test_later_matches_go_and_no_step_runs_python(spark, monkeypatch):
     clashing = {name: F.lit("mine") for name in ("line", "row", "document", "a.b", "n_lines")}
     found = remove_repeated_lines(made_up.frame(spark, rows).withColumns(clashing))
     assert found.columns[2:] == [*clashing, "removed_lines"]
-    assert {row.doc_id: (row.text, row.n_lines, row.row) for row in noting_plans(found).collect()} == {
+    found = noting_plans(found).collect()
+    assert {row.doc_id: (row.text, row.n_lines, row.row) for row in found} == {
         1: (f"menu\n{first}\n", 4, "mine"),
         2: ("\nown words", 5, "mine"),
         3: (" ".join(long), 1, "mine"),
         4: ("", 1, "mine"),
     }
-    assert not any(node in plan for plan in plans for node in ("Python", "Arrow", "Pandas", "Cartes"))
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", " ".join(plans))
 
 
 def test_no_documents_give_no_rows(spark):

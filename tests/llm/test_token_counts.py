@@ -34,16 +34,14 @@ def test_every_prefix_has_the_library_s_count(spark, count):
 
 def test_budgets_are_answered_from_the_stored_counts(spark, tmp_path, count):
     text = "An international organization 🙂 decides"
-    counted = token_counts.with_prefix_counts(made_up.frame(spark, [(1, text)]), tokenizer_path(MODEL))
-    counted.write.parquet(f"{tmp_path}/counts")
+    docs = made_up.frame(spark, [(1, text)])
+    token_counts.with_prefix_counts(docs, tokenizer_path(MODEL)).write.parquet(f"{tmp_path}/counts")
     stored = spark.read.parquet(f"{tmp_path}/counts").selectExpr("*", "explode(sequence(0, 45)) n")
     counts, n = F.col("prefix_counts"), F.col("n")
     cut = token_counts.truncated(F.col("text"), counts, n)
     prefixes = [text[:end] for end in range(len(text) + 1)]
     assert any(count(shorter) > count(longer) for shorter, longer in zip(prefixes, prefixes[1:]))
-    expected = [
-        (n, count(text[:n]), max((p for p in prefixes if count(p) <= n), key=len)) for n in range(46)
-    ]
+    expected = [(n, count(text[:n]), max(p for p in prefixes if count(p) <= n)) for n in range(46)]
     assert_same_rows(stored.select(n, token_counts.tokens_in_prefix(counts, n), cut), expected)
 
 

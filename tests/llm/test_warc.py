@@ -18,7 +18,7 @@ from tests.support import assert_matches_sql, assert_same_rows
 PAGES = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("html", pa.string())])
 # Made-up pages. One url and one payload deliberately imitate parts of a record.
 ROWS = [
-    *[(number, f"https://example.org/{number}", f"<p>{number % 7}</p>" * 200) for number in range(40)],
+    *[(n, f"https://example.org/{n}", f"<p>{n % 7}</p>" * 200) for n in range(40)],
     (50, "https://example.org/a b\r\nWARC-Type: revisit", "x\r\n\r\nWARC/1.1\r\nContent-Length: 0"),
     (51, None, None),
     (52, "", ""),
@@ -45,7 +45,8 @@ def archive(spark, tmp_path_factory):
 @pytest.mark.parametrize("rows", [ROWS, []], ids=["odd", "empty"])
 def test_the_listing_matches_its_sql(spark, tmp_path, rows):
     data_dir = made_up.folder_with(tmp_path, pages=made_up.table(rows, PAGES))
-    assert_matches_sql(queries.archived_pages(spark, data_dir), data_dir, definition("archived_pages"))
+    listing = queries.archived_pages(spark, data_dir)
+    assert_matches_sql(listing, data_dir, definition("archived_pages"))
 
 
 def test_every_payload_can_be_restored(spark, archive):
