@@ -1,10 +1,9 @@
 """Encoding and decoding a corpus with the transducers of :mod:`~tallyhouse.llm.transducers`.
 
 Both are maps without a shuffle. A worker holds one vocabulary, one batch and a bounded memory of
-the words that it has encoded.
+the unusual pieces that it has encoded.
 """
 
-import re
 from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
@@ -17,7 +16,16 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.llm import ragged
 from tallyhouse.llm.batches import valid_text, with_batch_columns
-from tallyhouse.llm.pieces import TOKEN_ID, PieceMemo, id_column, id_type, word_cuts
+from tallyhouse.llm.pieces import (
+    TOKEN_ID,
+    Coder,
+    by_kind,
+    id_column,
+    id_type,
+    joined,
+    map_pieces,
+    word_cuts,
+)
 from tallyhouse.llm.texts import Texts
 from tallyhouse.llm.transducers import StreamDecoder, StreamEncoder, Vocabulary
 
@@ -31,13 +39,11 @@ def with_token_ids(docs: DataFrame, tokenizer_file: str, packed: bool = False) -
     has no tokens. Tokenizers other than plain byte-level BPE are refused.
     """
     definition = _share(docs, tokenizer_file)
-
-    def encode(batch: pa.RecordBatch) -> list[pa.Array]:
-        texts = Texts.of(valid_text(batch["text"]))
-        cuts = word_cuts(texts, _vocabulary(definition.value).special_ids)
-        return [id_column(*_memo(definition.value).apply(texts, cuts), packed)]
-
-    return with_batch_columns(docs, encode, f"ids {id_type(packed)}")
+    return with_batch_columns(
+        docs,
+        lambda batch: [_encoded(batch["text"], definition.value, packed)],
+        f"ids {id_type(packed)}",
+    )
 
 
 def with_decoded_text(rows: DataFrame, tokenizer_file: str, readable: bool = False) -> DataFrame:
@@ -46,17 +52,36 @@ def with_decoded_text(rows: DataFrame, tokenizer_file: str, readable: bool = Fal
     See :class:`~tallyhouse.llm.transducers.StreamDecoder` for ``readable`` and for invalid ids.
     """
     definition = _share(rows, tokenizer_file)
+    return with_batch_columns(
+        rows, lambda batch: [_decoded(batch["ids"], definition.value, readable)], "decoded string"
+    )
+
+
+def with_round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Add packed ``ids`` and their ``decoded`` text, with one Python worker instead of two."""
+    definition = _share(docs, tokenizer_file)
+
+    def both_ways(batch: pa.RecordBatch) -> list:
+        ids = _encoded(batch["text"], definition.value, packed=True)
+        return [ids, _decoded(ids, definition.value, readable=False)]
+
+    return with_batch_columns(docs, both_ways, "ids binary, decoded string")
 
-    def decode(batch: pa.RecordBatch) -> list[list[str]]:
-        decoder = StreamDecoder(_vocabulary(definition.value), readable)
-        if pa.types.is_list((column := batch["ids"]).type):
-            ids = column.flatten().fill_null(-1).to_numpy()
-            bounds = ragged.bounds_of(column.value_lengths().fill_null(0).to_numpy())
-        else:
-            ids, bounds = ragged.from_binary(column, TOKEN_ID)
-        return [["".join(_fed(decoder, ids[start:stop])) for start, stop in pairwise(bounds)]]
 
-    return with_batch_columns(rows, decode, "decoded string")
+def _encoded(column: pa.Array, definition: str, packed: bool) -> pa.Array:
+    texts = Texts.of(valid_text(column))
+    cuts = word_cuts(texts, _vocabulary(definition).special_ids)
+    return id_column(*map_pieces(texts, cuts, _coder(definition), TOKEN_ID), packed)
+
+
+def _decoded(column: pa.Array, definition: str, readable: bool) -> list[str]:
+    decoder = StreamDecoder(_vocabulary(definition), readable)
+    if pa.types.is_list(column.type):
+        ids = column.flatten().fill_null(-1).to_numpy()
+        bounds = ragged.bounds_of(column.value_lengths().fill_null(0).to_numpy())
+    else:
+        ids, bounds = ragged.from_binary(column, TOKEN_ID)
+    return ["".join(_fed(decoder, ids[start:stop])) for start, stop in pairwise(bounds)]
 
 
 def _fed(transducer: StreamEncoder | StreamDecoder, whole: Sequence) -> Iterator:
@@ -77,21 +102,17 @@ def _vocabulary(definition: str) -> Vocabulary:
 
 
 @lru_cache(maxsize=1)
-def _memo(definition: str) -> PieceMemo:
+def _coder(definition: str) -> Coder:
     vocabulary = _vocabulary(definition)
     spellings = vocabulary.plain_spellings
-    letters = "".join(map(chr, spellings)).replace(" ", "")
-    # A word within the lookahead has no stable token before its end, so it is merged whole.
-    longest = max(vocabulary.lookahead // 2, 1)
-    short_word = re.compile(f" ?[{letters}]{{1,{longest}}}" if letters else "(?!)")
+
+    def whole(words: pa.Array) -> pa.Array:
+        spelt = joined(words, b"\n").decode().translate(spellings)
+        return ragged.to_binary(*vocabulary.merged_words(spelt))
 
     def streamed(piece: str) -> bytes:
         return b"".join(array("I", ids) for ids in _fed(StreamEncoder(vocabulary), piece))
 
-    def encode(pieces: list[str]) -> Iterator[bytes]:
-        short = list(map(short_word.fullmatch, pieces))
-        words = [word.string.translate(spellings) for word in short if word]
-        merged = iter(ragged.to_binary(*vocabulary.merged_words(words)).to_numpy(False))
-        return (next(merged) if word else streamed(piece) for piece, word in zip(pieces, short))
-
-    return PieceMemo(encode, TOKEN_ID)
+    # A word within the lookahead has no stable token before its end, so it is merged whole.
+    letters, longest = "".join(map(chr, spellings)).strip(), min(vocabulary.lookahead, 40)
+    return by_kind(f"^ ?[{letters}]{{1,{longest}}}$" if letters else "^$", whole, streamed)

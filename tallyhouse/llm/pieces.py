@@ -6,16 +6,26 @@ there, the distinct pieces are tokenized, and Arrow copies the results into plac
 
 import os
 from collections.abc import Callable, Iterable
+from functools import lru_cache
 from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tallyhouse.llm import ragged
 from tallyhouse.llm.texts import Texts
 
+# Turns distinct pieces of text into the packed numbers of each.
+Coder = Callable[[pa.Array], pa.Array]
+
 TOKEN_ID = np.dtype("<u4")
-REMEMBERED_PIECES = 500_000
+# Latin, Greek and Cyrillic letters, none of which combines with another when it is normalized.
+PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
+# Byte-level vocabularies spell printable Latin-1 bytes as themselves, and the rest from U+0100 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+UNPRINTABLE_BYTES = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), 0x100))
+REMEMBERED_PIECES = 1 << 19
 _LONGEST_REMEMBERED = 48
 # The bytes that begin a white-space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -30,38 +40,67 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class PieceMemo:
-    """Applies a function from pieces of text to packed numbers, with a memory of bounded size."""
+def map_pieces(texts: Texts, cuts: np.ndarray, compute: Coder, dtype) -> tuple[np.ndarray, ...]:
+    """The numbers of all texts' pieces, and their bounds. ``cuts`` marks where pieces start."""
+    cuts = np.append(cuts, True)
+    cuts[texts.bounds] = True
+    starts = np.flatnonzero(cuts)
+    pieces = ragged.to_binary(texts.data, starts).view(pa.large_string()).dictionary_encode()
+    numbers, bounds = ragged.from_binary(compute(pieces.dictionary).take(pieces.indices), dtype)
+    return numbers, bounds[np.searchsorted(starts, texts.bounds)]
+
+
+def by_kind(pattern: str, in_bulk: Coder, one_by_one: Callable[[str], bytes]) -> Coder:
+    """Give the usual pieces, which ``pattern`` matches, to array code, and the rest to Python.
+
+    The results for a bounded number of pieces are remembered, so the usual ones must be short.
+    """
+    in_bulk, remembered = _Memory(in_bulk), lru_cache(REMEMBERED_PIECES // 8)(one_by_one)
+
+    def singly(piece: str) -> bytes:
+        return remembered(piece) if len(piece) <= _LONGEST_REMEMBERED else one_by_one(piece)
+
+    def compute(pieces: pa.Array) -> pa.Array:
+        usual = pc.match_substring_regex(pieces, pattern).to_numpy(zero_copy_only=False)
+        others = pa.array(map(singly, pieces.filter(~usual).to_pylist()), pa.large_binary())
+        results = pa.concat_arrays([in_bulk(pieces.filter(usual)), others])
+        return results.take(np.where(usual, usual.cumsum(), usual.sum() + (~usual).cumsum()) - 1)
+
+    return compute
+
 
-    def __init__(self, compute: Callable[[list[str]], Iterable[bytes]], dtype) -> None:
+class _Memory:
+    """A coder that remembers its results, and forgets the less used half when it is full."""
+
+    def __init__(self, compute: Coder) -> None:
         self._compute = compute
-        self._dtype = dtype
-        self._known: dict[str, bytes] = {}
-
-    def apply(self, texts: Texts, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of all texts and their bounds. ``cuts`` marks bytes that start a piece."""
-        cuts = np.append(cuts, True)
-        cuts[texts.bounds] = True
-        starts = np.flatnonzero(cuts)
-        pieces = ragged.to_binary(texts.data, starts).view(pa.large_string()).dictionary_encode()
-        results = self._results(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        placed = pa.array(results, pa.large_binary()).take(pieces.indices)
-        numbers, bounds = ragged.from_binary(placed, self._dtype)
-        return numbers, bounds[np.searchsorted(starts, texts.bounds)]
-
-    def _results(self, pieces: list[str]) -> list[bytes]:
-        results = list(map(self._known.get, pieces))
-        new = [at for at, result in enumerate(results) if result is None]
-        for at, result in zip(new, self._compute([pieces[at] for at in new]), strict=True):
-            results[at] = result
-        if len(self._known) + len(new) > REMEMBERED_PIECES:
-            self._known.clear()
-            new = range(min(len(pieces), REMEMBERED_PIECES))
-        short = (at for at in new if len(pieces[at]) <= _LONGEST_REMEMBERED)
-        self._known.update((pieces[at], results[at]) for at in short)
+        self._pieces = pa.array([], pa.large_string())
+        self._results = pa.array([], pa.large_binary())
+        self._uses = np.empty(0)
+
+    def __call__(self, pieces: pa.Array) -> pa.Array:
+        asked = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
+        known, places = np.flatnonzero(asked >= 0), np.full(len(pieces), -1)
+        places[asked[known]] = known
+        new = pieces.filter(places < 0)
+        places[places < 0] = len(self._pieces) + np.arange(len(new))
+        self._results = pa.concat_arrays([self._results, self._compute(new)])
+        self._pieces = pa.concat_arrays([self._pieces, new])
+        self._uses = np.append(self._uses + (asked >= 0), np.ones(len(new)))
+        results = self._results.take(places)
+        if len(self._pieces) > REMEMBERED_PIECES:
+            kept = np.sort(np.argsort(-self._uses, kind="stable")[: REMEMBERED_PIECES // 2])
+            self._pieces, self._results = self._pieces.take(kept), self._results.take(kept)
+            self._uses = self._uses[kept] / 2
         return results
 
 
+def joined(pieces: pa.Array, end: bytes) -> bytes:
+    """The bytes of all pieces, with ``end`` after each."""
+    data, bounds = ragged.from_binary(pieces, np.uint8)
+    return np.insert(data, bounds[1:], ord(end)).tobytes()
+
+
 def word_cuts(texts: Texts, special_tokens: Iterable[str]) -> np.ndarray:
     """Mark places at which the usual split patterns of BPE tokenizers always split.
 

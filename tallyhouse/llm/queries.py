@@ -137,8 +137,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_and_decoded(docs: DataFrame) -> DataFrame:
     """Each document's packed token ``ids``, with their number, digest and decoded text's digest."""
     tokenizer = tokenizer_path(WORD_TOKENIZER)
-    encoded = bpe.with_token_ids(docs.select("doc_id", "text"), tokenizer, packed=True)
-    return bpe.with_decoded_text(encoded.drop("text"), tokenizer).select(
+    return bpe.with_round_trip(docs.select("doc_id", "text"), tokenizer).select(
         "doc_id",
         F.expr("length(ids) DIV 4").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

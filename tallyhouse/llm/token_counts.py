@@ -1,36 +1,21 @@
 """The exact token count of every prefix of a text, for questions of truncation and budget.
 
 Cutting a text changes how its last word is tokenized, so counts cannot be read off the encoding of
-the whole, and they can even fall as a prefix grows. But a sequence of tokens is a BPE encoding just
-if each pair of neighbours is the encoding of its own text. Every prefix thus has one last token
-that fits the last token of the prefix before it, and its count is that prefix's count plus one.
+the whole, and they can even fall as a prefix grows. :mod:`~tallyhouse.llm.prefix_counter` finds them
+all in one pass.
 
 :func:`with_prefix_counts` stores these counts. The other functions are Spark expressions over the
 stored column, and need no tokenizer.
 """
 
-from array import array
 from functools import lru_cache
-from itertools import pairwise
-from os.path import commonprefix
 from pathlib import Path
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
 
-from tallyhouse.llm import ragged
 from tallyhouse.llm.batches import valid_text, with_batch_columns
-from tallyhouse.llm.pieces import PieceMemo
-from tallyhouse.llm.texts import Texts
-
-_SPACE_MARK = "\u2581"
-_REMEMBERED_PAIRS = 1 << 17
-# Text that a model changes or counts otherwise if it normalizes, lacks bytes or is not BPE.
-_PROBE = " Unbelievably  ﬁne\tＡ, said the tokenizer's 12 \U0010fffd maintainers\n"
+from tallyhouse.llm.prefix_counter import PrefixCounter
 
 
 def with_prefix_counts(docs: DataFrame, model_file: str) -> DataFrame:
@@ -44,7 +29,7 @@ def with_prefix_counts(docs: DataFrame, model_file: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return with_batch_columns(
         docs,
-        lambda batch: [_counter(shared.value).prefix_counts(batch["text"])],
+        lambda batch: [_counter(shared.value).prefix_counts(valid_text(batch["text"]))],
         "prefix_counts array<int>",
     )
 
@@ -72,78 +57,7 @@ def truncated(text: Column, counts: Column, budget: Column | int) -> Column:
     return F.left(text, longest_prefix_within(counts, budget))
 
 
-class _PrefixCounter:
-    """The dynamic programme for one model. Pieces are spelt with plain spaces here."""
-
-    def __init__(self, model: bytes) -> None:
-        library = SentencePieceProcessor(model_proto=model)
-        reserved = (library.is_control, library.is_unknown, library.is_byte, library.is_unused)
-        self._scores = {
-            library.id_to_piece(piece).replace(_SPACE_MARK, " "): library.get_score(piece)
-            for piece in range(library.vocab_size())
-            if not any(test(piece) for test in reserved)
-        }
-        self._longest = max(map(len, self._scores))
-        self._fits = lru_cache(_REMEMBERED_PAIRS)(self._is_own_encoding)
-        self._memo = PieceMemo(self._steps, np.int32)
-
-        # Two bytes that are neighbours in no piece, and not in one character, are never joined.
-        self._apart = np.ones((256, 256), bool)
-        self._apart[:, 0x80:0xC0] = False
-        joined = {pair for piece in self._scores for pair in pairwise(piece.encode())}
-        self._apart[tuple(zip(*joined))] = False
-
-        expected = [len(library.encode(_PROBE[:end])) for end in range(len(_PROBE) + 1)]
-        if self.prefix_counts(pa.array([_PROBE])).to_pylist() != [expected]:
-            raise ValueError("The model must be BPE, with byte fallback and no normalization")
-
-    def prefix_counts(self, column: pa.Array) -> pa.Array:
-        """The counts of each text. The space that the model puts in front takes index 0."""
-        plain = pc.replace_substring(valid_text(column), _SPACE_MARK, " ")
-        texts = Texts.of(pc.binary_join_element_wise("", plain, " "))
-        neighbours = np.roll(texts.data, 1).astype(np.uint16) << 8 | texts.data
-        steps, bounds = self._memo.apply(texts, self._apart.ravel()[neighbours])
-        counts = np.cumsum(steps, dtype=np.int32)
-        firsts = bounds[:-1]
-        counts -= np.repeat(counts[firsts] - steps[firsts], np.diff(bounds))
-        counts[firsts] = 0
-        return ragged.to_lists(counts, bounds)
-
-    def _steps(self, words: list[str]) -> list[bytes]:
-        """By how much each character of each word changes the count.
-
-        Words are taken in order, so that each continues from what it shares with the one before.
-        """
-        scores, fits, results = self._scores, self._fits, {}
-        previous, last_tokens, counts, steps = "", [""], [0], array("i")
-        for word in sorted(words):
-            shared = len(commonprefix((previous, word)))
-            del last_tokens[shared + 1 :], counts[shared + 1 :], steps[shared:]
-            for end in range(shared + 1, len(word) + 1):
-                # If no piece fits, the loop ends on the one character, which falls back to bytes.
-                for start in range(end)[-self._longest :]:
-                    token = word[start:end]
-                    if token in scores and fits(last_tokens[start], token):
-                        break
-                last_tokens.append(token)
-                counts.append(counts[start] + (1 if token in scores else len(token.encode())))
-                steps.append(counts[end] - counts[end - 1])
-            previous, results[word] = word, steps.tobytes()
-        return [results[word] for word in words]
-
-    def _is_own_encoding(self, left: str, right: str) -> bool:
-        """Whether merging by score, leftmost first, turns the joined text into just these two."""
-        symbols = list(left + right)
-        while len(symbols) > 1:
-            scores = [self._scores.get(a + b, -np.inf) for a, b in pairwise(symbols)]
-            if (best := max(scores)) == -np.inf:
-                break
-            at = scores.index(best)
-            symbols[at] += symbols.pop(at + 1)
-        return symbols == ([left, right] if left else [right])
-
-
 @lru_cache(maxsize=1)
-def _counter(model: bytes) -> _PrefixCounter:
-    """One counter per worker process, so that its memory of words outlasts a task."""
-    return _PrefixCounter(model)
+def _counter(model: bytes) -> PrefixCounter:
+    """One counter per worker process, so that its memory of token pairs outlasts a task."""
+    return PrefixCounter(model)

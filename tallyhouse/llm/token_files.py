@@ -33,7 +33,17 @@ from tokenizers import Tokenizer
 
 from tallyhouse.llm import ragged, stream_vbyte
 from tallyhouse.llm.batches import map_batches, map_partitions, valid_text
-from tallyhouse.llm.pieces import TOKEN_ID, PieceMemo, id_column, id_type, word_cuts
+from tallyhouse.llm.pieces import (
+    PLAIN_LETTERS,
+    TOKEN_ID,
+    UNPRINTABLE_BYTES,
+    by_kind,
+    id_column,
+    id_type,
+    joined,
+    map_pieces,
+    word_cuts,
+)
 from tallyhouse.llm.storage import create_file, open_file, settle
 from tallyhouse.llm.texts import Texts
 from tallyhouse.sources.files import Folder
@@ -43,7 +53,10 @@ _MAGIC = b"SVB1"
 _FILE_HEADER = struct.Struct("<4sI")
 _BLOCK_HEADER = struct.Struct("<IQQI")
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("is_null", "?"), ("n_tokens", "<u4")])
-_PIECES_PER_CALL = 4096
+_WORDS_PER_CALL = 256
+_WORD_END = "\xff"
+_BYTE_SPELLINGS = np.arange(256, dtype="<u2")
+_BYTE_SPELLINGS[list(UNPRINTABLE_BYTES.values())] = list(UNPRINTABLE_BYTES)
 # Spark reads Parquet some thousand rows at a time, so a draft has to be small.
 _TOKENS_PER_BLOCK = 1 << 14
 
@@ -179,33 +192,61 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = PieceMemo(self._encode_pieces, TOKEN_ID)
+        self._bare_model = Tokenizer(self._tokenizer.model)
         parts = json.loads(definition)
-        split, added = parts["pre_tokenizer"] or {}, parts["added_tokens"]
-        self._specials = [token["content"] for token in added]
-        self._splits_at_words = (
-            parts["normalizer"] is None
-            and split.get("type") == "ByteLevel"
-            and split.get("use_regex", True)
-            and not split["add_prefix_space"]
-            and not any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in added)
+        self._specials = [token["content"] for token in parts["added_tokens"]]
+        self._by_word = _encodes_word_by_word(parts)
+        self._coder = by_kind(
+            f"^ ?[{PLAIN_LETTERS}]{{1,40}}$" if self._by_word else "^$",
+            self._encode_words,
+            lambda piece: _ids(self._tokenizer, piece).tobytes(),
         )
 
     def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and how many each text has."""
         texts = Texts.of(valid_text(column))
-        cuts = word_cuts(texts, self._specials) & self._splits_at_words
-        ids, bounds = self._memo.apply(texts, cuts)
+        cuts = word_cuts(texts, self._specials) & self._by_word
+        ids, bounds = map_pieces(texts, cuts, self._coder, TOKEN_ID)
         return np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
 
-    def _encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
-        for at in range(0, len(pieces), _PIECES_PER_CALL):
-            some = pieces[at : at + _PIECES_PER_CALL]
-            for encoded in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield array("I", encoded.ids).tobytes()
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Single words need no splitting, which is most of the library's work.
+
+        They go straight to its model, many at a time, kept apart by a byte that never merges.
+        """
+        found = [np.empty(0, TOKEN_ID)]
+        for at in range(0, len(words), _WORDS_PER_CALL):
+            data = joined(words[at : at + _WORDS_PER_CALL], _WORD_END.encode("latin-1"))
+            spelt = _BYTE_SPELLINGS[np.frombuffer(data, np.uint8)].tobytes().decode("utf-16-le")
+            found.append(_ids(self._bare_model, spelt))
+        ids = np.concatenate(found)
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_WORD_END))
+        return ragged.to_binary(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN_ID)
+
+
+def _encodes_word_by_word(parts: dict) -> bool:
+    """Whether a tokenizer is plain byte-level BPE with the usual split pattern."""
+    split, model = parts["pre_tokenizer"] or {}, parts["model"]
+    options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    return (
+        parts["normalizer"] is None
+        and (split.get("type"), model.get("type")) == ("ByteLevel", "BPE")
+        and split.get("use_regex", True)
+        and not split["add_prefix_space"]
+        and not any(map(model.get, options))
+        and [token for token in model["vocab"] if _WORD_END in token] == [_WORD_END]
+        and not any(
+            token["lstrip"] or token["rstrip"] or token["single_word"] or token["content"].isalpha()
+            for token in parts["added_tokens"]
+        )
+    )
 
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> _Encoder:
-    """One encoder per worker process, so that its memory of words outlasts a task."""
+    """One encoder per worker process, so that a tokenizer is not loaded again for each task."""
     return _Encoder(definition)

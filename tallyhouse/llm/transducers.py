@@ -19,16 +19,12 @@ import regex
 from tokenizers import Tokenizer
 
 from tallyhouse.llm import ragged
+from tallyhouse.llm.pieces import PLAIN_LETTERS, UNPRINTABLE_BYTES
 
-# Byte-level vocabularies spell printable Latin-1 bytes as themselves, and the rest from U+0100 on.
-_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_UNPRINTABLE_BYTES = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), 0x100))
 # The last character that neither combines with the one before it nor continues its white space.
 _LAST_STARTER = regex.compile(r"(?r)[^\p{M}\u1160-\u11FF\s]|(?<!\s)\s")
 # How far a split pattern reads to settle a match; the longest case is a contraction like 'll.
 _PATTERN_LOOKAHEAD = 4
-# Latin, Greek and Cyrillic letters, none of which combines with another when it is normalized.
-_PLAIN_LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
 
 
 class Vocabulary:
@@ -81,10 +77,11 @@ class Vocabulary:
                     heapq.heappush(queue, (rank, left))
         return symbols
 
-    def merged_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of many complete words, and their bounds. Each pass makes one merge per word."""
-        bounds = ragged.bounds_of(np.fromiter(map(len, words), np.int64, len(words)))
-        points = np.frombuffer("".join(words).encode("utf-16-le"), "<u2")
+    def merged_words(self, words: str) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and bounds of complete words, one to a line. A pass makes one merge in each."""
+        points = np.frombuffer(words.encode("utf-16-le"), "<u2")
+        ends = np.flatnonzero(points == ord("\n"))
+        points, bounds = np.delete(points, ends), np.append(0, ends - np.arange(len(ends)))
         inner_ids, last_ids, pairs, products = self._tables
         symbols = inner_ids[points]
         symbols[bounds[1:] - 1] = last_ids[points[bounds[1:] - 1]]
@@ -111,13 +108,13 @@ class Vocabulary:
 
         if len(words_of(" a" + "Aa" * self.lookahead)) > 1:
             return {}
-        framed = {ord(letter): words_of(f"a{letter}a") for letter in _PLAIN_LETTERS}
+        framed = {ord(letter): words_of(f"a{letter}a") for letter in PLAIN_LETTERS}
         letters = {point: words[0][1:-1] for point, words in framed.items() if len(words) == 1}
         return letters | {ord(" "): words_of(" a")[0][:-1]}
 
     @cached_property
     def _tables(self) -> tuple:
-        alphabet = list(map(chr, range(max(_UNPRINTABLE_BYTES) + 1)))
+        alphabet = list(map(chr, range(max(UNPRINTABLE_BYTES) + 1)))
         inner, last = ([self.ids.get(c + end, 0) for c in alphabet] for end in ("", self.word_end))
         pairs = pa.array(list(self._ranks), pa.int64())
         return np.array(inner), np.array(last), pairs, np.array(self._products)
@@ -128,7 +125,7 @@ class Vocabulary:
 
         def unspelt(token: str) -> bytes:
             stem = token.removesuffix(self.word_end)
-            return stem.translate(_UNPRINTABLE_BYTES).encode("latin-1") + b" " * (stem != token)
+            return stem.translate(UNPRINTABLE_BYTES).encode("latin-1") + b" " * (stem != token)
 
         return self._by_id(lambda t: t.encode() if t in self.special_ids else unspelt(t))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse.llm import bpe, pieces, queries
-from tallyhouse.llm.pieces import PieceMemo, tokenizer_path, word_cuts
+from tallyhouse.llm.pieces import by_kind, map_pieces, tokenizer_path, word_cuts
 from tallyhouse.llm.texts import Texts
 from tallyhouse.llm.transducers import (
     StreamDecoder,
@@ -91,10 +91,10 @@ def test_readable_decoding_restores_words():
 
 def test_a_full_memory_of_words_changes_nothing(monkeypatch):
     monkeypatch.setattr(pieces, "REMEMBERED_PIECES", 20)
-    memo = PieceMemo(lambda words: [word.encode() for word in words], np.uint8)
-    for text in made_up.related_texts(5, 30):
+    coder = by_kind("^ [a-m]", lambda words: words.cast(pa.large_binary()), str.encode)
+    for text in made_up.related_texts(5, 30) + made_up.ODD_TEXTS[1:]:
         texts = Texts.of(pa.array([text, None, text]))
-        numbers, bounds = memo.apply(texts, word_cuts(texts, []))
+        numbers, bounds = map_pieces(texts, word_cuts(texts, []), coder, np.uint8)
         assert numbers.tobytes().decode() == text * 2 and bounds.tolist() == texts.bounds.tolist()
 
 
