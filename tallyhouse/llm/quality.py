@@ -43,6 +43,8 @@ class QualityRules:
     max_repeat_percent: int = 30
     max_class_distance: float = 0.17
     max_word_distance: float = 0.25
+    # The words that carry a language's grammar are short, unlike those of a topic.
+    longest_common_word: int = 5
     # Shorter texts are not judged by the histogram in question.
     min_characters_for_classes: int = 100
     min_words_for_common_words: int = 50
@@ -80,7 +82,8 @@ def language_references(
     )
     uses = tallies.where("word IS NOT NULL")
     totals = uses.groupBy("lang").agg(F.sum("n").alias("all_words"))
-    commonest = top_per_group(uses, ["lang"], [F.desc("n"), "word"], common_words).groupBy("lang")
+    short = uses.where("word != ''")
+    commonest = top_per_group(short, ["lang"], [F.desc("n"), "word"], common_words).groupBy("lang")
     commonest = commonest.agg(F.expr("sort_array(collect_list(struct(position, word, n))) AS top"))
     established = classes.where(F.col("n_documents") >= min_documents)
     return (
@@ -162,7 +165,10 @@ class _Profile:
 
         chosen = np.flatnonzero(~self.base_failed[self.bare_words.rows])
         tags = languages.dictionary_encode().take(self.bare_words.rows[chosen])
-        uses = pa.table({"lang": tags, "word": self.bare_words.strings(chosen).cast(pa.string())})
+        words = self.bare_words.strings(chosen).cast(pa.string())
+        short = pc.less_equal(pc.utf8_length(words), self.rules.longest_common_word)
+        # Longer words count towards the total, under the empty word.
+        uses = pa.table({"lang": tags, "word": pc.if_else(short, words, "")})
         uses = uses.group_by(["lang", "word"], use_threads=False).aggregate([([], "count_all")])
         for part in uses.to_batches():
             blank = pa.nulls(len(part))
