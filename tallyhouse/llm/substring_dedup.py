@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
@@ -118,10 +119,13 @@ class _Search:
 
         # The shard's own verdicts pass through the merge, in a bucket of their own below zero.
         verdicts = np.concatenate([windows.repeats(), windows.echoes()])
-        entries = [ragged.to_binary(segments, packets), _single(verdicts.tobytes())]
-        contents = [ragged.to_binary(content, ragged.bounds_of(spans)[packets]), _single(b"")]
-        addresses = [np.append(buckets[packets[:-1]], -1 - number), np.full(len(packets), number)]
-        return [*addresses, pa.concat_arrays(entries), pa.concat_arrays(contents)]
+        contents = ragged.to_binary(content, ragged.bounds_of(spans)[packets]).to_pylist()
+        return [
+            np.append(buckets[packets[:-1]], -1 - number),
+            np.full(len(packets), number),
+            [*ragged.to_binary(segments, packets).to_pylist(), verdicts.tobytes()],
+            [*map(zstandard.ZstdCompressor(level=1).compress, contents), None],
+        ]
 
     def merge(self, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         """Verdicts for the segments of one bucket. Only the earliest of equal ones is held."""
@@ -133,7 +137,9 @@ class _Search:
                 continue
             arrived, bounds = ragged.from_binary(packets["entries"], _SEGMENT)
             starts = ragged.bounds_of(arrived["windows"] + self.length - 1)[:-1]
-            rows = self._rows(Texts.of(packets["content"]).data, starts) * self._filled(arrived)
+            unpacked = map(zstandard.ZstdDecompressor().decompress, packets["content"].to_pylist())
+            data = np.frombuffer(b"".join(unpacked), np.uint8)
+            rows = self._rows(data, starts) * self._filled(arrived)
             senders = np.repeat(packets["shard"].to_numpy(), np.diff(bounds))
             runs = ragged.row_numbers(np.append(0, bounds + len(segments)))
             held = [(segments, arrived), (shards, senders), (content, rows)]
@@ -320,7 +326,3 @@ def _records(dtype: np.dtype, *fields) -> np.ndarray:
     for name, values in zip(dtype.names, fields, strict=True):
         records[name] = values
     return records
-
-
-def _single(content: bytes) -> pa.Array:
-    return pa.array([content], pa.large_binary())
