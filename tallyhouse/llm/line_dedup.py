@@ -25,8 +25,10 @@ from tallyhouse.llm.documents import document_key, identified, wrapped
 from tallyhouse.llm.storage import settle
 from tallyhouse.operators.joins import join_groups
 
-# So many times the share of tokens that a match can lack are counted. It only affects the cost.
-_COUNTED_PER_MISSING = 1.6
+# The share of tokens that is counted, as a multiple of the share that a match can lack: first over
+# all lines, then over the distinct ones that are left. Neither affects the result.
+_FIRST_EFFORT = 1.5
+_SECOND_EFFORT = 2.5
 
 
 @dataclass(frozen=True)
@@ -55,11 +57,6 @@ class LineMatching:
         """SQL for the position of the last shingle in ``words``."""
         return f"greatest(size(words) - {self.width}, 0)"
 
-    @property
-    def token(self) -> str:
-        """SQL for the shingle of ``words`` from ``at`` on. The hash skips words past the end."""
-        return f"xxhash64({', '.join(f'get(words, at + {n})' for n in range(self.width))})"
-
 
 def remove_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """The documents with repeats cut from ``text``, their former ``n_lines`` and ``removed_lines``.
@@ -75,8 +72,8 @@ def remove_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching
     """
     texts = identified(docs).select(document_key(), "text")
     suspects = settle(_suspect_lines(texts, settle(_cleared_lines(texts, matching))))
-    lines = settle(_distinct_lines(suspects, matching))
-    repeats = _near_repeats(lines, matching)
+    lines = settle(_distinct_lines(suspects))
+    repeats = _near_repeats(settle(_token_sets(lines, matching)), matching)
     originals = lines.join(repeats, "number", "left_anti").select("place.*")
     removed = suspects.join(originals, ["document", "line_no"], "left_anti").groupBy("document")
     removed = settle(removed.agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines")))
@@ -94,33 +91,43 @@ def remove_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching
 
 
 def _cleared_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
-    """Per ``doc_id``, lines that have more tokens to themselves than a matching line can lack.
+    """Per ``doc_id``, the numbers of lines that are sure to match no other.
+
+    To keep rows small, a line is named by its document's id alone. Documents that this does not
+    tell apart have no line cleared.
+    """
+    lines = texts.select("document.doc_id", F.posexplode(F.split("text", "\n")))
+    cleared = _unmatched(lines.toDF("owner", "line_no", "line"), matching, _FIRST_EFFORT)
+    cleared = cleared.withColumnRenamed("owner", "doc_id").where("doc_id IS NOT NULL")
+    ambiguous = texts.groupBy("document.doc_id").count().where("count > 1").select("doc_id")
+    cleared = cleared.join(ambiguous, "doc_id", "left_anti")
+    return cleared.groupBy("doc_id").agg(F.collect_list("line_no").alias("cleared"))
+
+
+def _unmatched(lines: DataFrame, matching: LineMatching, effort: float) -> DataFrame:
+    """The ``owner`` and ``line_no`` of lines with more tokens to themselves than a match can lack.
 
     The one holder of a token is read off an aggregate, so that nothing is joined back and common
-    tokens are summed up before the shuffle. To keep its rows small, a line is named by document id
-    alone; documents that this does not tell apart have no line cleared.
+    tokens are summed up before the shuffle.
     """
-    lines = texts.selectExpr("document.doc_id", "posexplode(split(text, '\\n')) AS (line_no, line)")
     slack = matching.most_missing(f"{matching.last_start} + 1")
     shingles = _with_words(lines).selectExpr(
-        "doc_id",
+        "owner",
         f"shiftleft(bigint(line_no), 32) + {slack} AS line_and_slack",
         "words",
         f"explode(sequence(0, {matching.last_start})) AS at",
     )
-    tokens = shingles.selectExpr("doc_id", "line_and_slack", f"{matching.token} AS token")
-    counted = ceil(256 * _COUNTED_PER_MISSING * max(1 - matching.threshold, 0.1))
-    holders = tokens.where(f"token & 255 < {counted}").groupBy("token").agg(
+    # A token's first two words decide whether it is counted, which spares hashing the others.
+    share = ceil(256 * effort * max(1 - matching.threshold, 0.1))
+    counted = shingles.where(f"{_hash_of_words(min(matching.width, 2))} & 255 < {share}")
+    holders = counted.groupBy(F.expr(_hash_of_words(matching.width))).agg(
         F.count("*").alias("holders"),
-        F.min("doc_id").alias("doc_id"),
+        F.min("owner").alias("owner"),
         F.min("line_and_slack").alias("line_and_slack"),
     )
-    unshared = holders.where("holders = 1").groupBy("doc_id", "line_and_slack").count()
+    unshared = holders.where("holders = 1").groupBy("owner", "line_and_slack").count()
     cleared = unshared.where("count > line_and_slack & 4294967295")
-    ambiguous = texts.groupBy("document.doc_id").count().where("count > 1").select("doc_id")
-    cleared = cleared.where("doc_id IS NOT NULL").join(ambiguous, "doc_id", "left_anti")
-    line_no = F.shiftright("line_and_slack", 32).cast("int")
-    return cleared.groupBy("doc_id").agg(F.collect_list(line_no).alias("cleared"))
+    return cleared.selectExpr("owner", "int(shiftright(line_and_slack, 32)) AS line_no")
 
 
 def _suspect_lines(texts: DataFrame, cleared: DataFrame) -> DataFrame:
@@ -132,12 +139,20 @@ def _suspect_lines(texts: DataFrame, cleared: DataFrame) -> DataFrame:
     return rows.selectExpr("document", f"inline({lines})").where(F.col("line").rlike(r"\S"))
 
 
-def _distinct_lines(suspects: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each different line's first ``place``, its ``tokens``, and a ``number`` in that order."""
+def _distinct_lines(suspects: DataFrame) -> DataFrame:
+    """Each different ``line`` with its first ``place``, and a ``number`` in that order."""
     firsts = suspects.groupBy("line").agg(F.min(F.struct("document", "line_no")).alias("place"))
-    numbered = firsts.orderBy("place").withColumn("number", F.monotonically_increasing_id())
-    tokens = f"transform(sequence(0, {matching.last_start}), at -> {matching.token})"
-    return _with_words(numbered).selectExpr("number", "place", f"array_distinct({tokens}) tokens")
+    return firsts.orderBy("place").withColumn("number", F.monotonically_increasing_id())
+
+
+def _token_sets(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """The ``number`` and ``tokens`` of those distinct lines that a closer count does not clear."""
+    named = lines.selectExpr("number AS owner", "0 AS line_no", "line")
+    cleared = _unmatched(named, matching, _SECOND_EFFORT).selectExpr("owner AS number")
+    doubtful = _with_words(lines.join(_hashed(cleared), "number", "left_anti"))
+    starts = f"sequence(0, {matching.last_start})"
+    tokens = f"transform({starts}, at -> {_hash_of_words(matching.width)})"
+    return doubtful.selectExpr("number", f"array_distinct({tokens}) AS tokens")
 
 
 def _near_repeats(lines: DataFrame, matching: LineMatching) -> DataFrame:
@@ -200,6 +215,11 @@ def _with_words(lines: DataFrame) -> DataFrame:
     return lines.withColumn("words", F.array_remove(F.split(spaced, " "), "")).drop("line")
 
 
+def _hash_of_words(count: int) -> str:
+    """SQL for the hash of so many ``words`` from ``at`` on. It skips those past the end."""
+    return f"xxhash64({', '.join(f'get(words, at + {step})' for step in range(count))})"
+
+
 def _hashed(summary: DataFrame) -> DataFrame:
     """Have a side with one row per key looked up by hash, so that the other need not be sorted."""
     return summary.hint("shuffle_hash")
