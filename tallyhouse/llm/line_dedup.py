@@ -6,8 +6,9 @@ tokens ordered by rarity, two similar lines share one in their prefixes. Such pa
 and a positional filter, and their Jaccard similarity is verified.
 
 Most lines have a whole prefix of tokens that no other line has, and so match nothing. To show that,
-it is enough to count a part of all tokens, chosen by their hash. Only the lines that this does not
-clear enter the join, and equal ones enter it once.
+it is enough to count some phrases that are a little shorter than a token: one that occurs only once
+makes all tokens around it unique. Only the lines that this does not clear enter the join, and equal
+ones enter it once.
 
 One earlier match is enough to remove a line. Lines are therefore first tried against the likeliest
 few, and only those that survive meet all candidates, so a large family is not paired with itself.
@@ -16,19 +17,32 @@ Tokens are compared by their 64-bit hashes.
 
 from dataclasses import dataclass
 from fractions import Fraction
-from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.documents import document_key, identified, wrapped
 from tallyhouse.llm.storage import settle
 from tallyhouse.operators.joins import join_groups
 
-# The share of tokens that is counted, as a multiple of the share that a match can lack: first over
-# all lines, then over the distinct ones that are left. Neither affects the result.
-_FIRST_EFFORT = 1.5
-_SECOND_EFFORT = 2.5
+_OTHER_SPACES = "\t\v\f\r"
+
+
+@dataclass(frozen=True)
+class _Screen:
+    """Which phrases are counted. This decides how many lines enter the join, never the result.
+
+    A phrase is as long as it can be to lie in ``reach`` tokens. It is counted if, of its first
+    ``reach`` words, just the first meets ``opening``, so that no token holds two such phrases.
+    """
+
+    reach: int
+    opening: str
+
+
+# A short word and two long ones are seldom repeated. The second screen assumes no language.
+_ALL_LINES = _Screen(reach=3, opening="length({word}) <= 3")
+_LINES_LEFT = _Screen(reach=2, opening="hash({word}) < 0")
 
 
 @dataclass(frozen=True)
@@ -70,89 +84,113 @@ def remove_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching
     null text stays null and has no lines. Null ids come last, and different texts with one id are
     ordered by their hash. Rows with the same id and text are one document and get the same result.
     """
-    texts = identified(docs).select(document_key(), "text")
-    suspects = settle(_suspect_lines(texts, settle(_cleared_lines(texts, matching))))
-    lines = settle(_distinct_lines(suspects))
-    repeats = _near_repeats(settle(_token_sets(lines, matching)), matching)
-    originals = lines.join(repeats, "number", "left_anti").select("place.*")
-    removed = suspects.join(originals, ["document", "line_no"], "left_anti").groupBy("document")
-    removed = settle(removed.agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines")))
-
-    rows = wrapped(docs.drop("n_lines", "removed_lines")).join(_hashed(removed), "document", "left")
-    rows = rows.withColumn("lines", F.split("row.text", "\n"))
-    left = "array_except(sequence(0, size(lines) - 1), removed_lines)"
+    texts = identified(docs)
+    cleared = settle(_cleared_lines(texts, matching))
+    lines = settle(_distinct_lines(_suspect_lines(texts, cleared)))
+    doubtful = settle(_doubtful_lines(lines, matching))
+    sets = settle(_token_sets(lines.join(_hashed(doubtful), "line_id"), matching))
+    repeats = doubtful.join(_near_repeats(sets, matching), "number")
+    originals = lines.join(repeats, "line_id", "left_anti")
+    kept = cleared.union(originals.select("place.document", F.array("place.line_no")))
+    kept = kept.groupBy("document.text_hash", "document.doc_id")
+    kept = kept.agg(F.flatten(F.collect_list("kept")).alias("kept"))
+    return _without_other_lines(docs, settle(kept.select(document_key(), "kept")))
+
+
+def _without_other_lines(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """Cut the lines with words that are not listed as ``kept`` for their ``document``."""
+    rows = wrapped(docs.drop("n_lines", "removed_lines")).join(_hashed(kept), "document", "left")
+    rows = _with_other_lines(rows, "row.text")
+    left = "array_except(sequence(0, size(lines) - 1), others)"
     shortened = F.expr(f"array_join(transform({left}, at -> lines[at]), '\\n')")
-    edited = F.col("row").withField("text", F.coalesce(shortened, "row.text"))
-    return rows.withColumn("row", edited).select(
+    text = F.when(F.size("others") > 0, shortened).otherwise(F.col("row.text"))
+    return rows.withColumn("row", F.col("row").withField("text", text)).select(
         "row.*",
         F.coalesce(F.array_size("lines"), F.lit(0)).cast("long").alias("n_lines"),
-        F.coalesce("removed_lines", F.array()).alias("removed_lines"),
+        F.col("others").alias("removed_lines"),
     )
 
 
+def _with_other_lines(rows: DataFrame, text: str) -> DataFrame:
+    """Add a text's ``lines``, and as ``others`` the numbers of those with words not ``kept``."""
+    unlisted = "array_except(sequence(0, size(lines) - 1), coalesce(kept, array()))"
+    others = rf"coalesce(filter({unlisted}, at -> get(lines, at) RLIKE r'\S'), array())"
+    return rows.withColumn("lines", F.split(text, "\n")).withColumn("others", F.expr(others))
+
+
 def _cleared_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
-    """Per ``doc_id``, the numbers of lines that are sure to match no other.
+    """Per ``document``, the numbers of lines that are ``kept`` as sure to match no other.
 
     To keep rows small, a line is named by its document's id alone. Documents that this does not
     tell apart have no line cleared.
     """
-    lines = texts.select("document.doc_id", F.posexplode(F.split("text", "\n")))
-    cleared = _unmatched(lines.toDF("owner", "line_no", "line"), matching, _FIRST_EFFORT)
-    cleared = cleared.withColumnRenamed("owner", "doc_id").where("doc_id IS NOT NULL")
-    ambiguous = texts.groupBy("document.doc_id").count().where("count > 1").select("doc_id")
-    cleared = cleared.join(ambiguous, "doc_id", "left_anti")
-    return cleared.groupBy("doc_id").agg(F.collect_list("line_no").alias("cleared"))
+    lines = texts.select("doc_id", F.posexplode(F.split(_normalized("text"), "\n")))
+    cleared = _unmatched(lines.toDF("owner", "line_no", "line"), matching, _ALL_LINES)
+    cleared = cleared.groupBy(F.col("owner").alias("doc_id"))
+    cleared = cleared.agg(F.collect_list("line_no").alias("kept"))
+    ids = texts.groupBy("doc_id").agg(
+        F.count("*").alias("n_rows"), F.min("text_hash").alias("text_hash")
+    )
+    return cleared.join(ids.where("n_rows = 1"), "doc_id").select(document_key(), "kept")
 
 
-def _unmatched(lines: DataFrame, matching: LineMatching, effort: float) -> DataFrame:
+def _unmatched(lines: DataFrame, matching: LineMatching, screen: _Screen) -> DataFrame:
     """The ``owner`` and ``line_no`` of lines with more tokens to themselves than a match can lack.
 
-    The one holder of a token is read off an aggregate, so that nothing is joined back and common
-    tokens are summed up before the shuffle.
+    The one holder of a phrase is read off an aggregate, so that nothing is joined back and common
+    phrases are summed up before the shuffle.
     """
+    reach = min(screen.reach, (matching.width + 1) // 2)
+    length = matching.width - reach + 1
     slack = matching.most_missing(f"{matching.last_start} + 1")
-    shingles = _with_words(lines).selectExpr(
+    phrases = _with_words(lines).selectExpr(
+        "*", f"explode(sequence(0, greatest(size(words) - {length}, 0))) AS at"
+    )
+    openings = [f"({screen.opening.format(word=word)})" for word in _words_from_here(reach)]
+    counted = phrases.where(" AND NOT ".join(openings)).selectExpr(
+        f"{_hash_of_words(length)} AS phrase",
         "owner",
         f"shiftleft(bigint(line_no), 32) + {slack} AS line_and_slack",
-        "words",
-        f"explode(sequence(0, {matching.last_start})) AS at",
+        f"least(at, {matching.last_start}) - greatest(at - {reach}, -1) AS n_tokens",
     )
-    # A token's first two words decide whether it is counted, which spares hashing the others.
-    share = ceil(256 * effort * max(1 - matching.threshold, 0.1))
-    counted = shingles.where(f"{_hash_of_words(min(matching.width, 2))} & 255 < {share}")
-    holders = counted.groupBy(F.expr(_hash_of_words(matching.width))).agg(
-        F.count("*").alias("holders"),
-        F.min("owner").alias("owner"),
-        F.min("line_and_slack").alias("line_and_slack"),
+    holders = counted.groupBy("phrase").agg(
+        F.count("*").alias("holders"), *[F.min(name).alias(name) for name in counted.columns[1:]]
     )
-    unshared = holders.where("holders = 1").groupBy("owner", "line_and_slack").count()
-    cleared = unshared.where("count > line_and_slack & 4294967295")
+    unshared = holders.where("holders = 1").groupBy("owner", "line_and_slack")
+    unshared = unshared.agg(F.sum("n_tokens").alias("n_tokens"))
+    cleared = unshared.where("n_tokens > line_and_slack & 4294967295")
     return cleared.selectExpr("owner", "int(shiftright(line_and_slack, 32)) AS line_no")
 
 
 def _suspect_lines(texts: DataFrame, cleared: DataFrame) -> DataFrame:
     """The ``document``, ``line_no`` and text of each line that has words and is not cleared."""
-    rows = texts.join(_hashed(cleared), F.col("document.doc_id") == F.col("doc_id"), "left")
-    rows = rows.withColumn("lines", F.split("text", "\n"))
-    numbers = "array_except(sequence(0, size(lines) - 1), coalesce(cleared, array()))"
-    lines = f"transform({numbers}, at -> struct(at AS line_no, get(lines, at) AS line))"
-    return rows.selectExpr("document", f"inline({lines})").where(F.col("line").rlike(r"\S"))
+    rows = texts.select(document_key(), "text").join(_hashed(cleared), "document", "left")
+    lines = "transform(others, at -> struct(at AS line_no, lines[at] AS line))"
+    return _with_other_lines(rows, "text").selectExpr("document", f"inline({lines})")
 
 
 def _distinct_lines(suspects: DataFrame) -> DataFrame:
-    """Each different ``line`` with its first ``place``, and a ``number`` in that order."""
+    """Each different ``line``, normalized, with its first ``place`` and a ``line_id``."""
     firsts = suspects.groupBy("line").agg(F.min(F.struct("document", "line_no")).alias("place"))
-    return firsts.orderBy("place").withColumn("number", F.monotonically_increasing_id())
+    return firsts.select(
+        F.monotonically_increasing_id().alias("line_id"), "place", _normalized("line").alias("line")
+    )
+
+
+def _doubtful_lines(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each ``line_id`` that a closer count does not clear, with a ``number`` in corpus order."""
+    named = lines.selectExpr("line_id AS owner", "0 AS line_no", "line")
+    cleared = _unmatched(named, matching, _LINES_LEFT).selectExpr("owner AS line_id")
+    doubtful = lines.select("line_id", "place").join(cleared, "line_id", "left_anti")
+    number = F.monotonically_increasing_id().alias("number")
+    return doubtful.orderBy("place").select("line_id", number)
 
 
 def _token_sets(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """The ``number`` and ``tokens`` of those distinct lines that a closer count does not clear."""
-    named = lines.selectExpr("number AS owner", "0 AS line_no", "line")
-    cleared = _unmatched(named, matching, _SECOND_EFFORT).selectExpr("owner AS number")
-    doubtful = _with_words(lines.join(_hashed(cleared), "number", "left_anti"))
+    """Each line's ``number`` and distinct ``tokens``."""
     starts = f"sequence(0, {matching.last_start})"
     tokens = f"transform({starts}, at -> {_hash_of_words(matching.width)})"
-    return doubtful.selectExpr("number", f"array_distinct({tokens}) AS tokens")
+    return _with_words(lines).selectExpr("number", f"array_distinct({tokens}) AS tokens")
 
 
 def _near_repeats(lines: DataFrame, matching: LineMatching) -> DataFrame:
@@ -173,14 +211,19 @@ def _near_repeats(lines: DataFrame, matching: LineMatching) -> DataFrame:
 def _rarest_prefixes(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """Each line's prefix tokens, with the ``room`` left: its tokens that are at least as common.
 
-    Tokens that only one line has come first in the order, and need no rows.
+    Tokens that only one line has come first in the order, and need no rows. Those that the same
+    lines have are neighbours in it, and one of them stands for all, with their number as weight.
     """
     tokens = lines.selectExpr("number", "size(tokens) AS size", "explode(tokens) AS token")
-    shared = tokens.groupBy("token").count().where("count > 1")
+    holders = tokens.groupBy("token").agg(
+        F.count("*").alias("count"), F.bit_xor(F.xxhash64("number")).alias("holders_hash")
+    )
+    shared = holders.where("count > 1").groupBy("holders_hash", "count")
+    shared = shared.agg(F.min("token").alias("token"), F.count("*").alias("weight"))
     commonest_first = Window.partitionBy("number").orderBy(F.desc("count"), "token")
     ranked = join_groups(tokens, _hashed(shared), ["token"])
-    ranked = ranked.withColumn("room", F.row_number().over(commonest_first))
-    return ranked.where(matching.reaches("room", "size")).drop("count")
+    ranked = ranked.withColumn("room", F.sum("weight").over(commonest_first))
+    return ranked.where(matching.reaches("room", "size")).select("number", "size", "token", "room")
 
 
 def _matched(
@@ -201,23 +244,34 @@ def _matched(
     )
     sets = lines.select("number", "tokens")
     pairs = join_groups(candidates, sets.toDF("other", "other_tokens"), ["other"])
-    pairs = pairs.join(sets, "number")
+    pairs = join_groups(pairs, sets, ["number"])
     overlap = "size(array_intersect(tokens, other_tokens))"
     similar = matching.reaches(overlap, f"size(tokens) + size(other_tokens) - {overlap}")
     return pairs.where(similar).select("number").distinct()
 
 
-def _with_words(lines: DataFrame) -> DataFrame:
-    """Replace ``line`` with its ``words``. Splitting at one character is faster than a pattern."""
-    spaced = F.lower("line")
-    for space in "\t\v\f\r":
+def _normalized(text: str) -> Column:
+    """In lower case, with a plain space for each ASCII white space but the line feed."""
+    spaced, has_others = F.col(text), F.lit(False)
+    for space in _OTHER_SPACES:
         spaced = F.replace(spaced, F.lit(space), F.lit(" "))
-    return lines.withColumn("words", F.array_remove(F.split(spaced, " "), "")).drop("line")
+        has_others |= F.col(text).contains(space)
+    return F.lower(F.when(has_others, spaced).otherwise(F.col(text)))
+
+
+def _with_words(lines: DataFrame) -> DataFrame:
+    """Replace a normalized ``line`` with its ``words``. A pattern would split more slowly."""
+    return lines.withColumn("words", F.array_remove(F.split("line", " "), "")).drop("line")
+
+
+def _words_from_here(count: int) -> list[str]:
+    """SQL for each of so many ``words`` from ``at`` on, which is null past the end."""
+    return [f"get(words, at + {step})" for step in range(count)]
 
 
 def _hash_of_words(count: int) -> str:
     """SQL for the hash of so many ``words`` from ``at`` on. It skips those past the end."""
-    return f"xxhash64({', '.join(f'get(words, at + {step})' for step in range(count))})"
+    return f"xxhash64({', '.join(_words_from_here(count))})"
 
 
 def _hashed(summary: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The removal of repeated lines, against brute force."""
 
+import random
 import re
 
 import pytest
@@ -26,6 +27,26 @@ def test_removal_matches_brute_force(spark, matching):
         assert row.n_lines == (0 if row.before is None else row.before.count("\n") + 1)
 
 
+@pytest.mark.parametrize("width", [3, 5])
+def test_screens_clear_no_line_that_just_reaches_the_threshold(spark, width):
+    # Made-up pairs with words of their own: a line, then a variant that is edited or extended.
+    rng, stems, lines = random.Random(width), made_up.vocabulary(3, 4000), []
+    pool = [word[:3] for word in stems[:2000]] + [word + "long" for word in stems]
+    for size in [*range(1, 61)] * 15:
+        words = rng.choices(pool, k=size)
+        extra = rng.choices(pool, k=max(size - width + 1, 1) // 4 + rng.randint(0, 1))
+        cut = rng.randint(0, len(extra))
+        variants = [extra[:cut] + words + extra[cut:], made_up.altered(words, rng, 1, pool)]
+        lines += [" ".join(words), " ".join(rng.choice(variants))]
+    rows = [(at, "\n".join(lines[at : at + 3])) for at in range(0, len(lines), 3)]
+    expected = brute_force.without_repeated_lines(rows, width, 0.8)
+    found = remove_repeated_lines(made_up.frame(spark, rows), LineMatching(width)).collect()
+    assert 300 < sum(len(row.removed_lines) for row in found) < 700
+    assert {row.doc_id: (row.text, row.removed_lines) for row in found} == {
+        doc_id: result for (doc_id, _), result in expected.items()
+    }
+
+
 def test_later_matches_go_and_no_step_runs_python(spark, monkeypatch):
     plans = []
 
